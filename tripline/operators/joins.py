@@ -1,0 +1,14 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows; otherwise leave it to a
+    shuffle join. The check reads at most ``max_rows + 1`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -75,25 +75,28 @@ def _raw(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql(name: str) -> str:
-    """The full DuckDB query for job ``name``, shared relations included."""
-    body = _expand(_raw(name))
+def expand_reference(body: str, own_name: str | None = None) -> str:
+    """Expand placeholders in reference SQL text and prepend the shared relations it names."""
+    body = _expand(body)
     ctes = []
-    if re.search(r"\bsilver_trips\b", body) and name != "silver_trips":
+    if re.search(r"\bsilver_trips\b", body) and own_name != "silver_trips":
         ctes.append(f"silver_trips AS (\n{_expand(_raw('silver_trips'))}\n)")
     if re.search(r"\blanded_topic\b", body):
         ctes.append(f"landed_topic AS (\n{_landed_topic()}\n)")
     if not ctes:
         return body
     head = "WITH " + ",\n".join(ctes)
-    stripped = body.lstrip()
-    lines = [ln for ln in stripped.splitlines() if not ln.startswith("--")]
-    stripped = "\n".join(lines).lstrip()
+    stripped = "\n".join(ln for ln in body.splitlines() if not ln.startswith("--")).lstrip()
     if stripped[:4].upper() == "WITH":
         return head + ",\n" + stripped[4:]
     return head + "\n" + stripped
 
 
+def reference_sql(name: str) -> str:
+    """The full DuckDB query for job ``name``, shared relations included."""
+    return expand_reference(_raw(name), own_name=name)
+
+
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     names = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]

@@ -1,9 +1,7 @@
 WITH u AS (
-  UNPIVOT INCLUDE NULLS (SELECT trip_id, taxi_id, trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles, pickup_census_tract,
-    dropoff_census_tract, pickup_community_area, dropoff_community_area, fare, tips, tolls, extras, trip_total,
-    payment_type, company, pickup_centroid_latitude, pickup_centroid_longitude, pickup_centroid_location,
-    dropoff_centroid_latitude, dropoff_centroid_longitude, dropoff_centroid_location, ingestion_timestamp FROM bronze_trips)
-  ON COLUMNS(*) INTO NAME column_name VALUE v
+  SELECT unnest(['trip_id', 'taxi_id', 'trip_start_timestamp', 'trip_end_timestamp', 'trip_seconds', 'trip_miles', 'pickup_census_tract', 'dropoff_census_tract', 'pickup_community_area', 'dropoff_community_area', 'fare', 'tips', 'tolls', 'extras', 'trip_total', 'payment_type', 'company', 'pickup_centroid_latitude', 'pickup_centroid_longitude', 'pickup_centroid_location', 'dropoff_centroid_latitude', 'dropoff_centroid_longitude', 'dropoff_centroid_location', 'ingestion_timestamp']) AS column_name,
+    unnest([trip_id, taxi_id, trip_start_timestamp, trip_end_timestamp, trip_seconds, trip_miles, pickup_census_tract, dropoff_census_tract, pickup_community_area, dropoff_community_area, fare, tips, tolls, extras, trip_total, payment_type, company, pickup_centroid_latitude, pickup_centroid_longitude, pickup_centroid_location, dropoff_centroid_latitude, dropoff_centroid_longitude, dropoff_centroid_location, ingestion_timestamp]) AS v
+  FROM bronze_trips
 )
 SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
   count(*) FILTER (WHERE v IS NOT NULL AND regexp_replace(v, '\s', '', 'g') = '') AS blanks,

@@ -67,9 +67,15 @@ def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the cleaned trip table, write it partitioned by trip start date, and read it back."""
+    """Build the cleaned trip table, write it partitioned by trip start date, and read it back.
+
+    Rows are range-partitioned by (date, trip id) before the write, so each task writes a contiguous run
+    of dates (about one file per date instead of one per task and date) and a date with a large share of
+    the trips is still split across tasks by trip id.
+    """
     path = scratch_dir(spark, "silver_trips") + "/silver"
     table = cleaned(spark, data_dir).withColumn("trip_start_date", F.to_date("trip_start"))
+    table = table.repartitionByRange(F.col("trip_start_date"), F.col("trip_id"))
     table.write.mode("overwrite").partitionBy("trip_start_date").parquet(path)
     return spark.read.parquet(path).select(*SILVER_COLUMNS)
 

@@ -8,11 +8,17 @@ broker offsets or retention, so ``partition`` is the writing task and ``offset``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripline.schemas import TOPIC_SCHEMA
 
+# Topic files written here also name the write they came from.
+_WRITTEN_SCHEMA = StructType(TOPIC_SCHEMA.fields + [StructField("publish_id", StringType(), True)])
+
 
 def _file_source_path(path: str) -> str:
     """A single Parquet file becomes a glob matching only itself; the file stream source would otherwise
@@ -68,31 +74,32 @@ def publish(
     """Append one keyless message per row of ``messages`` (a BINARY ``value`` column) and return how many
     were written.
 
-    The count is taken by an observation on the write itself, so the input is scanned once. A failed
-    write raises; delivery is at least once, with no order across partitions.
+    With the Parquet backend each write carries its own ``publish_id`` column, so the count reads back
+    only that write's files (their row-group statistics exclude every other write) instead of
+    scanning the input twice. With Kafka the input is counted before it is sent. A failed write
+    raises; delivery is at least once, with no order across partitions.
     """
-    observation = Observation("published")
-    counted = messages.observe(observation, F.count(F.lit(1)).alias("messages"))
     if backend == "kafka":
+        sent = messages.count()
         (
-            counted.select(F.lit(None).cast("binary").alias("key"), "value")
+            messages.select(F.lit(None).cast("binary").alias("key"), "value")
             .write.format("kafka")
             .option("topic", topic)
             .options(**kafka_options)
             .save()
         )
-    else:
-        (
-            counted.select(
-                F.lit(None).cast("binary").alias("key"),
-                F.col("value").cast("binary").alias("value"),
-                F.lit(topic).alias("topic"),
-                F.spark_partition_id().alias("partition"),
-                F.monotonically_increasing_id().alias("offset"),
-                F.current_timestamp().alias("timestamp"),
-                F.lit(0).alias("timestampType"),
-            )
-            .write.mode("append")
-            .parquet(location)
-        )
-    return int(observation.get["messages"])
+        return int(sent)
+    publish_id = uuid.uuid4().hex
+    stamped = messages.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.lit(publish_id).alias("publish_id"),
+    )
+    stamped.write.mode("append").parquet(location)
+    written = messages.sparkSession.read.schema(_WRITTEN_SCHEMA).parquet(location)
+    return written.where(F.col("publish_id") == publish_id).count()

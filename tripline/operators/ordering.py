@@ -28,16 +28,18 @@ def with_predecessor(
     each row within ``key`` when rows are ordered by ``order`` (ascending; no NULLs in ``order``).
 
     ``bucket`` must be monotone in the order (such as the hour of the first order column). The first row
-    of a bucket takes the last row of the nearest earlier non-empty bucket of the same key.
+    of a bucket takes the last row of the nearest earlier non-empty bucket of the same key. ``df`` is
+    read twice (rows and bucket edges), so pass a materialised input when it is expensive to compute.
     """
     fields = list(order) + [c for c in carry if c not in order]
     rec = F.struct(*[F.col(c) for c in fields])
-    b = df.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c) for c in order])
-    b = b.withColumn("_prev", F.lag(rec).over(in_bucket))
-    last = b.groupBy(key, "_bucket").agg(F.max(rec).alias("_last"))
+    b = df.withColumn("_bucket", bucket).withColumns(
+        {"_prev": F.lag(rec).over(in_bucket), "_last": F.lead(F.lit(1)).over(in_bucket).isNull()}
+    )
     across = Window.partitionBy(key).orderBy("_bucket")
-    edges = last.select(key, "_bucket", F.lag("_last").over(across).alias("_edge"))
+    last = b.where("_last").select(key, "_bucket", rec.alias("_rec"))
+    edges = last.select(key, "_bucket", F.lag("_rec").over(across).alias("_edge"))
     joined = b.join(edges, [key, "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_edge"))
     return joined.select(

@@ -18,6 +18,7 @@ from tripline.functions.payloads import (
     utc_date,
 )
 from tripline.operators.joins import small_side
+from tripline.operators.materialize import materialize
 from tripline.operators.landing import land_messages
 from tripline.operators.ordering import nearest_rank
 from tripline.operators.publishing import encode_json
@@ -105,7 +106,9 @@ def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     stamp = F.col("ingestion_timestamp")
     readable = landed.where(stamp.rlike(ISO_STAMP))
     lag = F.unix_micros("timestamp") - F.unix_micros(stamp.try_cast("timestamp"))
-    lags = readable.select(utc_date("timestamp").alias("record_date"), lag.alias("lag_us")).where(F.col("lag_us").isNotNull())
+    lags = materialize(
+        readable.select(utc_date("timestamp").alias("record_date"), lag.alias("lag_us")).where(F.col("lag_us").isNotNull())
+    )
     q = nearest_rank(lags, ["record_date"], "lag_us", {"p50_lag_us": 0.5, "p99_lag_us": 0.99})
     mx = lags.groupBy("record_date").agg(F.max("lag_us").alias("max_lag_us"))
     return q.join(mx, "record_date").select(
@@ -161,7 +164,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer a type per export column over all records, after blanking missing-value tokens."""
     lines = read_table(spark, data_dir, "export_lines")
-    headers = header_table(lines)
+    headers = materialize(header_table(lines))
     check_headers(headers)
     columns = header_columns(headers)
     records = export_records(lines, columns, missing=None, headers=headers)

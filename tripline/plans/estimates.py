@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions import company_key
 from tripline.operators.landing import land_messages
+from tripline.operators.materialize import materialize
 from tripline.plans.trips import cleaned
 from tripline.sources.tables import read_table
 
@@ -45,8 +46,8 @@ def approx_heavy_taxis(spark: SparkSession, data_dir: str, min_share: float = 0.
     landed = land_messages(read_table(spark, data_dir, "topic_log")).where(
         F.col("taxi_id").isNotNull() & (F.col("taxi_id") != "")
     )
-    per_taxi = landed.groupBy("taxi_id").agg(F.count(F.lit(1)).alias("n"))
-    total = landed.count()
+    per_taxi = materialize(landed.groupBy("taxi_id").agg(F.count(F.lit(1)).alias("n")))
+    total = per_taxi.agg(F.sum("n")).collect()[0][0] or 0
     heavy = per_taxi.where(F.col("n") >= F.lit(min_share * total))
     return heavy.select("taxi_id", F.col("n").cast("double").alias("est_messages"))
 

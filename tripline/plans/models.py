@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions import company_key, payment_key
 from tripline.operators.joins import small_side
+from tripline.operators.materialize import materialize
 from tripline.plans.trips import cleaned
 
 SPLIT_AT = "2024-01-01 00:00:00"
@@ -126,7 +127,9 @@ def demand_forecast(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataF
     history are forecast as zero and not listed.
     """
     s = cleaned(spark, data_dir).where(F.col("trip_start").isNotNull() & F.col("pickup_community_area").isNotNull())
-    hourly = s.select(F.col("pickup_community_area").alias("pickup_area"), F.date_trunc("hour", "trip_start").alias("h"))
+    hourly = materialize(
+        s.select(F.col("pickup_community_area").alias("pickup_area"), F.date_trunc("hour", "trip_start").alias("h"))
+    )
     end = hourly.agg(F.max("h").alias("end")).collect()[0].end
     if end is None:
         return spark.createDataFrame([], "pickup_area bigint, hour_start timestamp_ntz, forecast_trips double")
@@ -143,14 +146,6 @@ def demand_forecast(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataF
     return profile.join(F.broadcast(future), ["dow", "hod"]).select("pickup_area", "hour_start", "forecast_trips")
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` (cached first so the checkpoint write does not compute it a second time)."""
-    cached = df.cache()
-    done = cached.checkpoint()
-    cached.unpersist()
-    return done
-
-
 def area_pagerank(spark: SparkSession, data_dir: str, tol: float = 1e-15) -> DataFrame:
     """Weighted PageRank of community areas in the trip-flow graph (damping 0.85; the rank of areas
     without out-edges is spread evenly).
@@ -173,9 +168,9 @@ def area_pagerank(spark: SparkSession, data_dir: str, tol: float = 1e-15) -> Dat
     q = edges.join(out, "src").select(
         F.col("dst").alias("i"), F.col("src").alias("j"), (DAMPING * F.col("w") / F.col("out_w")).alias("v")
     )
-    q = _materialize(q)
+    q = materialize(q)
     nodes = q.select(F.col("i").alias("area")).union(q.select(F.col("j").alias("area"))).distinct()
-    total = _materialize(nodes.withColumn("x", F.lit(1.0)))
+    total = materialize(nodes.withColumn("x", F.lit(1.0)))
     if total.isEmpty():
         return spark.createDataFrame([], "area bigint, rank double")
     weight = DAMPING
@@ -184,11 +179,11 @@ def area_pagerank(spark: SparkSession, data_dir: str, tol: float = 1e-15) -> Dat
         applied = qa.join(total.alias("t"), F.col("a.j") == F.col("t.area")).groupBy(F.col("a.i").alias("area")).agg(
             F.sum(F.col("a.v") * F.col("t.x")).alias("dx")
         )
-        total = _materialize(
+        total = materialize(
             total.join(applied, "area", "left").select("area", (F.col("x") + F.coalesce(F.col("dx"), F.lit(0.0))).alias("x"))
         )
         if weight * weight > tol:
-            q = _materialize(
+            q = materialize(
                 qa.join(qb, F.col("a.j") == F.col("b.i"))
                 .groupBy(F.col("a.i").alias("i"), F.col("b.j").alias("j"))
                 .agg(F.sum(F.col("a.v") * F.col("b.v")).alias("v"))

@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from tripline.functions import company_key, payment_key
 from tripline.operators.joins import small_side
+from tripline.operators.materialize import materialize
 from tripline.operators.ordering import nearest_rank, with_predecessor
 from tripline.operators.silver import silver_trips as build_silver
 from tripline.operators.typing import typed_trips as build_typed
@@ -243,7 +244,7 @@ def taxi_first_last_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxi_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes each taxi sat between a trip's predecessor (by start, then id) and the trip."""
     s = _with_taxi(cleaned(spark, data_dir)).where(F.col("trip_start").isNotNull())
-    rows = s.select("taxi_id", "trip_id", "trip_start", "trip_end")
+    rows = materialize(s.select("taxi_id", "trip_id", "trip_start", "trip_end"))
     prev = with_predecessor(
         rows,
         key="taxi_id",
@@ -271,7 +272,7 @@ def overlapping_trips(spark: SparkSession, data_dir: str, bucket_minutes: int =
     width = bucket_minutes * 60 * 1_000_000
     start_us = _epoch_micros("trip_start")
     end_us = _epoch_micros("trip_end")
-    trips = s.select("taxi_id", "trip_id", start_us.alias("s"), end_us.alias("e"))
+    trips = materialize(s.select("taxi_id", "trip_id", start_us.alias("s"), end_us.alias("e")))
     starts = trips.select(
         "taxi_id",
         F.col("trip_id").alias("b_id"),
@@ -338,10 +339,10 @@ def fare_percentiles_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_anomalies(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """Trips whose fare lies more than ``threshold`` median absolute deviations from their area's median."""
     s = cleaned(spark, data_dir).where(F.col("fare").isNotNull() & F.col("pickup_community_area").isNotNull())
-    fares = s.select("trip_id", F.col("pickup_community_area").alias("pickup_area"), "fare")
+    fares = materialize(s.select("trip_id", F.col("pickup_community_area").alias("pickup_area"), "fare"))
     med = nearest_rank(fares, ["pickup_area"], "fare", {"area_median": 0.5}).select("pickup_area", "area_median")
     med = small_side(med, max_rows=1_000_000)
-    dev = fares.join(med, "pickup_area").withColumn("abs_dev", F.abs(F.col("fare") - F.col("area_median")))
+    dev = materialize(fares.join(med, "pickup_area").withColumn("abs_dev", F.abs(F.col("fare") - F.col("area_median"))))
     mad = nearest_rank(dev, ["pickup_area"], "abs_dev", {"area_mad": 0.5}).select("pickup_area", "area_mad")
     scored = dev.join(small_side(mad, max_rows=1_000_000), "pickup_area")
     out = scored.where((F.col("area_mad") > 0) & (F.col("abs_dev") > threshold * F.col("area_mad")))

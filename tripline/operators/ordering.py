@@ -53,20 +53,59 @@ def nearest_rank(
     keys: Sequence[str],
     value: str,
     quantiles: dict[str, float],
+    accuracy: int = 100_000,
 ) -> DataFrame:
     """Exact nearest-rank quantiles of ``value`` per ``keys``: for each name, p in ``quantiles`` the
     smallest value with at least p of the group's values at or below it. Also returns ``n``.
 
-    Values are first counted per (keys, value) with map-side combining, then ranked over distinct values
-    only, so a group with a third of all rows costs no more than its number of distinct values.
+    No group is ever sorted whole, so a group holding a third of all rows costs no more than any other:
+
+    1. one pass builds a bounded quantile sketch per group (``percentile_approx``, rank error at most
+       n / ``accuracy``) and reads brackets [lo, hi] a few rank errors either side of each target, which
+       must contain the exact answer;
+    2. a second pass counts, per group and quantile, the values below ``lo`` (map-side combined) and
+       the distinct values inside the bracket with their counts, about 8 n / ``accuracy`` of them;
+    3. only those bracket values are ranked, and the answer is the first whose running count reaches
+       the target rank ceil(p n).
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns(
-        {"_cum": F.sum("_c").over(w), "_n": F.sum("_c").over(Window.partitionBy(*keys))}
+    from tripline.operators.joins import small_side
+
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    margin = 4.0 / accuracy
+    names = list(quantiles)
+    points = []
+    for name in names:
+        p = quantiles[name]
+        points += [max(0.0, p - margin), min(1.0, p + margin)]
+    sketch = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", points, accuracy).alias("_b")
+    )
+    per_q = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("q"),
+                F.ceil(F.lit(Decimal(str(quantiles[name]))) * F.col("n")).alias("target"),
+                F.col("_b")[2 * i].alias("lo"),
+                F.col("_b")[2 * i + 1].alias("hi"),
+            )
+            for i, name in enumerate(names)
+        ]
+    )
+    brackets = sketch.select(*keys, "n", F.explode(per_q).alias("_q")).select(*keys, "n", "_q.*")
+    brackets = small_side(brackets, max_rows=2_000_000)
+    joined = vals.join(brackets, list(keys))
+    below = joined.groupBy(*keys, "q").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"))
+    inside = (
+        joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+        .groupBy(*keys, "q", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy(*keys, "q").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_cum", F.sum("_c").over(w)).join(below, [*keys, "q"]).join(
+        brackets.select(*keys, "q", "target", "n"), [*keys, "q"]
+    )
+    picked = ranked.groupBy(*keys, "q", "n").agg(
+        F.min(F.when(F.col("below") + F.col("_cum") >= F.col("target"), F.col("_v"))).alias("_x")
     )
-    aggs = [F.sum("_c").alias("n")]
-    for name, p in quantiles.items():
-        target = F.ceil(F.lit(Decimal(str(p))) * F.col("_n"))
-        aggs.append(F.min(F.when(F.col("_cum") >= target, F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)
+    wide = picked.groupBy(*keys, "n").pivot("q", names).agg(F.first("_x"))
+    return wide.select(*keys, "n", *[F.col(name) for name in names])

@@ -140,3 +140,29 @@ def test_landed_columns_are_the_raw_layout(spark):
     landed = land_messages(msgs)
     assert landed.columns[: len(TEXT_FIELDS)] == list(TEXT_FIELDS)
     assert dict(landed.dtypes)["ingestion_year"] == "int"
+
+
+def test_column_operators(spark):
+    from tripline.operators.columns import normalize_columns, numeric_filter, preview, project_columns
+
+    df = spark.createDataFrame([("60", "1.5"), (" 99.9 ", "x"), ("100", "2"), ("abc", "3"), (None, "4"), ("NaN", "5"), ("-5", "6")],
+                               "`Trip Seconds` string, `Trip Miles` string")
+    norm = normalize_columns(df)
+    assert norm.columns == ["trip_seconds", "trip_miles"]
+    kept = numeric_filter(norm, "trip_seconds", 100)
+    assert sorted(r.trip_miles for r in project_columns(kept, "trip_miles").collect()) == ["1.5", "6", "x"]
+    assert [r.trip_miles for r in preview(norm, 2, ["trip_miles"]).collect()] == ["1.5", "2"]
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`Trip ID` int, `trip-id` int"))
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1,)], "`###` int"))
+
+
+def test_read_raw_csv(spark, tmp_path):
+    from tripline.sources.csvfiles import read_raw_csv
+
+    # Made-up CSV text with quotes, an empty cell, a short row and a surplus cell.
+    path = tmp_path / "trips.csv"
+    path.write_text('a,b,c\n1,,""\n1,"x ""y"", z",3\n1,2\n1,2,3,4\n', encoding="utf-8")
+    rows = [tuple(r) for r in read_raw_csv(spark, str(path)).collect()]
+    assert rows == [("1", "", ""), ("1", 'x "y", z', "3"), ("1", "2", ""), ("1", "2", "3")]

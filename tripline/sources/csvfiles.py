@@ -71,3 +71,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_lin
     if multi_line:
         reader = reader.option("multiLine", "true")
     return reader.csv(path)
+
+
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header as text: every cell a string, quoted or unquoted empty cells and
+    cells missing from short rows all become '' (Spark cannot tell them apart once parsed)."""
+    reader = (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("inferSchema", "false")
+        .option("encoding", "UTF-8")
+    )
+    if multi_line:
+        reader = reader.option("multiLine", "true")
+    df = reader.csv(path)
+    return df.fillna("")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from tripline.functions import company_key, read_double
+from tripline.functions.payloads import utc_date
 from tripline.operators.landing import land_messages
 from tripline.sources.tables import scratch_dir
 from tripline.sources.topic import read_topic, read_topic_stream
@@ -210,7 +211,7 @@ def stream_late_drop(spark: SparkSession, data_dir: str, delay: str = "1 hour")
 
     def day_counts(df: DataFrame) -> DataFrame:
         g = df.groupBy(F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
-        return g.select(F.to_date(F.col("w.start")).alias("day"), F.col("w.end").alias("day_end"), "messages")
+        return g.select(utc_date(F.col("w.start")).alias("day"), F.col("w.end").alias("day_end"), "messages")
 
     events = stamped(read_topic_stream(spark, topic)).withWatermark("event_time", delay)
     query = _run_once(_file_sink(day_counts(events), f"{work}/table", f"{work}/checkpoint"))

@@ -1,7 +1,10 @@
-"""Each job with reference SQL returns the same rows as DuckDB running that SQL over the same tables."""
+"""Each job with reference SQL returns the same rows as DuckDB running that SQL over the same tables,
+on the sf0.01 tables and on the odd copy (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -10,21 +13,26 @@ from tripline.plans.catalog import jobs
 from tripline.plans.sql import available, reference_sql
 
 TABLES = ("bronze_trips", "topic_log", "export_lines")
+FOLDERS = ("sf0.01", "odd")
+_CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
-    return con
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, sf001, duck, name):
-    result = jobs()[name](spark, sf001)
-    expected = duck.sql(reference_sql(name))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder)
+    result = jobs()[name](spark, path)
+    expected = duck(path).sql(reference_sql(name))
     assert result.columns == expected.columns
     got = normalized_rows(result.collect())
     want = normalized_rows(expected.fetchall())

@@ -16,7 +16,8 @@ from tripline.schemas import SILVER_COLUMNS, TYPED_COLUMNS
 
 
 def latest_per_trip(typed: DataFrame, order: tuple[str, ...] = ("kafka_record_timestamp", "ingestion_timestamp")) -> DataFrame:
-    """One row per ``trip_id``: the row greatest by ``order`` (NULLs lowest); full ties may give either.
+    """One row per ``trip_id``: the row greatest by ``order`` (NULLs lowest). Rows tied on ``order``
+    are decided by the remaining columns in their order, so the choice is the same on every run.
 
     The ``order`` columns are kept beside the typed columns.
     """

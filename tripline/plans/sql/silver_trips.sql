@@ -1,5 +1,5 @@
 -- The cleaned trip table: typed rows with a trip id, one per trip id (latest record time, then the
--- greatest stamp), trip times parsed. Numbers are read only from plain decimal or exponent text.
+-- greatest stamp, then the greatest field values), trip times parsed. Numbers are read only from plain decimal or exponent text.
 WITH typed AS (
   SELECT
     trip_id,
@@ -36,7 +36,28 @@ WITH typed AS (
 ),
 ranked AS (
   SELECT *, row_number() OVER (
-    PARTITION BY trip_id ORDER BY kafka_record_timestamp DESC, ingestion_timestamp DESC NULLS LAST
+    PARTITION BY trip_id ORDER BY kafka_record_timestamp DESC, ingestion_timestamp DESC NULLS LAST,
+      -- full ties: the copy with the greatest field values, compared in record order
+      taxi_id DESC NULLS LAST,
+      trip_start_timestamp DESC NULLS LAST,
+      trip_end_timestamp DESC NULLS LAST,
+      trip_seconds DESC NULLS LAST,
+      trip_miles DESC NULLS LAST,
+      pickup_census_tract DESC NULLS LAST,
+      dropoff_census_tract DESC NULLS LAST,
+      pickup_community_area DESC NULLS LAST,
+      dropoff_community_area DESC NULLS LAST,
+      pickup_centroid_latitude DESC NULLS LAST,
+      pickup_centroid_longitude DESC NULLS LAST,
+      dropoff_centroid_latitude DESC NULLS LAST,
+      dropoff_centroid_longitude DESC NULLS LAST,
+      fare DESC NULLS LAST,
+      tips DESC NULLS LAST,
+      tolls DESC NULLS LAST,
+      extras DESC NULLS LAST,
+      trip_total DESC NULLS LAST,
+      payment_type DESC NULLS LAST,
+      company DESC NULLS LAST
   ) AS rn
   FROM typed
 )

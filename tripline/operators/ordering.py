@@ -56,7 +56,8 @@ def nearest_rank(
     accuracy: int = 100_000,
 ) -> DataFrame:
     """Exact nearest-rank quantiles of ``value`` per ``keys``: for each name, p in ``quantiles`` the
-    smallest value with at least p of the group's values at or below it. Also returns ``n``.
+    smallest value with at least p of the group's values at or below it. Also returns ``n`` and the
+    group's ``max``.
 
     No group is ever sorted whole, so a group holding a third of all rows costs no more than any other:
 
@@ -69,8 +70,9 @@ def nearest_rank(
        the target rank ceil(p n).
     """
     from tripline.operators.joins import small_side
+    from tripline.operators.materialize import materialize
 
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    vals = materialize(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v")))
     margin = 4.0 / accuracy
     names = list(quantiles)
     points = []
@@ -78,7 +80,7 @@ def nearest_rank(
         p = quantiles[name]
         points += [max(0.0, p - margin), min(1.0, p + margin)]
     sketch = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", points, accuracy).alias("_b")
+        F.count(F.lit(1)).alias("n"), F.max("_v").alias("max"), F.percentile_approx("_v", points, accuracy).alias("_b")
     )
     per_q = F.array(
         *[
@@ -91,7 +93,7 @@ def nearest_rank(
             for i, name in enumerate(names)
         ]
     )
-    brackets = sketch.select(*keys, "n", F.explode(per_q).alias("_q")).select(*keys, "n", "_q.*")
+    brackets = sketch.select(*keys, "n", "max", F.explode(per_q).alias("_q")).select(*keys, "n", "max", "_q.*")
     brackets = small_side(brackets, max_rows=2_000_000)
     joined = vals.join(brackets, list(keys))
     below = joined.groupBy(*keys, "q").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"))
@@ -104,8 +106,8 @@ def nearest_rank(
     ranked = inside.withColumn("_cum", F.sum("_c").over(w)).join(below, [*keys, "q"]).join(
         brackets.select(*keys, "q", "target", "n"), [*keys, "q"]
     )
-    picked = ranked.groupBy(*keys, "q", "n").agg(
+    picked = ranked.join(brackets.select(*keys, "q", "max"), [*keys, "q"]).groupBy(*keys, "q", "n", "max").agg(
         F.min(F.when(F.col("below") + F.col("_cum") >= F.col("target"), F.col("_v"))).alias("_x")
     )
-    wide = picked.groupBy(*keys, "n").pivot("q", names).agg(F.first("_x"))
-    return wide.select(*keys, "n", *[F.col(name) for name in names])
+    wide = picked.groupBy(*keys, "n", "max").pivot("q", names).agg(F.first("_x"))
+    return wide.select(*keys, "n", "max", *[F.col(name) for name in names])

@@ -106,14 +106,9 @@ def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     stamp = F.col("ingestion_timestamp")
     readable = landed.where(stamp.rlike(ISO_STAMP))
     lag = F.unix_micros("timestamp") - F.unix_micros(stamp.try_cast("timestamp"))
-    lags = materialize(
-        readable.select(utc_date("timestamp").alias("record_date"), lag.alias("lag_us")).where(F.col("lag_us").isNotNull())
-    )
+    lags = readable.select(utc_date("timestamp").alias("record_date"), lag.alias("lag_us"))
     q = nearest_rank(lags, ["record_date"], "lag_us", {"p50_lag_us": 0.5, "p99_lag_us": 0.99})
-    mx = lags.groupBy("record_date").agg(F.max("lag_us").alias("max_lag_us"))
-    return q.join(mx, "record_date").select(
-        "record_date", F.col("n").alias("messages"), "p50_lag_us", "p99_lag_us", "max_lag_us"
-    )
+    return q.select("record_date", F.col("n").alias("messages"), "p50_lag_us", "p99_lag_us", F.col("max").alias("max_lag_us"))
 
 
 def topic_bronze_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

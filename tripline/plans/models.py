@@ -1,7 +1,8 @@
 """Learned and iterative views of the cleaned trips: fare, tip and duration models, pickup zones,
 demand forecasts and area importance.
 
-Models use Spark ML, which trains by distributed aggregation over the partitions. Rows split by trip
+Models use Spark ML, which trains by distributed aggregation over the partitions; its several passes
+read a materialised feature table instead of rebuilding the cleaned trips each time. Rows split by trip
 start: everything before 2024-01-01 trains, everything from then on is scored.
 """
 
@@ -60,25 +61,27 @@ def _pipeline(numeric: list[str], categorical: list[str], estimator) -> Pipeline
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted trip total for every trip from 2024 on, learned from earlier trips' distance, duration,
-    areas, time, payment type and company by a random forest; implausible recorded totals (negative or
-    over 500) are left out of training so they cannot steer it."""
+    areas, time, payment type and company by a random forest on log(1 + total): tips and extras skew
+    totals upwards, and the log fit tracks the typical total rather than the mean. Implausible recorded
+    totals (negative or over 500) are left out of training so they cannot steer it."""
     s = cleaned(spark, data_dir).where(
         F.col("trip_total").isNotNull() & F.col("trip_miles").isNotNull() & F.col("trip_seconds").isNotNull()
         & F.col("trip_start").isNotNull()
     )
-    train, test = _split(_features(s))
-    forest = RandomForestRegressor(labelCol="trip_total", numTrees=40, maxDepth=8, seed=7, maxBins=64)
+    feats = materialize(_features(s).withColumn("label", F.log1p(F.col("trip_total"))))
+    train, test = _split(feats)
+    forest = RandomForestRegressor(labelCol="label", numTrees=40, maxDepth=8, seed=7, maxBins=64)
     model = _pipeline(
         ["f_miles", "f_seconds", "f_pickup", "f_dropoff", "f_hour", "f_dow"], ["c_payment", "c_company"], forest
     ).fit(train.where((F.col("trip_total") >= 0) & (F.col("trip_total") < 500)))
-    return model.transform(test).select("trip_id", F.col("prediction").alias("predicted_total"))
+    return model.transform(test).select("trip_id", F.expm1("prediction").alias("predicted_total"))
 
 
 def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a trip from 2024 on is tipped, from payment type, fare, distance, company and
     start hour, learned from earlier trips."""
     s = cleaned(spark, data_dir).where(F.col("tips").isNotNull() & F.col("trip_start").isNotNull() & (F.col("fare") > 0))
-    labelled = _features(s).withColumn("label", (F.col("tips") > 0).cast("double"))
+    labelled = materialize(_features(s).withColumn("label", (F.col("tips") > 0).cast("double")))
     train, test = _split(labelled)
     forest = RandomForestClassifier(labelCol="label", numTrees=40, maxDepth=6, seed=7, maxBins=64)
     model = _pipeline(["f_fare", "f_miles", "f_hour", "f_dow"], ["c_payment", "c_company"], forest).fit(train)
@@ -92,7 +95,7 @@ def duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     s = cleaned(spark, data_dir).where(
         (F.col("trip_seconds") > 0) & (F.col("trip_miles") > 0) & F.col("trip_start").isNotNull()
     )
-    feats = _features(s).withColumn("label", F.log(F.col("trip_seconds").cast("double")))
+    feats = materialize(_features(s).withColumn("label", F.log(F.col("trip_seconds").cast("double"))))
     train, test = _split(feats)
     forest = RandomForestRegressor(labelCol="label", numTrees=40, maxDepth=8, seed=7, maxBins=64)
     model = _pipeline(
@@ -107,9 +110,11 @@ def pickup_kmeans(spark: SparkSession, data_dir: str, k: int = 12, seed: int = 1
     s = cleaned(spark, data_dir).where(
         F.col("pickup_centroid_latitude").isNotNull() & F.col("pickup_centroid_longitude").isNotNull()
     )
-    points = VectorAssembler(
-        inputCols=["pickup_centroid_latitude", "pickup_centroid_longitude"], outputCol="features"
-    ).transform(s.select("trip_id", "pickup_centroid_latitude", "pickup_centroid_longitude"))
+    points = materialize(
+        VectorAssembler(inputCols=["pickup_centroid_latitude", "pickup_centroid_longitude"], outputCol="features").transform(
+            s.select("trip_id", "pickup_centroid_latitude", "pickup_centroid_longitude")
+        )
+    )
     model = KMeans(k=k, seed=seed, maxIter=50).fit(points)
     counts = model.transform(points).groupBy(F.col("prediction").alias("zone")).agg(F.count(F.lit(1)).alias("trips"))
     centers = spark.createDataFrame(

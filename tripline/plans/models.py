@@ -53,7 +53,7 @@ def _features(df: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(numeric: list[str], categorical: list[str], estimator) -> Pipeline:
+def _model(numeric: list[str], categorical: list[str], estimator) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in categorical], outputCol="features")
     return Pipeline(stages=[*indexers, assembler, estimator])
@@ -71,7 +71,7 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = materialize(_features(s).withColumn("label", F.log1p(F.col("trip_total"))))
     train, test = _split(feats)
     forest = RandomForestRegressor(labelCol="label", numTrees=40, maxDepth=8, seed=7, maxBins=64)
-    model = _pipeline(
+    model = _model(
         ["f_miles", "f_seconds", "f_pickup", "f_dropoff", "f_hour", "f_dow"], ["c_payment", "c_company"], forest
     ).fit(train.where((F.col("trip_total") >= 0) & (F.col("trip_total") < 500)))
     return model.transform(test).select("trip_id", F.expm1("prediction").alias("predicted_total"))
@@ -84,7 +84,7 @@ def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = materialize(_features(s).withColumn("label", (F.col("tips") > 0).cast("double")))
     train, test = _split(labelled)
     forest = RandomForestClassifier(labelCol="label", numTrees=40, maxDepth=6, seed=7, maxBins=64)
-    model = _pipeline(["f_fare", "f_miles", "f_hour", "f_dow"], ["c_payment", "c_company"], forest).fit(train)
+    model = _model(["f_fare", "f_miles", "f_hour", "f_dow"], ["c_payment", "c_company"], forest).fit(train)
     p = vector_to_array(F.col("probability"))[1]
     return model.transform(test).select("trip_id", p.alias("p_tipped"))
 
@@ -98,7 +98,7 @@ def duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = materialize(_features(s).withColumn("label", F.log(F.col("trip_seconds").cast("double"))))
     train, test = _split(feats)
     forest = RandomForestRegressor(labelCol="label", numTrees=40, maxDepth=8, seed=7, maxBins=64)
-    model = _pipeline(
+    model = _model(
         ["f_miles", "f_pickup", "f_dropoff", "f_ptract", "f_dtract", "f_hour", "f_dow"], ["c_company"], forest
     ).fit(train.where(F.col("trip_seconds") < 86400))
     return model.transform(test).select("trip_id", F.exp("prediction").alias("predicted_seconds"))

@@ -85,3 +85,29 @@ def test_merge_latest_rules(spark):
     assert got == {"a": "new", "b": "keep", "c": "tie", "d": "insert"}
     twice = {r.trip_id: r.taxi_id for r in merge_latest(once, updates).collect()}
     assert twice == got
+
+
+def test_overlap_band_join_matches_all_pairs(spark, monkeypatch):
+    from tripline.plans import trips as trip_jobs
+
+    rnd = random.Random(9)
+    base = datetime(2024, 3, 1)
+    rows = []
+    for i in range(300):
+        taxi = "hot" if i % 2 else f"t{i % 4}"
+        start = base + timedelta(minutes=15 * rnd.randrange(0, 2000))
+        length = rnd.choice([15, 15, 30, 45, 60 * 30, 60 * 24 * 5, 60 * 24 * 90])
+        rows.append((f"trip{i:03d}", taxi, start, start + timedelta(minutes=length)))
+    rows.append(("trip900", "hot", base, base + timedelta(minutes=15)))
+    rows.append(("trip901", "hot", base, base + timedelta(minutes=15)))
+    df = spark.createDataFrame(rows, "trip_id string, taxi_id string, trip_start timestamp_ntz, trip_end timestamp_ntz")
+    monkeypatch.setattr(trip_jobs, "cleaned", lambda spark_, data_dir: df)
+    got = sorted((r.trip_id_a, r.trip_id_b, round(r.overlap_minutes, 6)) for r in trip_jobs.overlapping_trips(spark, "unused").collect())
+    want = []
+    for i, a in enumerate(rows):
+        for b in rows[i + 1:]:
+            if a[1] == b[1] and a[2] < b[3] and b[2] < a[3]:
+                lo, hi = sorted((a[0], b[0]))
+                shared = (min(a[3], b[3]) - max(a[2], b[2])).total_seconds() / 60
+                want.append((lo, hi, round(shared, 6)))
+    assert got == sorted(want)

@@ -259,39 +259,55 @@ def taxi_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overlapping_trips(spark: SparkSession, data_dir: str, bucket_minutes: int = 60) -> DataFrame:
+# Bucket widths for the overlap band join, each with the longest span it serves (None: any span). A
+# trip visits at most about 48 hour buckets, 60 day buckets, or span / 30 days month buckets.
+OVERLAP_TIERS = ((3600, 48 * 3600), (86400, 60 * 86400), (30 * 86400, None))
+
+
+def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of trips of one taxi whose [start, end) spans overlap, with the shared minutes.
 
-    A band join, not a self-join per taxi: every trip is matched only with trips of the same taxi that
-    start inside its own span. Starts are bucketed by time; each trip visits the buckets its span covers,
-    so work follows the number of overlapping pairs, not the square of a taxi's trips.
+    A band join, not a self-join per taxi: a trip A is matched only with trips B of the same taxi that
+    start inside A's span (earlier start, or equal start and smaller id, takes the A role, so each pair
+    appears once). Starts are bucketed by time and A visits the buckets its span covers, so work follows
+    the number of overlapping pairs, not the square of a taxi's trips. Longer spans use wider buckets,
+    which bounds how many buckets one trip can visit.
     """
     s = _with_taxi(cleaned(spark, data_dir)).where(
         F.col("trip_start").isNotNull() & F.col("trip_end").isNotNull() & (F.col("trip_end") > F.col("trip_start"))
     )
-    width = bucket_minutes * 60 * 1_000_000
     start_us = _epoch_micros("trip_start")
     end_us = _epoch_micros("trip_end")
     trips = materialize(s.select("taxi_id", "trip_id", start_us.alias("s"), end_us.alias("e")))
-    starts = trips.select(
-        "taxi_id",
-        F.col("trip_id").alias("b_id"),
-        F.col("s").alias("b_s"),
-        F.col("e").alias("b_e"),
-        F.floor(F.col("s") / width).alias("bucket"),
-    )
-    spans = trips.select(
-        "taxi_id",
-        F.col("trip_id").alias("a_id"),
-        F.col("s").alias("a_s"),
-        F.col("e").alias("a_e"),
-        F.explode(F.sequence(F.floor(F.col("s") / width), F.floor((F.col("e") - 1) / width))).alias("bucket"),
-    )
-    pairs = spans.join(starts, ["taxi_id", "bucket"]).where(
-        (F.col("b_s") >= F.col("a_s"))
-        & (F.col("b_s") < F.col("a_e"))
-        & ((F.col("b_s") > F.col("a_s")) | (F.col("b_id") > F.col("a_id")))
-    )
+    span = F.col("e") - F.col("s")
+    pairs = None
+    lower = 0
+    for width_s, longest_s in OVERLAP_TIERS:
+        width = width_s * 1_000_000
+        tier = span > lower * 1_000_000
+        if longest_s is not None:
+            tier = tier & (span <= longest_s * 1_000_000)
+        spans = trips.where(tier).select(
+            "taxi_id",
+            F.col("trip_id").alias("a_id"),
+            F.col("s").alias("a_s"),
+            F.col("e").alias("a_e"),
+            F.explode(F.sequence(F.floor(F.col("s") / width), F.floor((F.col("e") - 1) / width))).alias("bucket"),
+        )
+        starts = trips.select(
+            "taxi_id",
+            F.col("trip_id").alias("b_id"),
+            F.col("s").alias("b_s"),
+            F.col("e").alias("b_e"),
+            F.floor(F.col("s") / width).alias("bucket"),
+        )
+        matched = spans.join(starts, ["taxi_id", "bucket"]).where(
+            (F.col("b_s") >= F.col("a_s"))
+            & (F.col("b_s") < F.col("a_e"))
+            & ((F.col("b_s") > F.col("a_s")) | (F.col("b_id") > F.col("a_id")))
+        )
+        pairs = matched if pairs is None else pairs.unionByName(matched)
+        lower = longest_s if longest_s is not None else lower
     overlap = (F.least("a_e", "b_e") - F.col("b_s")) / 60e6
     return pairs.select(
         "taxi_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions import NUMBER_PATTERN
+from tripline.functions import NUMBER_PATTERN, parse_trip_time, strip_ws
 from tripline.functions.payloads import (
     ISO_STAMP,
     TAXI_ID_PATTERN,
@@ -226,6 +226,54 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _time_format(c):
+    text = F.col(c)
+    return (
+        F.when(text.isNull(), "null")
+        .when(strip_ws(text) == "", "empty")
+        .when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"), "twelve_hour")
+        .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"), "iso_millis")
+        .otherwise("other")
+    )
+
+
+def trip_time_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the raw table writes trip start and end times: per column and format class (null, empty,
+    twelve_hour, iso_millis, other) the rows, how many of them parse, and the smallest example."""
+    b = read_table(spark, data_dir, "bronze_trips").select("trip_start_timestamp", "trip_end_timestamp")
+    cells = b.unpivot([], ["trip_start_timestamp", "trip_end_timestamp"], "column_name", "v")
+    classed = cells.select("column_name", "v", _time_format("v").alias("format"), parse_trip_time("v").alias("t"))
+    return classed.groupBy("column_name", "format").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("t").alias("parsed"), F.min("v").alias("example")
+    )
+
+
+def _number_form(c):
+    text = F.col(c)
+    trimmed = strip_ws(text)
+    return (
+        F.when(text.isNull(), "null")
+        .when(trimmed == "", "empty")
+        .when(trimmed.rlike(NUMBER_PATTERN), "number")
+        .when(trimmed.rlike(r"^-?\$"), "currency")
+        .when(trimmed.rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$"), "thousands")
+        .otherwise("other")
+    )
+
+
+def numeric_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the raw table writes its numeric fields: per column and form (null, empty, number, currency,
+    thousands, other) the rows and the smallest example. Only 'number' reads into the typed record."""
+    from tripline.schemas import DOUBLE_FIELDS, WHOLE_FIELDS
+
+    columns = list(WHOLE_FIELDS + DOUBLE_FIELDS)
+    b = read_table(spark, data_dir, "bronze_trips").select(*columns)
+    cells = b.unpivot([], columns, "column_name", "v")
+    return cells.groupBy("column_name", _number_form("v").alias("form")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("v").alias("example")
+    )
+
+
 # ---------------------------------------------------------------- maintenance
 
 

@@ -104,3 +104,15 @@ def test_window_counts_and_sessions_batch(spark):
     ).select("taxi_id", F.col("s").cast("timestamp").alias("session_start"), F.col("e").cast("timestamp").alias("session_end"), "messages")
     tail = open_sessions(events, closed).collect()
     assert [(str(r.session_start), r.messages) for r in tail] == [("2024-07-01 11:00:00", 2)]
+
+
+def test_kafka_backend_is_wired_to_the_kafka_source(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tripline.sources.topic import read_topic_stream
+
+    # Without the connector on the classpath Spark must fail on the kafka format itself.
+    with pytest.raises(AnalysisException) as err:
+        read_topic_stream(spark, "driver_telemetry", backend="kafka", max_per_trigger=1000, **{"kafka.bootstrap.servers": "localhost:9092"})
+    assert "kafka" in str(err.value).lower()

@@ -38,3 +38,15 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     want = normalized_rows(expected.fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["late_messages", "ingestion_lag", "bronze_ingest", "daily_trip_summary", "stream_window_counts"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    path = os.path.join(data_root, "sf0.01")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = normalized_rows(jobs()[name](spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == normalized_rows(duck(path).sql(reference_sql(name)).fetchall())

@@ -54,11 +54,6 @@ def _month(c: str = "trip_start"):
     return F.date_format(c, "yyyy-MM")
 
 
-def _sum_or_null(c: str):
-    """Sum of the non-NULL values, NULL when there are none (Spark's ``sum`` already behaves so)."""
-    return F.sum(c)
-
-
 # ---------------------------------------------------------------- typed and cleaned tables
 
 
@@ -89,8 +84,8 @@ def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = cleaned(spark, data_dir)
     return s.groupBy(F.to_date("trip_start").alias("trip_date")).agg(
         F.count(F.lit(1)).alias("trips"),
-        _sum_or_null("trip_miles").alias("total_miles"),
-        _sum_or_null("trip_total").alias("total_revenue"),
+        F.sum("trip_miles").alias("total_miles"),
+        F.sum("trip_total").alias("total_revenue"),
         F.avg("trip_seconds").alias("avg_seconds"),
     )
 
@@ -100,8 +95,8 @@ def company_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     s = cleaned(spark, data_dir)
     return s.groupBy(company_key().alias("company"), F.to_date("trip_start").alias("trip_date")).agg(
         F.count(F.lit(1)).alias("trips"),
-        _sum_or_null("trip_total").alias("revenue"),
-        _sum_or_null("tips").alias("tips"),
+        F.sum("trip_total").alias("revenue"),
+        F.sum("tips").alias("tips"),
     )
 
 

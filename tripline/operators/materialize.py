@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tripline.sources.tables import scratch_dir
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as a Parquet table under the session's checkpoint folder and continue from it.
 
     Jobs that read one derived result several times (a join back to its own aggregate, counts and
-    ranks over the same rows) would otherwise recompute it, scan and shuffles included, once per use.
-    The copy also cuts the lineage, so a lost executor recomputes from the copy, not from the input.
-    The rows are cached while the checkpoint is written so they are computed once.
+    ranks over the same rows, model training passes) would otherwise recompute it, scans and shuffles
+    included, once per use. The written table is computed once, stored compressed and columnar, gives
+    the optimizer real sizes, and cuts the lineage, so a lost executor is recovered from the table
+    rather than from the input.
     """
-    cached = df.persist()
-    done = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return done
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -160,7 +160,7 @@ def area_pagerank(spark: SparkSession, data_dir: str, tol: float = 1e-15) -> Dat
     The series is summed by doubling: S_2K = S_K + (dM)^K S_K and (dM)^2K = (dM)^K (dM)^K, each a join on
     the shared index and an aggregate, so 2^s terms take s steps (eight steps leave less than 1e-15).
     Trips are first reduced to weighted edges, so the steps work on the graph, not the trips; each step
-    is checkpointed into the session's checkpoint folder to keep lineage short.
+    is written under the session's checkpoint folder and read back to keep lineage short.
     """
     s = cleaned(spark, data_dir).where(
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()

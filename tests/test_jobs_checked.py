@@ -291,3 +291,11 @@ def test_demand_forecast_covers_the_next_week(spark, sf001, silver001):
 
 def test_text_fields_constant():
     assert len(TEXT_FIELDS) == 24 and TEXT_FIELDS[-1] == "ingestion_timestamp"
+
+
+def test_bronze_partition_files_counts_every_landed_row(spark, sf001):
+    rows = audits.bronze_partition_files(spark, sf001).collect()
+    assert all(r.files >= 1 and r.bytes > 0 for r in rows)
+    assert sum(r.rows for r in rows) == spark.read.parquet(f"{sf001}/topic_log.parquet").count()
+    keys = [(r.ingestion_year, r.ingestion_month, r.ingestion_day) for r in rows]
+    assert len(keys) == len(set(keys))

@@ -274,6 +274,30 @@ def numeric_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partition_files(table: DataFrame) -> DataFrame:
+    """Per day partition of a partitioned raw table: files, bytes and rows, from the file source's
+    ``_metadata`` column (no file listing on the driver)."""
+    per_file = table.select(*PARTITION_COLUMNS, "_metadata.file_path", "_metadata.file_size").groupBy(
+        *PARTITION_COLUMNS, "file_path"
+    ).agg(F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("bytes"))
+    return per_file.groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("bytes").alias("bytes"),
+        F.sum("rows").alias("rows"),
+        (F.sum("bytes") / F.count(F.lit(1))).alias("avg_file_bytes"),
+    )
+
+
+def bronze_partition_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic with the ingest stream, then report files, bytes and rows per day partition of the
+    landed table, the figures that decide when a partition needs compaction."""
+    from tripline.streaming.ingest import ingest_until_idle
+
+    work = scratch_dir(spark, "partition_files")
+    ingest_until_idle(spark, f"{data_dir}/topic_log.parquet", f"{work}/bronze", f"{work}/checkpoint", trigger="available_now")
+    return partition_files(spark.read.schema(BRONZE_SCHEMA).parquet(f"{work}/bronze"))
+
+
 # ---------------------------------------------------------------- maintenance
 
 

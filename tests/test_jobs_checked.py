@@ -20,10 +20,8 @@ from tripline.streaming import monitors
 
 
 def python_normalize(name: str) -> str:
-    s = name.strip().lower()
-    s = re.sub(r"[^\w]+|[﻿]+", "_", s)
-    s = re.sub(r"_+(?=_)", "", s) if False else s
-    return s.strip("_")
+    """Header normalisation written with Python's own Unicode-aware regex."""
+    return re.sub(r"[^\w]+", "_", name.strip().lower()).strip("_")
 
 
 def export_files(sf_dir):

@@ -158,10 +158,20 @@ def sessionize(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ).drop("_sid")
 
 
-def open_sessions(events: DataFrame, closed: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def open_sessions(events: DataFrame, closed: DataFrame, gap_minutes: int = 30, watermark: str | None = None) -> DataFrame:
     """Sessions a stream has not emitted yet: each taxi's messages from the end of its last closed
     session on (a closed session ends ``gap_minutes`` after its last message, so later messages can
-    only belong to open sessions)."""
+    only belong to open sessions).
+
+    With the stream's final ``watermark`` only taxis with a message in the last ``gap_minutes`` before
+    it can still have an open session, so the rest of the topic is cut by a semi-join first.
+    """
+    from tripline.operators.joins import small_side
+
+    if watermark is not None:
+        since = F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {gap_minutes} MINUTES")
+        recent = events.where(F.col("ts") >= since).select("taxi_id").distinct()
+        events = events.join(small_side(recent, max_rows=5_000_000), "taxi_id", "left_semi")
     last_end = closed.groupBy("taxi_id").agg(F.max("session_end").alias("_closed_end"))
     tail = events.join(last_end, "taxi_id", "left").where(
         F.col("_closed_end").isNull() | (F.col("ts") >= F.col("_closed_end"))
@@ -188,9 +198,9 @@ def stream_taxi_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
     out = sessions.select(
         "taxi_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages"
     )
-    _run_once(_file_sink(out, f"{work}/table", f"{work}/checkpoint"))
+    query = _run_once(_file_sink(out, f"{work}/table", f"{work}/checkpoint"))
     closed = spark.read.parquet(f"{work}/table")
-    tail = open_sessions(taxi_events(read_topic(spark, topic)), closed, gap_minutes)
+    tail = open_sessions(taxi_events(read_topic(spark, topic)), closed, gap_minutes, _final_watermark(query))
     return closed.unionByName(tail.select("taxi_id", "session_start", "session_end", "messages"))
 
 

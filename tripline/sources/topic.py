@@ -1,9 +1,10 @@
 """Message topics.
 
 A topic is either a Kafka topic (``backend="kafka"``, needs the Kafka connector) or a folder of Parquet
-files with the columns a Kafka source presents (``backend="parquet"``, the default). The Parquet backend
-keeps record times and supports replay from a checkpoint through Spark's file stream source; it has no
-broker offsets or retention, so ``partition`` is the writing task and ``offset`` a unique id per write.
+files with the columns a Kafka source presents (``backend="parquet"``, the default), one sub-folder per
+write. The Parquet backend keeps record times and supports replay from a checkpoint through Spark's
+file stream source; it has no broker offsets or retention, so ``partition`` is the writing task and
+``offset`` a unique id within a write.
 """
 
 from __future__ import annotations
@@ -12,13 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tripline.schemas import TOPIC_SCHEMA
 
-# Topic files written here also name the write they came from.
-_WRITTEN_SCHEMA = StructType(TOPIC_SCHEMA.fields + [StructField("publish_id", StringType(), True)])
-
 
 def _file_source_path(path: str) -> str:
     """A single Parquet file becomes a glob matching only itself; the file stream source would otherwise
@@ -74,10 +71,11 @@ def publish(
     """Append one keyless message per row of ``messages`` (a BINARY ``value`` column) and return how many
     were written.
 
-    With the Parquet backend each write carries its own ``publish_id`` column, so the count reads back
-    only that write's files (their row-group statistics exclude every other write) instead of
-    scanning the input twice. With Kafka the input is counted before it is sent. A failed write
-    raises; delivery is at least once, with no order across partitions.
+    With the Parquet backend each write goes to its own ``publish_id=<id>`` folder of the topic, so the
+    count reads back only that write's files (a count from Parquet footers) instead of scanning the
+    input twice or listing the whole topic. Readers of the topic see the folders as one table. With
+    Kafka the input is counted before it is sent. A failed write raises; delivery is at least once,
+    with no order across partitions.
     """
     if backend == "kafka":
         sent = messages.count()
@@ -89,7 +87,7 @@ def publish(
             .save()
         )
         return int(sent)
-    publish_id = uuid.uuid4().hex
+    target = f"{location.rstrip('/')}/publish_id={uuid.uuid4().hex}"
     stamped = messages.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
@@ -98,8 +96,6 @@ def publish(
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
-        F.lit(publish_id).alias("publish_id"),
     )
-    stamped.write.mode("append").parquet(location)
-    written = messages.sparkSession.read.schema(_WRITTEN_SCHEMA).parquet(location)
-    return written.where(F.col("publish_id") == publish_id).count()
+    stamped.write.mode("error").parquet(target)
+    return messages.sparkSession.read.schema(TOPIC_SCHEMA).parquet(target).count()

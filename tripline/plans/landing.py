@@ -128,12 +128,19 @@ def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL over the raw table
 
+def _sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TRIMMED_SECONDS = f"regexp_replace(trip_seconds, {_sql_literal(r'^\s+|\s+$')}, '')"
+
 # Miles of every trip whose duration text, trimmed, reads as a number below 100 seconds.
 SHORT_TRIPS_SQL = f"""
 SELECT trip_miles
 FROM bronze_trips
-WHERE regexp_replace(trip_seconds, '^\\\\s+|\\\\s+$', '') RLIKE '{NUMBER_PATTERN.replace(chr(92), chr(92) * 2)}'
-  AND TRY_CAST(regexp_replace(trip_seconds, '^\\\\s+|\\\\s+$', '') AS DOUBLE) < 100
+WHERE {_TRIMMED_SECONDS} RLIKE {_sql_literal(NUMBER_PATTERN)}
+  AND TRY_CAST({_TRIMMED_SECONDS} AS DOUBLE) < 100
 """
 
 

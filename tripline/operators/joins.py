@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows; otherwise leave it to a
-    shuffle join. The check reads at most ``max_rows + 1`` rows."""
+    shuffle join. The check reads at most ``max_rows + 1`` rows; pass a materialised table when ``df``
+    is expensive to compute, so the check and the join do not both compute it."""
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

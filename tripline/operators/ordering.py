@@ -94,7 +94,7 @@ def nearest_rank(
         ]
     )
     brackets = sketch.select(*keys, "n", "max", F.explode(per_q).alias("_q")).select(*keys, "n", "max", "_q.*")
-    brackets = small_side(brackets, max_rows=2_000_000)
+    brackets = small_side(materialize(brackets), max_rows=2_000_000)
     joined = vals.join(brackets, list(keys))
     below = joined.groupBy(*keys, "q").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"))
     inside = (

@@ -321,7 +321,7 @@ def compact_partitions(df: DataFrame, rows_per_file: int = 1_000_000) -> DataFra
     counts = df.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     counts = counts.select(*[F.col(c).alias(f"_{c}") for c in PARTITION_COLUMNS], "_rows")
     on = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PARTITION_COLUMNS]
-    sized = df.join(small_side(counts, max_rows=1_000_000), on).drop(*[f"_{c}" for c in PARTITION_COLUMNS])
+    sized = df.join(small_side(materialize(counts), max_rows=1_000_000), on).drop(*[f"_{c}" for c in PARTITION_COLUMNS])
     files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in BRONZE_COLUMNS]), files)
     return sized.repartition(*[F.col(c) for c in PARTITION_COLUMNS], salt).drop("_rows")

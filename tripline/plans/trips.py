@@ -352,10 +352,10 @@ def fare_anomalies(spark: SparkSession, data_dir: str, threshold: float = 5.0) -
     s = cleaned(spark, data_dir).where(F.col("fare").isNotNull() & F.col("pickup_community_area").isNotNull())
     fares = materialize(s.select("trip_id", F.col("pickup_community_area").alias("pickup_area"), "fare"))
     med = nearest_rank(fares, ["pickup_area"], "fare", {"area_median": 0.5}).select("pickup_area", "area_median")
-    med = small_side(med, max_rows=1_000_000)
+    med = small_side(materialize(med), max_rows=1_000_000)
     dev = materialize(fares.join(med, "pickup_area").withColumn("abs_dev", F.abs(F.col("fare") - F.col("area_median"))))
     mad = nearest_rank(dev, ["pickup_area"], "abs_dev", {"area_mad": 0.5}).select("pickup_area", "area_mad")
-    scored = dev.join(small_side(mad, max_rows=1_000_000), "pickup_area")
+    scored = dev.join(small_side(materialize(mad), max_rows=1_000_000), "pickup_area")
     out = scored.where((F.col("area_mad") > 0) & (F.col("abs_dev") > threshold * F.col("area_mad")))
     return out.select(
         "trip_id", "pickup_area", "fare", "area_median", "area_mad", (F.col("abs_dev") / F.col("area_mad")).alias("score")

@@ -116,3 +116,18 @@ def test_kafka_backend_is_wired_to_the_kafka_source(spark):
     with pytest.raises(AnalysisException) as err:
         read_topic_stream(spark, "driver_telemetry", backend="kafka", max_per_trigger=1000, **{"kafka.bootstrap.servers": "localhost:9092"})
     assert "kafka" in str(err.value).lower()
+
+
+def test_late_day_counts_drop_messages_behind_the_watermark(spark):
+    from tripline.streaming.monitors import late_day_counts
+
+    work = scratch_dir(spark, "test-late")
+    topic = f"{work}/topic"
+    # Made-up arrivals: two days of stamps first, then a stamp from the first day, two days late.
+    publish(encode_json(trips(spark, [1, 2], stamp="2024-07-01T10:00:00+00:00")), topic, "t")
+    publish(encode_json(trips(spark, [3], stamp="2024-07-03T12:00:00+00:00")), topic, "t")
+    publish(encode_json(trips(spark, [4], stamp="2024-07-01T11:00:00+00:00")), topic, "t")
+    rows = late_day_counts(spark, topic, f"{work}/run", delay="1 hour", max_per_trigger=1).collect()
+    counts = {str(r.day): r.messages for r in rows}
+    assert counts["2024-07-03"] == 1
+    assert counts["2024-07-01"] == 2

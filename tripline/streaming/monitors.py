@@ -207,12 +207,19 @@ def stream_taxi_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
 # ---------------------------------------------------------------- late data
 
 
-def stream_late_drop(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
-    """Day counts over the publisher's stamp with a one-hour watermark: a message whose stamp falls in a
-    day the watermark has already closed is dropped, as a live dashboard would. Messages without a
-    readable stamp carry no event time and are not counted. Rows: day, messages counted."""
-    work = scratch_dir(spark, "late_drop")
-    topic = f"{data_dir}/topic_log.parquet"
+def late_day_counts(
+    spark: SparkSession,
+    topic: str,
+    work: str,
+    delay: str = "1 hour",
+    max_per_trigger: int | None = None,
+) -> DataFrame:
+    """Day counts over the publisher's stamp with a ``delay`` watermark, streamed from ``topic``.
+
+    A message whose stamp falls in a day the watermark has already closed is dropped, as a live
+    dashboard would; messages without a readable stamp carry no event time and are not counted. Days
+    still open when the input ends are counted from the source in batch. Rows: day, messages counted.
+    """
 
     def stamped(df: DataFrame) -> DataFrame:
         landed = land_messages(df)
@@ -223,7 +230,7 @@ def stream_late_drop(spark: SparkSession, data_dir: str, delay: str = "1 hour")
         g = df.groupBy(F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
         return g.select(utc_date(F.col("w.start")).alias("day"), F.col("w.end").alias("day_end"), "messages")
 
-    events = stamped(read_topic_stream(spark, topic)).withWatermark("event_time", delay)
+    events = stamped(read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)).withWatermark("event_time", delay)
     query = _run_once(_file_sink(day_counts(events), f"{work}/table", f"{work}/checkpoint"))
     closed = spark.read.parquet(f"{work}/table")
     mark = _final_watermark(query)
@@ -234,3 +241,9 @@ def stream_late_drop(spark: SparkSession, data_dir: str, delay: str = "1 hour")
         m = F.lit(mark).cast("timestamp")
         tail = day_counts(batch.where(F.col("event_time") >= m - F.expr("INTERVAL 1 DAY"))).where(F.col("day_end") > m)
     return closed.unionByName(tail).select("day", "messages")
+
+
+def stream_late_drop(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
+    """Day counts of the topic's messages by publisher stamp, dropping messages that arrive after the
+    one-hour watermark has closed their day."""
+    return late_day_counts(spark, f"{data_dir}/topic_log.parquet", scratch_dir(spark, "late_drop"), delay)

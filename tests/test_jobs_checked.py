@@ -297,3 +297,9 @@ def test_bronze_partition_files_counts_every_landed_row(spark, sf001):
     assert sum(r.rows for r in rows) == spark.read.parquet(f"{sf001}/topic_log.parquet").count()
     keys = [(r.ingestion_year, r.ingestion_month, r.ingestion_day) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_stream_ingest_progress_accounts_for_every_message(spark, sf001):
+    rows = landing.stream_ingest_progress(spark, sf001).collect()
+    assert rows and all(r.trigger_ms >= 0 for r in rows)
+    assert sum(r.input_rows for r in rows) == spark.read.parquet(f"{sf001}/topic_log.parquet").count()

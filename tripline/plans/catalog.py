@@ -15,7 +15,7 @@ _MODULES = (landing, trips, audits, estimates, models, monitors)
 
 _NAMES = (
     # landing
-    "normalize_headers", "clean_csv", "publish_csv", "csv_to_bronze", "bronze_ingest", "bronze_backfill",
+    "normalize_headers", "clean_csv", "publish_csv", "csv_to_bronze", "bronze_ingest", "bronze_backfill", "stream_ingest_progress",
     "short_trips", "short_trips_preview",
     # cleaned trips and reports
     "typed_trips", "silver_trips", "daily_trip_summary", "company_daily_revenue", "payment_mix_monthly",

@@ -60,3 +60,22 @@ def ingest_until_idle(
     if trigger == "available_now":
         query.awaitTermination()
     drain(query)
+
+
+def progress_rows(query: StreamingQuery) -> list[tuple]:
+    """One tuple per micro-batch the query ran: batch id, input rows, rows per second processed,
+    trigger duration in milliseconds, and the event-time watermark (if any)."""
+    out = []
+    for p in query.recentProgress:
+        durations = p.get("durationMs") or {}
+        rate = p.get("processedRowsPerSecond")
+        out.append(
+            (
+                int(p["batchId"]),
+                int(p.get("numInputRows") or 0),
+                float(rate) if rate is not None else None,
+                int(durations.get("triggerExecution") or 0),
+                (p.get("eventTime") or {}).get("watermark"),
+            )
+        )
+    return out

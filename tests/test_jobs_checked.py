@@ -19,6 +19,14 @@ from tripline.schemas import TEXT_FIELDS, TRIP_FIELDS
 from tripline.streaming import monitors
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """The sf0.01 tables and the odd copy with nulls, repeated rows and repeated keys."""
+    import os
+
+    return os.path.join(data_root, request.param)
+
+
 def python_normalize(name: str) -> str:
     """Header normalisation written with Python's own Unicode-aware regex."""
     return re.sub(r"[^\w]+", "_", name.strip().lower()).strip("_")
@@ -49,29 +57,29 @@ def python_records(sf_dir, missing):
     return out
 
 
-def test_normalize_headers_matches_python_csv(spark, sf001):
-    got = {r.file_name: (r.raw_names, r.clean_names, r.ok) for r in landing.normalize_headers(spark, sf001).collect()}
-    for name, lines in export_files(sf001).items():
+def test_normalize_headers_matches_python_csv(spark, tables):
+    got = {r.file_name: (r.raw_names, r.clean_names, r.ok) for r in landing.normalize_headers(spark, tables).collect()}
+    for name, lines in export_files(tables).items():
         raw = next(csv.reader([lines[0][1]]))
         clean = [python_normalize(h) for h in raw]
         ok = all(clean) and len(set(clean)) == len(clean)
         assert got[name] == (raw, clean, ok)
 
 
-def test_clean_csv_matches_python_csv(spark, sf001):
-    got = sorted(tuple(r) for r in landing.clean_csv(spark, sf001).collect())
-    want = sorted((f, n, *[rec.get(c, "") for c in TRIP_FIELDS]) for f, n, rec in python_records(sf001, ""))
+def test_clean_csv_matches_python_csv(spark, tables):
+    got = sorted(tuple(r) for r in landing.clean_csv(spark, tables).collect())
+    want = sorted((f, n, *[rec.get(c, "") for c in TRIP_FIELDS]) for f, n, rec in python_records(tables, ""))
     assert got == want
 
 
-def test_publish_csv_messages_match_records(spark, sf001):
-    got = landing.publish_csv(spark, sf001)
+def test_publish_csv_messages_match_records(spark, tables):
+    got = landing.publish_csv(spark, tables)
     rows = got.collect()
     assert all(r.ingestion_timestamp.endswith("+00:00") for r in rows)
     stamps = {r.ingestion_timestamp for r in rows}
     assert len(stamps) == 1
     trip_part = sorted(tuple(r[c] for c in TRIP_FIELDS) for r in rows)
-    want = sorted(tuple(rec.get(c) for c in TRIP_FIELDS) for _, _, rec in python_records(sf001, None))
+    want = sorted(tuple(rec.get(c) for c in TRIP_FIELDS) for _, _, rec in python_records(tables, None))
     assert trip_part == want
 
 
@@ -87,10 +95,10 @@ MISSING = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
            "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
 
 
-def test_csv_scan_inferred_matches_python(spark, sf001):
-    got = {r.column_name: (r.inferred_type, r.null_cells) for r in audits.csv_scan_inferred(spark, sf001).collect()}
+def test_csv_scan_inferred_matches_python(spark, tables):
+    got = {r.column_name: (r.inferred_type, r.null_cells) for r in audits.csv_scan_inferred(spark, tables).collect()}
     cells = defaultdict(list)
-    for _, _, rec in python_records(sf001, None):
+    for _, _, rec in python_records(tables, None):
         for k, v in rec.items():
             cells[k].append(None if v is None or v in MISSING else v)
     num = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -126,22 +134,22 @@ def python_reason(value):
     return None
 
 
-def test_quarantine_matches_python(spark, sf001):
-    got = sorted((r.partition, r.offset, r.reason) for r in audits.quarantine_bad_messages(spark, sf001).collect())
+def test_quarantine_matches_python(spark, tables):
+    got = sorted((r.partition, r.offset, r.reason) for r in audits.quarantine_bad_messages(spark, tables).collect())
     con = duckdb.connect()
-    msgs = con.execute(f"SELECT \"partition\", \"offset\", value FROM read_parquet('{sf001}/topic_log.parquet')").fetchall()
+    msgs = con.execute(f"SELECT \"partition\", \"offset\", value FROM read_parquet('{tables}/topic_log.parquet')").fetchall()
     want = sorted((p, o, python_reason(v)) for p, o, v in msgs if python_reason(v) is not None)
     assert got == want
 
 
-def test_stream_dedup_keeps_each_trip_once(spark, sf001):
-    got = monitors.stream_dedup_trips(spark, sf001)
+def test_stream_dedup_keeps_each_trip_once(spark, tables):
+    got = monitors.stream_dedup_trips(spark, tables)
     rows = got.collect()
     ids = [r.trip_id for r in rows]
     assert len(ids) == len(set(ids))
     con = duckdb.connect()
     want = {r[0] for r in con.execute(
-        f"SELECT DISTINCT json_extract_string(decode(value), '$.trip_id') FROM read_parquet('{sf001}/topic_log.parquet') "
+        f"SELECT DISTINCT json_extract_string(decode(value), '$.trip_id') FROM read_parquet('{tables}/topic_log.parquet') "
         "WHERE value IS NOT NULL AND CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' ELSE false END"
     ).fetchall() if r[0] is not None}
     assert set(ids) == want
@@ -153,20 +161,20 @@ def test_stream_late_drop_counts_at_most_all(spark, sf001):
     assert sum(r.messages for r in rows) <= spark.read.parquet(f"{sf001}/topic_log.parquet").count()
 
 
-def test_bronze_compaction_keeps_rows_and_cuts_files(spark, sf001):
-    out = audits.bronze_compaction(spark, sf001)
-    raw = spark.read.parquet(f"{sf001}/bronze_trips.parquet")
+def test_bronze_compaction_keeps_rows_and_cuts_files(spark, tables):
+    out = audits.bronze_compaction(spark, tables)
+    raw = spark.read.parquet(f"{tables}/bronze_trips.parquet")
     assert sorted(map(str, out.collect())) == sorted(map(str, raw.collect()))
     files = out.select(F.input_file_name().alias("f")).distinct().count()
     parts = raw.select("ingestion_year", "ingestion_month", "ingestion_day").distinct().count()
     assert files == parts
 
 
-def test_silver_merge_is_idempotent(spark, sf001):
+def test_silver_merge_is_idempotent(spark, tables):
     from tripline.operators.silver import merge_latest, silver_with_record_time
 
-    target = silver_with_record_time(spark.read.parquet(f"{sf001}/bronze_trips.parquet"))
-    updates = silver_with_record_time(audits.landed_topic(spark, sf001, keep=()))
+    target = silver_with_record_time(spark.read.parquet(f"{tables}/bronze_trips.parquet"))
+    updates = silver_with_record_time(audits.landed_topic(spark, tables, keep=()))
     once = merge_latest(target, updates)
     twice = merge_latest(once, updates)
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
@@ -176,21 +184,21 @@ def test_silver_merge_is_idempotent(spark, sf001):
 # ---------------------------------------------------------------- estimates
 
 
-def test_approx_distinct_taxis_within_five_percent(spark, sf001):
-    s = trips.cleaned(spark, sf001).where((F.col("taxi_id") != "") & F.col("trip_start").isNotNull())
+def test_approx_distinct_taxis_within_five_percent(spark, tables):
+    s = trips.cleaned(spark, tables).where((F.col("taxi_id") != "") & F.col("trip_start").isNotNull())
     exact = {r.d: r.n for r in s.groupBy(F.to_date("trip_start").alias("d")).agg(F.count_distinct("taxi_id").alias("n")).collect()}
-    for r in estimates.approx_distinct_taxis(spark, sf001).collect():
+    for r in estimates.approx_distinct_taxis(spark, tables).collect():
         assert abs(r.taxis_est - exact[r.trip_date]) <= 0.05 * exact[r.trip_date]
 
 
-def test_approx_fare_quantiles_rank_error(spark, sf001):
+def test_approx_fare_quantiles_rank_error(spark, tables):
     from tripline.functions import company_key
 
-    s = trips.cleaned(spark, sf001).where(F.col("fare").isNotNull()).select(company_key().alias("c"), "fare")
+    s = trips.cleaned(spark, tables).where(F.col("fare").isNotNull()).select(company_key().alias("c"), "fare")
     fares = defaultdict(list)
     for r in s.collect():
         fares[r.c].append(r.fare)
-    for r in estimates.approx_fare_quantiles(spark, sf001).collect():
+    for r in estimates.approx_fare_quantiles(spark, tables).collect():
         vals = sorted(fares[r.company])
         n = len(vals)
         assert r.trips == n
@@ -200,11 +208,11 @@ def test_approx_fare_quantiles_rank_error(spark, sf001):
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
 
 
-def test_approx_heavy_taxis_bounds(spark, sf001):
-    landed = audits.landed_topic(spark, sf001, keep=()).where((F.col("taxi_id") != ""))
+def test_approx_heavy_taxis_bounds(spark, tables):
+    landed = audits.landed_topic(spark, tables, keep=()).where((F.col("taxi_id") != ""))
     counts = Counter(r.taxi_id for r in landed.select("taxi_id").collect())
     n = sum(counts.values())
-    got = {r.taxi_id: r.est_messages for r in estimates.approx_heavy_taxis(spark, sf001).collect()}
+    got = {r.taxi_id: r.est_messages for r in estimates.approx_heavy_taxis(spark, tables).collect()}
     for taxi, c in counts.items():
         if c >= 0.01 * n:
             assert taxi in got

@@ -311,3 +311,23 @@ def test_stream_ingest_progress_accounts_for_every_message(spark, sf001):
     rows = landing.stream_ingest_progress(spark, sf001).collect()
     assert rows and all(r.trigger_ms >= 0 for r in rows)
     assert sum(r.input_rows for r in rows) == spark.read.parquet(f"{sf001}/topic_log.parquet").count()
+
+
+def test_demand_forecast_beats_a_uniform_split_on_a_held_out_week(spark, data_root):
+    import os
+
+    sf01 = os.path.join(data_root, "sf0.1")
+    until = "2024-06-01 00:00:00"
+    forecast = models.demand_forecast(spark, sf01, until=until)
+    per_area = {r.pickup_area: r.f for r in forecast.groupBy("pickup_area").agg(F.sum("forecast_trips").alias("f")).collect()}
+    silver = trips.cleaned(spark, sf01).where(F.col("pickup_community_area").isNotNull())
+    week = silver.where(
+        (F.col("trip_start") >= F.lit(until).cast("timestamp_ntz"))
+        & (F.col("trip_start") < F.lit(until).cast("timestamp_ntz") + F.expr("INTERVAL 7 DAYS"))
+    )
+    actual = {r.pickup_community_area: r.n for r in week.groupBy("pickup_community_area").agg(F.count(F.lit(1)).alias("n")).collect()}
+    areas = set(actual) | set(per_area)
+    total = sum(actual.values())
+    model_error = sum(abs(per_area.get(a, 0.0) - actual.get(a, 0)) for a in areas)
+    uniform_error = sum(abs(total / len(areas) - actual.get(a, 0)) for a in areas)
+    assert total > 0 and model_error < uniform_error

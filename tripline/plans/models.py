@@ -124,24 +124,33 @@ def pickup_kmeans(spark: SparkSession, data_dir: str, k: int = 12, seed: int = 1
     return centers.join(counts, "zone", "left").fillna(0, ["trips"])
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
-    """Hourly pickups per community area for the 168 hours after the last trip start.
+def demand_forecast(spark: SparkSession, data_dir: str, weeks: int = 8, until: str | None = None) -> DataFrame:
+    """Hourly pickups per community area for the 168 hours after the data ends.
 
     The forecast for an area at a weekday and hour is its mean count at that weekday and hour over the
     last ``weeks`` weeks of data (hours without trips count zero). Areas and hours with no trips in that
-    history are forecast as zero and not listed.
+    history are forecast as zero and not listed. With ``until`` (a wall-clock time) only trips starting
+    before it are used and the forecast covers the week from it, so a past week can be held out.
     """
     s = cleaned(spark, data_dir).where(F.col("trip_start").isNotNull() & F.col("pickup_community_area").isNotNull())
+    if until is not None:
+        s = s.where(F.col("trip_start") < F.lit(until).cast("timestamp_ntz"))
     hourly = materialize(
         s.select(F.col("pickup_community_area").alias("pickup_area"), F.date_trunc("hour", "trip_start").alias("h"))
     )
     end = hourly.agg(F.max("h").alias("end")).collect()[0].end
     if end is None:
         return spark.createDataFrame([], "pickup_area bigint, hour_start timestamp_ntz, forecast_trips double")
+    if until is not None:
+        end = spark.range(1).select(
+            (F.date_trunc("hour", F.lit(until).cast("timestamp_ntz")) - F.expr("INTERVAL 1 HOUR")).alias("e")
+        ).collect()[0].e
     end_lit = F.lit(end).cast("timestamp_ntz")
     start = end_lit - F.expr(f"INTERVAL {weeks * 7} DAYS")
     recent = hourly.where((F.col("h") > start) & (F.col("h") <= end_lit))
     first = recent.agg(F.min("h").alias("m")).collect()[0].m
+    if first is None:
+        return spark.createDataFrame([], "pickup_area bigint, hour_start timestamp_ntz, forecast_trips double")
     span_weeks = max(1, min(weeks, int(((end - first).total_seconds() // 3600 + 1 + 167) // 168)))
     profile = recent.groupBy("pickup_area", F.dayofweek("h").alias("dow"), F.hour("h").alias("hod")).agg(
         (F.count(F.lit(1)) / F.lit(float(span_weeks))).alias("forecast_trips")

@@ -331,3 +331,25 @@ def test_demand_forecast_beats_a_uniform_split_on_a_held_out_week(spark, data_ro
     model_error = sum(abs(per_area.get(a, 0.0) - actual.get(a, 0)) for a in areas)
     uniform_error = sum(abs(total / len(areas) - actual.get(a, 0)) for a in areas)
     assert total > 0 and model_error < uniform_error
+
+
+def test_pickup_kmeans_assigns_nearest_zone_and_cuts_cost(spark, sf001, silver001):
+    zones = models.pickup_kmeans(spark, sf001).collect()
+    centers = [(z.zone, z.center_latitude, z.center_longitude) for z in zones]
+    pts = [
+        (r.pickup_centroid_latitude, r.pickup_centroid_longitude)
+        for r in silver001.where(F.col("pickup_centroid_latitude").isNotNull() & F.col("pickup_centroid_longitude").isNotNull())
+        .select("pickup_centroid_latitude", "pickup_centroid_longitude")
+        .collect()
+    ]
+    assigned = Counter()
+    cost = 0.0
+    for lat, lon in pts:
+        d, zone = min(((lat - c_lat) ** 2 + (lon - c_lon) ** 2, z) for z, c_lat, c_lon in centers)
+        assigned[zone] += 1
+        cost += d
+    assert {z.zone: z.trips for z in zones if z.trips} == dict(assigned)
+    mean_lat = sum(p[0] for p in pts) / len(pts)
+    mean_lon = sum(p[1] for p in pts) / len(pts)
+    one_zone = sum((lat - mean_lat) ** 2 + (lon - mean_lon) ** 2 for lat, lon in pts)
+    assert cost < 0.25 * one_zone

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripline.operators.landing import land_messages
-from tripline.plans import audits, estimates, landing, trips
+from tripline.plans import landing, trips
+from tripline.plans.catalog import jobs
 from tripline.sources.bronze import read_bronze, write_bronze
 from tripline.sources.tables import read_table, scratch_dir
 
@@ -42,24 +43,19 @@ def test_day_filters_prune_partitions(spark, sf001):
     assert len([d for d in os.listdir(path.removeprefix("file:")) if d.startswith("ingestion_year=")]) >= 1
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        trips.daily_trip_summary,
-        trips.company_daily_revenue,
-        trips.revenue_cube,
-        trips.rolling_company_revenue,
-        trips.trip_distance_check,
-        trips.top_taxis_revenue,
-        audits.duplicate_trip_report,
-        audits.column_null_profile,
-        audits.stamp_format_audit,
-        audits.schema_drift_keys,
-        estimates.approx_fare_quantiles,
-    ],
-)
-def test_reports_stay_in_the_jvm(spark, sf001, job):
-    text = plan(job(spark, sf001))
+BATCH_JOBS = [
+    name
+    for name in jobs()
+    if not name.startswith("stream_")
+    and name not in ("fare_regression", "tip_classifier", "duration_regression", "pickup_kmeans", "area_pagerank",
+                     "bronze_ingest", "bronze_backfill", "csv_to_bronze", "quarantine_bad_messages", "stream_ingest_progress",
+                     "bronze_partition_files")
+]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_batch_jobs_stay_in_the_jvm(spark, sf0001, name):
+    text = plan(jobs()[name](spark, sf0001))
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 

@@ -1,8 +1,9 @@
-"""Command line: ``python -m tripline <job> <data_dir> [--out PATH] [--show N]``.
+"""Command line: ``python -m tripline <job> <data_dir> [--out PATH] [--show N] [--explain]``.
 
 Runs one job against the tables in ``data_dir`` and writes its result as Parquet to ``--out`` or shows
-its first rows. The session comes from ``SparkSession.builder`` and so from ``spark-submit`` settings;
-jobs that write tables or checkpoints need ``spark.checkpoint.dir`` set to a shared folder.
+its first rows; ``--explain`` prints the formatted physical plan of the result instead. The session
+comes from ``SparkSession.builder`` and so from ``spark-submit`` settings; jobs that write tables or
+checkpoints need ``spark.checkpoint.dir`` set to a shared folder.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--explain", action="store_true")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tripline-{args.job}").getOrCreate()
     result = catalog[args.job](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)

@@ -63,3 +63,13 @@ def test_latest_copy_is_combined_before_the_shuffle(spark, sf001):
     text = plan(trips.cleaned(spark, sf001))
     # a partial aggregate below the exchange, a final one above it
     assert text.count("SortAggregate") + text.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize(
+    "name,most",
+    [("short_trips", 0), ("typed_trips", 0), ("trip_distance_check", 1), ("daily_trip_summary", 2), ("company_daily_revenue", 2)],
+)
+def test_shuffle_count(spark, sf001, name, most):
+    # One shuffle builds the cleaned table (latest copy per trip), one per report aggregate.
+    text = plan(jobs()[name](spark, sf001))
+    assert text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning") <= most

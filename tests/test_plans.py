@@ -70,6 +70,8 @@ def test_latest_copy_is_combined_before_the_shuffle(spark, sf001):
     [("short_trips", 0), ("typed_trips", 0), ("trip_distance_check", 1), ("daily_trip_summary", 2), ("company_daily_revenue", 2)],
 )
 def test_shuffle_count(spark, sf001, name, most):
-    # One shuffle builds the cleaned table (latest copy per trip), one per report aggregate.
+    # One shuffle builds the cleaned table (latest copy per trip), one per report aggregate. Cached
+    # tables left by other tests would print their own plans inside this one, so drop them first.
+    spark.catalog.clearCache()
     text = plan(jobs()[name](spark, sf001))
     assert text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning") <= most

@@ -123,11 +123,14 @@ def test_late_day_counts_drop_messages_behind_the_watermark(spark):
 
     work = scratch_dir(spark, "test-late")
     topic = f"{work}/topic"
-    # Made-up arrivals: two days of stamps first, then a stamp from the first day, two days late.
-    publish(encode_json(trips(spark, [1, 2], stamp="2024-07-01T10:00:00+00:00")), topic, "t")
-    publish(encode_json(trips(spark, [3], stamp="2024-07-03T12:00:00+00:00")), topic, "t")
-    publish(encode_json(trips(spark, [4], stamp="2024-07-01T11:00:00+00:00")), topic, "t")
+    # Made-up arrivals, one file per micro-batch: a day of stamps, then two later stamps (the second
+    # batch moves the watermark past the first day, the third closes it), then a stamp from the first
+    # day two days late. The file source orders files by modification time, so writes are spaced.
+    import time
+
+    for ids, stamp in (([1, 2], "2024-07-01T10:00:00+00:00"), ([3], "2024-07-03T12:00:00+00:00"),
+                       ([5], "2024-07-03T12:30:00+00:00"), ([4], "2024-07-01T11:00:00+00:00")):
+        publish(encode_json(trips(spark, ids, stamp=stamp).coalesce(1)), topic, "t")
+        time.sleep(1.5)
     rows = late_day_counts(spark, topic, f"{work}/run", delay="1 hour", max_per_trigger=1).collect()
-    counts = {str(r.day): r.messages for r in rows}
-    assert counts["2024-07-03"] == 1
-    assert counts["2024-07-01"] == 2
+    assert sorted((str(r.day), r.messages) for r in rows) == [("2024-07-01", 2), ("2024-07-03", 2)]

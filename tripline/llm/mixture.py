@@ -70,7 +70,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     if any(w <= 0 for w in chosen.values()):
         raise ValueError(f"no weight for {sorted(s for s, w in chosen.items() if w <= 0)}")
     plan = plan_cycle(shares(chosen)) if sizes else {}
-    cycles = max((-(-(-(-n // block)) // len(plan[s])) for s, n in sizes.items()), default=0)
+    length = sum(map(len, plan.values()))
+    final = {s: divmod(-(-n // block) - 1, len(plan[s])) for s, n in sizes.items()}
+    end = max((turn * length + plan[s][k] for s, (turn, k) in final.items()), default=0)
     table = [
         {"_source": s, "_lots": -(-n // RANKED_TOGETHER), "_blocks": -(-n // block), "_slots": plan[s]} for s, n in sizes.items()
     ]
@@ -91,14 +93,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     ranked = rows.withColumn("_rank", F.row_number().over(within) - 1).join(before, ["_source", "_lot"])
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
     first = F.floor(F.col("_rank") / block)
-    last_epoch = F.floor((cycles * F.size("_slots") - 1 - first) / F.col("_blocks"))
+    last_epoch = F.floor(((end // max(length, 1) + 1) * F.size("_slots") - 1 - first) / F.col("_blocks"))
     turns = ranked.withColumn("_first", first).withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), last_epoch)))
     turns = turns.withColumn("_turn", F.col("_first") + F.col("epoch") * F.col("_blocks"))
     slots = F.size("_slots")
-    slot = F.floor(F.col("_turn") / slots) * sum(map(len, plan.values())) + F.get("_slots", F.pmod("_turn", slots).cast("int"))
-    return turns.withColumn("slot", slot).withColumn("place", F.pmod("_rank", F.lit(block))).select(
-        *docs.columns, "slot", "place", "epoch"
-    )
+    slot = F.floor(F.col("_turn") / slots) * length + F.get("_slots", F.pmod("_turn", slots).cast("int"))
+    turns = turns.withColumn("slot", slot).where(F.col("slot") <= end)
+    return turns.withColumn("place", F.pmod("_rank", F.lit(block))).select(*docs.columns, "slot", "place", "epoch")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

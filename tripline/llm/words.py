@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """1, base, base^2, ... modulo 2^64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    return _powers(int(base), 1 << max(n, 2 * BLOCK_BYTES).bit_length())[:n]
+
+
+class PrefixHash:
+    """Polynomial hashes of all prefixes of some bytes, from which any stretch's hash follows at once."""
+
+    def __init__(self, data: np.ndarray):
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * powers(_BASE, len(data)), out=self.total[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * powers(_INVERSE, len(self.total))[start])
 
 
 @dataclass
@@ -76,9 +93,7 @@ def word_blocks(texts: pa.Array, inside: np.ndarray, lower: bool = True) -> Iter
         begins[cuts] = word[cuts]
         stops[cuts - 1] = word[cuts - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data + np.uint64(1)) * powers(_BASE, len(data)), out=total[1:])
-        hashes = mix((total[end] - total[start]) * powers(_INVERSE, len(data) + 1)[start])
+        hashes = PrefixHash(data)(start, end)
         first = np.concatenate([[0], np.searchsorted(start, ends)])
         yield Block(rows, data, ends, first, start, end, hashes)
 

@@ -26,6 +26,8 @@ from tripline.llm.components import connected_components
 from tripline.llm.words import mix, shingles, white_space, word_blocks
 from tripline.operators.materialize import materialize
 
+#: Size classes grow by this power of 1 / threshold; only sets near a class's lower end need tokens for two.
+WIDTH = 3
 #: Shingles in one block of a group.
 BLOCK_SHINGLES = 400_000
 _SIGNED = "doc_id long, n_shingles long, node long, tokens array<struct<token:long,need:int>>"
@@ -34,8 +36,8 @@ _SIGNED = "doc_id long, n_shingles long, node long, tokens array<struct<token:lo
 def _parts(values: np.ndarray, level: int, t: Fraction) -> tuple[np.ndarray, int]:
     """Tokens of one set for pairs whose smaller set has size class ``level``, and how many of them a
     similar set must share."""
-    differ = int(float((1 / t) ** (level + 1)) * float((1 - t) / t) + 1e-6)
-    parts = differ + differ // 4 + 4
+    differ = int(float((1 / t) ** (WIDTH * (level + 1))) * float((1 - t) / t) + 1e-6)
+    parts = differ + differ // 8 + 3
     place = (mix(values ^ np.uint64(level)) % np.uint64(parts)).astype(np.int64)
     size, content = np.bincount(place, minlength=parts), np.zeros(parts, np.uint64)
     np.add.at(content, place, values)
@@ -60,7 +62,7 @@ def _shingle_sets(ids: pa.Array, texts: pa.Array, k: int) -> Iterator[tuple[obje
 
 def _sign(k: int, t: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = -math.log(float(t))
+        step, seen = -WIDTH * math.log(float(t)), set()
         for batch in batches:
             ids, sizes, nodes, counts, tokens, needs = [], [], [], [], [], []
             for doc_id, values in _shingle_sets(batch.column(0), batch.column(1), k):
@@ -68,9 +70,14 @@ def _sign(k: int, t: Fraction):
                 sizes.append(len(values))
                 nodes.append(_node(values))
                 n = 0
-                if len(values):
+                if len(values) and nodes[-1] not in seen:
+                    # Copies in one task need their tokens once.
+                    if len(seen) > 1_000_000:
+                        seen.clear()
+                    seen.add(nodes[-1])
                     level = int(math.log(len(values)) / step + 1e-9)
-                    for at in (level, level - 1) if level else (level,):
+                    below = level and int(math.log(len(values) * float(t)) / step - 1e-9) < level
+                    for at in (level, level - 1) if below else (level,):
                         own, need = _parts(values, at, t)
                         tokens.append(own)
                         needs.append(np.full(len(own), need, np.int32))
@@ -88,6 +95,34 @@ def _sign(k: int, t: Fraction):
     return run
 
 
+def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by token and node, those whose token another node has too, with the token's first node.
+    A token's rows stream by; only its first one is held back until a second node shows up."""
+    names = ["token", "leader", "node", "need"]
+    last = None  # token, leader, node and need of the row before, and whether the leader's row is still held back
+    for batch in batches:
+        token, node, need = (c.to_numpy() for c in batch.columns)
+        if not len(token):
+            continue
+        leader, alone = node.copy(), True
+        new = np.ones(len(token), bool)
+        new[1:] = token[1:] != token[:-1]
+        if last and last[0] == token[0]:
+            new[0], leader[0], alone = False, last[1], last[4]
+        group = np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
+        leader = leader[group]
+        before = np.concatenate([[last[2] if last else 0], node[:-1]])
+        other = ~new & (node != before)
+        keep = other.copy()
+        keep[group[other & new[group]]] = True
+        carried = other & (group == 0) & ~new[0]
+        if alone and carried.any():
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (last[0], last[1], last[1], last[3])], names)
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (token, leader, node, need)], names)
+        still = not other[group == group[-1]].any() and (new[group[-1]] or alone)
+        last = (token[-1], leader[-1], node[-1], need[group[-1]] if new[group[-1]] else last[3], still)
+
+
 def _sets(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,21 +181,18 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     t = Fraction(threshold)
     signed = materialize(docs.select("doc_id", "text").mapInArrow(_sign(k, t), _SIGNED), "signed")
     rows = signed.select("doc_id", "n_shingles", "node")
-    full = signed.where("n_shingles > 0")
-    sets = full.groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"), F.min_by("tokens", "doc_id").alias("tokens")
-    )
-    tokens = sets.select("node", "least", "n", F.inline("tokens"))
-    shared = tokens.groupBy("token").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("many")).where("many > 1")
-    tokens = materialize(tokens.join(shared.drop("many"), "token"), "tokens")
-    grouped = tokens.groupBy("node", "least", "n").agg(F.min("leader").alias("leader"))
+    sets = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
+    tokens = signed.select(F.inline("tokens"), "node").select("token", "node", "need")
+    dealt = tokens.repartition("token").sortWithinPartitions("token", "node")
+    tokens = materialize(dealt.mapInArrow(_share, "token long, leader long, node long, need int"), "tokens")
+    grouped = tokens.groupBy("node").agg(F.min("leader").alias("leader")).join(sets, "node")
     total = grouped.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     members = grouped.join(total, "leader").select(
         "node", "least", "n", F.xxhash64("leader", F.pmod("node", "blocks")).alias("block")
     )
     members = materialize(members, "members")
     # The matrix: which tokens occur in which block.
-    placed = tokens.select("node", "token", "need", "n").join(members.select("node", "block"), "node")
+    placed = tokens.select("node", "token", "need").join(members.select("node", "block", "n"), "node")
     matrix = placed.groupBy("token", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     lone = placed.groupBy("block").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x = y").select("block")
     ratio = float(t) - 1e-9

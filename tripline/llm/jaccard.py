@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.llm.components import connected_components
+from tripline.llm.sorted import shared_rows
 from tripline.llm.words import mix, shingles, white_space, word_blocks
 from tripline.operators.materialize import materialize
 
@@ -95,34 +96,6 @@ def _sign(k: int, t: Fraction):
     return run
 
 
-def _share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by token and node, those whose token another node has too, with the token's first node.
-    A token's rows stream by; only its first one is held back until a second node shows up."""
-    names = ["token", "leader", "node", "need"]
-    last = None  # token, leader, node and need of the row before, and whether the leader's row is still held back
-    for batch in batches:
-        token, node, need = (c.to_numpy() for c in batch.columns)
-        if not len(token):
-            continue
-        leader, alone = node.copy(), True
-        new = np.ones(len(token), bool)
-        new[1:] = token[1:] != token[:-1]
-        if last and last[0] == token[0]:
-            new[0], leader[0], alone = False, last[1], last[4]
-        group = np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
-        leader = leader[group]
-        before = np.concatenate([[last[2] if last else 0], node[:-1]])
-        other = ~new & (node != before)
-        keep = other.copy()
-        keep[group[other & new[group]]] = True
-        carried = other & (group == 0) & ~new[0]
-        if alone and carried.any():
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (last[0], last[1], last[1], last[3])], names)
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (token, leader, node, need)], names)
-        still = not other[group == group[-1]].any() and (new[group[-1]] or alone)
-        last = (token[-1], leader[-1], node[-1], need[group[-1]] if new[group[-1]] else last[3], still)
-
-
 def _sets(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +157,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     sets = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
     tokens = signed.select(F.inline("tokens"), "node").select("token", "node", "need")
     dealt = tokens.repartition("token").sortWithinPartitions("token", "node")
-    tokens = materialize(dealt.mapInArrow(_share, "token long, leader long, node long, need int"), "tokens")
+    tokens = materialize(dealt.mapInArrow(shared_rows(), "token long, node long, need int, leader long, copy boolean").drop("copy"), "tokens")
     grouped = tokens.groupBy("node").agg(F.min("leader").alias("leader")).join(sets, "node")
     total = grouped.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     members = grouped.join(total, "leader").select(
@@ -218,7 +191,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     )
     # Only one text per set is read again, and only for sets that some group has to be opened for.
     wanted = queries.select("node").distinct().join(members, "node").select(F.col("least").alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
     values = texts.mapInArrow(_sets(k), "node long, values binary").dropDuplicates(["node"])
     links = lots.join(values, "node").groupBy("block", "chunk").applyInArrow(_open(t), "a long, b long")
     roots = connected_components(links)

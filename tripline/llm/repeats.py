@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.llm.sorted import shared_rows
 from tripline.llm.words import PrefixHash, text_blocks
 from tripline.operators.materialize import materialize
 
@@ -163,17 +164,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, row long, start int, end int, name long, whole long, inner boolean"
     texts = rows.select("doc_id", "row", F.col("text").cast("string").alias("text"))
     segments = texts.mapInArrow(_cut, schema)
-    order = F.struct("doc_id", "row", "start", "end")
-    firsts = segments.groupBy("name", "whole").agg(
-        F.min(order).alias("first"), F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner")
-    )
-    firsts = materialize(firsts, "segments")
-    again = firsts.where("n > 1").select("name", "whole", "first")
-    copies = segments.join(again, ["name", "whole"]).where(order != F.col("first")).select("row", "start", "end")
-    shared = firsts.groupBy("name").agg(F.count(F.lit(1)).alias("kinds"), F.max("inner").alias("inner"))
-    shared = shared.where("kinds > 1 or inner").select("name")
-    wanted = firsts.join(shared, "name").select("name", "first.*").groupBy("row")
-    wanted = wanted.agg(F.collect_list(F.struct("start", "end", "name")).alias("places"))
+    dealt = segments.select("name", "whole", "doc_id", "row", "start", "end", "inner").repartition("name")
+    dealt = dealt.sortWithinPartitions("name", "whole", "doc_id", "row", "start")
+    schema = "name long, whole long, doc_id long, row long, start int, end int, inner boolean, leader long, copy boolean"
+    again = materialize(dealt.mapInArrow(shared_rows(copies=True, always="inner"), schema).drop("whole", "leader"), "segments")
+    copies = again.where("copy").select("row", "start", "end")
+    firsts = again.where("not copy")
+    wanted = firsts.groupBy("row").agg(F.collect_list(F.struct("start", "end", "name")).alias("places"))
     parts = rows.join(wanted, "row").select("doc_id", "row", "text", "places")
     parts = parts.mapInArrow(_fetch, "doc_id long, row long, start int, name long, bytes binary")
     lots = max(1, firsts.count() // SORTED_TOGETHER)

@@ -27,8 +27,8 @@ from tripline.sources.tables import scratch_dir
 END_ID = 1
 #: Ids in one block; a longer document is a block of its own.
 BLOCK_TOKENS = 1_000_000
-#: Words a worker remembers before it starts afresh.
-MEMORY = 1_000_000
+#: Words, and word stems, that a worker remembers before it starts afresh.
+MEMORY = 700_000
 _BLOCK = (
     "part int, start long, doc_ids array<long>, lengths array<long>, offsets binary, payload binary"
 )
@@ -47,6 +47,7 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         if len(self.words) + len(words) > MEMORY:
             self.words.clear()
+        if len(self.stems) + len(words) > MEMORY:
             self.stems.clear()
         split = []
         for word in words:
@@ -83,8 +84,8 @@ def _tokenize(path: str, end_id: int):
         encoder = _encoder(path)
         part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
+            for at in range(0, len(batch), 1024):
+                rows = batch.slice(at, 1024)
                 ids = [x + end for x in encoder.encode([t or "" for t in rows.column(1).to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 # Bytes of equal weight side by side compress best.

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# After a leading comma: a quoted field (doubled quotes inside) or an unquoted run without commas.
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+# After a leading comma: a quoted field (doubled quotes inside) or an unquoted run without commas. The
+# possessive repeats keep the matcher's stack flat however long a quoted cell is.
+_CELL = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:

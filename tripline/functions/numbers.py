@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripline.functions.keys import strip_ws
 
 # Optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,12 +22,16 @@ def _col(c: Column | str) -> Column:
 
 
 def read_double(c: Column | str) -> Column:
-    """The trimmed text as a DOUBLE, or NULL when it is not a decimal or exponent number."""
+    """The trimmed text as a finite DOUBLE, or NULL when it is not a decimal or exponent number or too large."""
     text = strip_ws(_col(c))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def read_whole(c: Column | str) -> Column:
-    """The trimmed text as a BIGINT when it reads as a whole number ('540.0' gives 540, '540.5' NULL)."""
-    value = read_double(c)
-    return F.when(value % 1 == 0, value.try_cast("bigint"))
+    """The trimmed text as a BIGINT when it reads as a whole number ('540.0' gives 540, '540.5' NULL). Plain
+    digits are read exactly, also beyond the 53 bits that a DOUBLE holds."""
+    text, value = strip_ws(_col(c)), read_double(c)
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint")).otherwise(
+        F.when(value % 1 == 0, value.try_cast("bigint"))
+    )

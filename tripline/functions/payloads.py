@@ -6,14 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stamp shapes: date, 'T', time, optional 1-6 digit fraction, then Z or an offset.
-ISO_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$"
-_UTC_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}(\+00:00|Z)$"
-_UTC_WHOLE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\+00:00|Z)$"
-_ANY_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?[+-][0-9]{2}:[0-9]{2}$"
+ISO_STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_UTC_FRACTION = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}(\+00:00|Z)\z"
+_UTC_WHOLE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\+00:00|Z)\z"
+_ANY_OFFSET = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?[+-][0-9]{2}:[0-9]{2}\z"
+
+#: Parser options that hold JSON to its standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Expected identifier shapes: lower-case hex of fixed length.
-TRIP_ID_PATTERN = r"^[0-9a-f]{40}$"
-TAXI_ID_PATTERN = r"^[0-9a-f]{128}$"
+TRIP_ID_PATTERN = r"^[0-9a-f]{40}\z"
+TAXI_ID_PATTERN = r"^[0-9a-f]{128}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -25,9 +28,18 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def is_one_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value. Spark's parser stops after the first value, so the text is
+    also parsed as the only element of an array and as a field with another one behind it: text after the
+    value breaks one of the two."""
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":"1"}')), "end string", STRICT_JSON)
+    return F.coalesce((F.size(element) == 1) & field.getField("end").isNotNull(), F.lit(False))
+
+
 def is_json(text: Column) -> Column:
     """True when ``text`` is valid UTF-8 holding one JSON value."""
-    return F.is_valid_utf8(text) & F.get_json_object(text, "$").isNotNull()
+    return F.is_valid_utf8(text) & is_one_value(text)
 
 
 def json_keys(text: Column) -> Column:

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A stamp whose first ten characters are a date, followed by the end, 'T' or a space.
-_LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|$)"
+_LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]|\z)"
 # Trip times as exported: 12-hour clock with AM/PM, or ISO with milliseconds.
-_TWELVE_HOUR = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AP]M)$"
-_ISO_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_TWELVE_HOUR = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AP]M)\z"
+_ISO_MILLIS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions import stamp_date
+from tripline.functions.payloads import STRICT_JSON, is_one_value
 from tripline.schemas import BRONZE_COLUMNS, RAW_SCHEMA, STAMP_FIELD, TEXT_FIELDS
 
 
@@ -27,11 +28,11 @@ def parse_payload(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Keys match case-sensitively; strings are kept as they are and other JSON values as their JSON text;
     missing keys give NULL and unknown keys are ignored; a repeated key keeps its last value. Null, empty,
-    malformed or non-object payloads give all-NULL fields.
+    malformed or non-object payloads, and those with text after the object, give all-NULL fields.
     """
     return decoded.select(
         *keep,
-        F.from_json("json_payload", RAW_SCHEMA).alias("data"),
+        F.when(is_one_value(F.col("json_payload")), F.from_json("json_payload", RAW_SCHEMA, STRICT_JSON)).alias("data"),
         "kafka_record_timestamp",
     )
 

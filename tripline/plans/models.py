@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -54,27 +54,34 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def _model(numeric: list[str], categorical: list[str], estimator) -> Pipeline:
+    """A category enters as the smoothed mean label of its training rows, so there may be any number of them."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in categorical], outputCol="features")
-    return Pipeline(stages=[*indexers, assembler, estimator])
+    means = TargetEncoder(
+        inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_mean" for c in categorical],
+        labelCol="label", targetType="continuous", handleInvalid="keep", smoothing=10.0,
+    )
+    # The encoder marks its output as categories; a computed copy is a plain number to the forest.
+    plain = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c}_mean + 0D AS {c}_value" for c in categorical) + " FROM __THIS__")
+    assembler = VectorAssembler(inputCols=numeric + [f"{c}_value" for c in categorical], outputCol="features")
+    return Pipeline(stages=[*indexers, means, plain, assembler, estimator])
 
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted trip total for every trip from 2024 on, learned from earlier trips' distance, duration,
-    areas, time, payment type and company by a random forest on log(1 + total): tips and extras skew
-    totals upwards, and the log fit tracks the typical total rather than the mean. Implausible recorded
-    totals (negative or over 500) are left out of training so they cannot steer it."""
+    areas, time, payment type and company by a random forest on asinh(total): tips and extras skew
+    totals upwards, and this fit tracks the typical total rather than the mean. It is near-logarithmic on both
+    sides of 0, so negative and huge recorded totals stay in training without steering it."""
     s = cleaned(spark, data_dir).where(
         F.col("trip_total").isNotNull() & F.col("trip_miles").isNotNull() & F.col("trip_seconds").isNotNull()
         & F.col("trip_start").isNotNull()
     )
-    feats = materialize(_features(s).withColumn("label", F.log1p(F.col("trip_total"))))
+    feats = materialize(_features(s).withColumn("label", F.asinh(F.col("trip_total").cast("double"))))
     train, test = _split(feats)
     forest = RandomForestRegressor(labelCol="label", numTrees=40, maxDepth=8, seed=7, maxBins=64)
     model = _model(
         ["f_miles", "f_seconds", "f_pickup", "f_dropoff", "f_hour", "f_dow"], ["c_payment", "c_company"], forest
-    ).fit(train.where((F.col("trip_total") >= 0) & (F.col("trip_total") < 500)))
-    return model.transform(test).select("trip_id", F.expm1("prediction").alias("predicted_total"))
+    ).fit(train)
+    return model.transform(test).select("trip_id", F.sinh("prediction").alias("predicted_total"))
 
 
 def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +107,7 @@ def duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = RandomForestRegressor(labelCol="label", numTrees=40, maxDepth=8, seed=7, maxBins=64)
     model = _model(
         ["f_miles", "f_pickup", "f_dropoff", "f_ptract", "f_dtract", "f_hour", "f_dow"], ["c_company"], forest
-    ).fit(train.where(F.col("trip_seconds") < 86400))
+    ).fit(train)
     return model.transform(test).select("trip_id", F.exp("prediction").alias("predicted_seconds"))
 
 

@@ -292,7 +292,9 @@ def test_demand_forecast_covers_the_next_week(spark, sf001, silver001):
     rows = models.demand_forecast(spark, sf001).collect()
     end = silver001.agg(F.max(F.date_trunc("hour", "trip_start"))).first()[0]
     assert rows and all(0 < (r.hour_start - end).total_seconds() <= 168 * 3600 for r in rows)
-    assert all(r.forecast_trips > 0 for r in rows)
+    areas = silver001.where(F.col("pickup_community_area").isNotNull() & F.col("trip_start").isNotNull())
+    assert len(rows) == 168 * areas.select("pickup_community_area").distinct().count()
+    assert all(r.forecast_trips >= 0 for r in rows) and any(r.forecast_trips > 0 for r in rows)
 
 
 def test_text_fields_constant():

@@ -75,3 +75,16 @@ def test_shuffle_count(spark, sf001, name, most):
     spark.catalog.clearCache()
     text = plan(jobs()[name](spark, sf001))
     assert text.count("Exchange hashpartitioning") + text.count("Exchange rangepartitioning") <= most
+
+
+def test_reports_read_only_the_columns_they_need(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        text = plan(trips.daily_trip_summary(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    columns = {c.split(":")[0] for c in text.split("ReadSchema: struct<")[1].split(">")[0].split(",")}
+    assert columns == {
+        "trip_id", "trip_start_timestamp", "trip_miles", "trip_seconds", "trip_total",
+        "ingestion_timestamp", "kafka_record_timestamp",
+    }

@@ -134,3 +134,39 @@ def test_late_day_counts_drop_messages_behind_the_watermark(spark):
         time.sleep(1.5)
     rows = late_day_counts(spark, topic, f"{work}/run", delay="1 hour", max_per_trigger=1).collect()
     assert sorted((str(r.day), r.messages) for r in rows) == [("2024-07-01", 2), ("2024-07-03", 2)]
+
+
+def test_a_trip_published_again_much_later_appears_once(spark):
+    from tripline.streaming.monitors import TRIP_SEEN, dedup_trips, insert_new_trips
+
+    work = scratch_dir(spark, "test-dedup")
+    topic = f"{work}/topic"
+    publish(encode_json(trips(spark, [1, 2, 2])), topic, "t")
+    dedup_trips(spark, topic, work)
+    publish(encode_json(trips(spark, [2, 3])), topic, "t")
+    assert sorted(r.trip_id for r in dedup_trips(spark, topic, work).collect()) == ["t1", "t2", "t3"]
+
+    # Made-up arrivals: 90 days after the first, and one 40 days before it.
+    table = f"{work}/direct"
+    spark.createDataFrame([], TRIP_SEEN).write.parquet(table)
+    for day, name in (("2024-03-01", "a"), ("2024-05-30", "a"), ("2024-01-21", "b"), ("2024-01-21", "b")):
+        batch = spark.createDataFrame([(name, day)], "trip_id string, t string")
+        insert_new_trips(batch.select("trip_id", F.col("t").cast("timestamp").alias("timestamp")), table)
+    assert sorted((r.trip_id, str(r.timestamp.date())) for r in spark.read.parquet(table).collect()) == [
+        ("a", "2024-03-01"), ("b", "2024-01-21")]
+
+
+def test_every_batch_is_reported_beyond_the_progress_history(spark):
+    from tripline.streaming.ingest import ingest_with_report
+
+    work = scratch_dir(spark, "test-report")
+    for i in range(5):
+        publish(encode_json(trips(spark, range(i + 1)).coalesce(1)), f"{work}/topic", "t")
+    before = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        rows = ingest_with_report(spark, f"{work}/topic", work, max_per_trigger=1).collect()
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", before)
+    assert sorted(r.input_rows for r in rows) == [1, 2, 3, 4, 5]
+    assert read_bronze(spark, f"{work}/bronze").count() == 15

@@ -1,7 +1,6 @@
 """DataFrame-to-DataFrame steps shared by the jobs."""
 
 from tripline.operators.columns import normalize_columns, numeric_filter, preview, project_columns
-from tripline.operators.joins import small_side
 from tripline.operators.landing import (
     add_date_parts,
     decode_envelope,
@@ -32,7 +31,6 @@ __all__ = [
     "project_columns",
     "silver_trips",
     "silver_with_record_time",
-    "small_side",
     "stamp_ingestion",
     "typed_trips",
     "with_predecessor",

@@ -69,7 +69,6 @@ def nearest_rank(
     3. only those bracket values are ranked, and the answer is the first whose running count reaches
        the target rank ceil(p n).
     """
-    from tripline.operators.joins import small_side
     from tripline.operators.materialize import materialize
 
     vals = materialize(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v")))
@@ -94,7 +93,7 @@ def nearest_rank(
         ]
     )
     brackets = sketch.select(*keys, "n", "max", F.explode(per_q).alias("_q")).select(*keys, "n", "max", "_q.*")
-    brackets = small_side(materialize(brackets), max_rows=2_000_000)
+    brackets = materialize(brackets)
     joined = vals.join(brackets, list(keys))
     below = joined.groupBy(*keys, "q").agg(F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"))
     inside = (

@@ -7,6 +7,8 @@ its reducer as one partial row per map task instead of a sort of all its copies
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,26 +29,30 @@ def latest_per_trip(typed: DataFrame, order: tuple[str, ...] = ("kafka_record_ti
     return picked.select("trip_id", *[F.col(f"_best.{c}").alias(c) for c in payload + list(order) if c != "trip_id"])
 
 
+#: Parsed trip times and the texts they come from.
+TRIP_TIMES = {"trip_start": "trip_start_timestamp", "trip_end": "trip_end_timestamp"}
+
+
 def with_trip_times(df: DataFrame) -> DataFrame:
-    """Add ``trip_start`` and ``trip_end`` (TIMESTAMP_NTZ) parsed from the trip time texts."""
-    return df.withColumns(
-        {
-            "trip_start": parse_trip_time("trip_start_timestamp"),
-            "trip_end": parse_trip_time("trip_end_timestamp"),
-        }
-    )
+    """Add ``trip_start`` and ``trip_end`` (TIMESTAMP_NTZ) parsed from those trip time texts that ``df`` has."""
+    return df.withColumns({name: parse_trip_time(text) for name, text in TRIP_TIMES.items() if text in df.columns})
+
 
+def silver_with_record_time(raw: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """Cleaned trips plus the ``kafka_record_timestamp`` of the kept copy (used by merges).
 
-def silver_with_record_time(raw: DataFrame) -> DataFrame:
-    """Cleaned trips plus the ``kafka_record_timestamp`` of the kept copy (used by merges)."""
+    Only ``columns`` and what decides the latest copy are read and shuffled. Copies of a trip that tie in record
+    time and stamp are decided by the columns asked for.
+    """
+    needed = {TRIP_TIMES.get(c, c) for c in columns} | {"trip_id", "ingestion_timestamp"}
     typed = typed_trips(raw, keep=("kafka_record_timestamp",))
-    latest = latest_per_trip(typed)
-    return with_trip_times(latest).select(*SILVER_COLUMNS, "kafka_record_timestamp")
+    latest = latest_per_trip(typed.select(*[c for c in TYPED_COLUMNS if c in needed], "kafka_record_timestamp"))
+    return with_trip_times(latest).select(*columns, "kafka_record_timestamp")
 
 
-def silver_trips(raw: DataFrame) -> DataFrame:
-    """The cleaned trip table from raw rows (the 29-column raw layout)."""
-    return silver_with_record_time(raw).select(*SILVER_COLUMNS)
+def silver_trips(raw: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """The cleaned trip table, or some of its columns, from raw rows (the 29-column raw layout)."""
+    return silver_with_record_time(raw, columns).select(*columns)
 
 
 def merge_latest(target: DataFrame, updates: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from tripline.functions.payloads import (
     stamp_class,
     utc_date,
 )
-from tripline.operators.joins import small_side
 from tripline.operators.materialize import materialize
 from tripline.operators.landing import land_messages
 from tripline.operators.ordering import nearest_rank
@@ -205,12 +204,12 @@ def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     b = read_table(spark, data_dir, "bronze_trips").where(F.col("trip_id").isNotNull())
     others = [c for c in TRIP_FIELDS if c != "trip_id"]
     version = F.to_json(F.array(*[F.col(c) for c in others]))
-    per_trip = b.groupBy("trip_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("ingestion_timestamp").alias("stamps"),
-        F.count_distinct(version).alias("versions"),
+    # The ids alone tell which trips repeat; only those trips' rows are then read in full and compared.
+    repeated = materialize(b.groupBy("trip_id").agg(F.count(F.lit(1)).alias("rows")).where("rows >= 2"), "repeated_trips")
+    versions = b.join(repeated, "trip_id", "left_semi").groupBy("trip_id").agg(
+        F.count_distinct("ingestion_timestamp").alias("stamps"), F.count_distinct(version).alias("versions")
     )
-    return per_trip.where(F.col("rows") >= 2)
+    return repeated.join(versions, "trip_id")
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +320,7 @@ def compact_partitions(df: DataFrame, rows_per_file: int = 1_000_000) -> DataFra
     counts = df.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     counts = counts.select(*[F.col(c).alias(f"_{c}") for c in PARTITION_COLUMNS], "_rows")
     on = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PARTITION_COLUMNS]
-    sized = df.join(small_side(materialize(counts), max_rows=1_000_000), on).drop(*[f"_{c}" for c in PARTITION_COLUMNS])
+    sized = df.join(materialize(counts), on).drop(*[f"_{c}" for c in PARTITION_COLUMNS])
     files = F.greatest(F.lit(1), F.ceil(F.col("_rows") / rows_per_file))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in BRONZE_COLUMNS]), files)
     return sized.repartition(*[F.col(c) for c in PARTITION_COLUMNS], salt).drop("_rows")

@@ -15,7 +15,7 @@ from tripline.sources.tables import read_table
 def approx_distinct_taxis(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct active taxis per trip date, from a HyperLogLog++ sketch per day
     (relative standard deviation ``rsd``); sketches merge map-side, so no taxi list is shuffled."""
-    s = cleaned(spark, data_dir).where(
+    s = cleaned(spark, data_dir, "taxi_id", "trip_start").where(
         F.col("taxi_id").isNotNull() & (F.col("taxi_id") != "") & F.col("trip_start").isNotNull()
     )
     return s.groupBy(F.to_date("trip_start").alias("trip_date")).agg(
@@ -28,7 +28,7 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
     ``percentile_approx`` keeps a bounded summary per group (rank error at most n / ``accuracy``).
     """
-    s = cleaned(spark, data_dir).where(F.col("fare").isNotNull())
+    s = cleaned(spark, data_dir, "fare", "company").where(F.col("fare").isNotNull())
     q = s.groupBy(company_key().alias("company")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("fare", [0.5, 0.9], accuracy).alias("q"),
@@ -56,7 +56,7 @@ def sample_trips_by_company(spark: SparkSession, data_dir: str, fraction: float
     """Bernoulli sample of cleaned trips: each kept independently with probability ``fraction``, so
     every company stratum is sampled at the same rate. The draw is a hash of the trip id and seed, so
     a retried task keeps the same trips."""
-    s = cleaned(spark, data_dir)
+    s = cleaned(spark, data_dir, "company", "trip_total")
     u = (F.pmod(F.xxhash64(F.col("trip_id"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0))
     kept = s.where(u < fraction)
     return kept.select("trip_id", company_key().alias("company"), "trip_total")

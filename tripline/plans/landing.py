@@ -114,22 +114,13 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest_progress(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Land the topic into a fresh raw table and report each micro-batch of the stream: batch id,
-    input rows, rows per second and trigger duration in milliseconds, read from the stream's progress
-    reports. Batches are capped at ``max_files_per_trigger`` topic files, as a service catching up
-    would be.
-    """
-    from tripline.streaming.ingest import progress_rows, start_ingest
+    """Land the topic into a fresh raw table and report each micro-batch of the stream: batch id, input rows,
+    rows per second and duration in milliseconds. Batches are capped at ``max_files_per_trigger`` topic files,
+    as a service catching up would be."""
+    from tripline.streaming.ingest import ingest_with_report
 
     work = scratch_dir(spark, "ingest_progress")
-    query = start_ingest(
-        spark, f"{data_dir}/topic_log.parquet", f"{work}/bronze", f"{work}/checkpoint",
-        trigger="available_now", max_per_trigger=max_files_per_trigger,
-    )
-    query.awaitTermination()
-    rows = [r[:4] for r in progress_rows(query) if r[1] > 0 or r[0] == 0]
-    schema = "batch_id bigint, input_rows bigint, rows_per_second double, trigger_ms bigint"
-    return spark.createDataFrame(rows, schema)
+    return ingest_with_report(spark, f"{data_dir}/topic_log.parquet", work, max_files_per_trigger)
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions import company_key, payment_key
-from tripline.operators.joins import small_side
 from tripline.operators.materialize import materialize
 from tripline.plans.trips import cleaned
 
 SPLIT_AT = "2024-01-01 00:00:00"
 DAMPING = 0.85
+#: Columns of the cleaned trips that the model inputs come from.
+INPUTS = (
+    "trip_start", "trip_miles", "trip_seconds", "pickup_community_area", "dropoff_community_area",
+    "pickup_census_tract", "dropoff_census_tract", "fare", "payment_type", "company",
+)
 
 
 def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +75,7 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     areas, time, payment type and company by a random forest on asinh(total): tips and extras skew
     totals upwards, and this fit tracks the typical total rather than the mean. It is near-logarithmic on both
     sides of 0, so negative and huge recorded totals stay in training without steering it."""
-    s = cleaned(spark, data_dir).where(
+    s = cleaned(spark, data_dir, *INPUTS, "trip_total").where(
         F.col("trip_total").isNotNull() & F.col("trip_miles").isNotNull() & F.col("trip_seconds").isNotNull()
         & F.col("trip_start").isNotNull()
     )
@@ -87,7 +91,7 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a trip from 2024 on is tipped, from payment type, fare, distance, company and
     start hour, learned from earlier trips."""
-    s = cleaned(spark, data_dir).where(F.col("tips").isNotNull() & F.col("trip_start").isNotNull() & (F.col("fare") > 0))
+    s = cleaned(spark, data_dir, *INPUTS, "tips").where(F.col("tips").isNotNull() & F.col("trip_start").isNotNull() & (F.col("fare") > 0))
     labelled = materialize(_features(s).withColumn("label", (F.col("tips") > 0).cast("double")))
     train, test = _split(labelled)
     forest = RandomForestClassifier(labelCol="label", numTrees=40, maxDepth=6, seed=7, maxBins=64)
@@ -99,7 +103,7 @@ def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted duration in seconds for trips from 2024 on, from distance, areas, tracts, start time and
     company. A random forest fits log-seconds, so errors count relative to the duration."""
-    s = cleaned(spark, data_dir).where(
+    s = cleaned(spark, data_dir, *INPUTS).where(
         (F.col("trip_seconds") > 0) & (F.col("trip_miles") > 0) & F.col("trip_start").isNotNull()
     )
     feats = materialize(_features(s).withColumn("label", F.log(F.col("trip_seconds").cast("double"))))
@@ -114,7 +118,7 @@ def duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def pickup_kmeans(spark: SparkSession, data_dir: str, k: int = 12, seed: int = 11) -> DataFrame:
     """Twelve pickup zones from k-means over pickup centroid coordinates: one row per zone with its
     centre and the number of trips assigned to it."""
-    s = cleaned(spark, data_dir).where(
+    s = cleaned(spark, data_dir, "pickup_centroid_latitude", "pickup_centroid_longitude").where(
         F.col("pickup_centroid_latitude").isNotNull() & F.col("pickup_centroid_longitude").isNotNull()
     )
     points = materialize(
@@ -131,40 +135,40 @@ def pickup_kmeans(spark: SparkSession, data_dir: str, k: int = 12, seed: int = 1
     return centers.join(counts, "zone", "left").fillna(0, ["trips"])
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, weeks: int = 8, until: str | None = None) -> DataFrame:
-    """Hourly pickups per community area for the 168 hours after the data ends.
+def demand_forecast(spark: SparkSession, data_dir: str, half_life_weeks: float = 4.0, until: str | None = None) -> DataFrame:
+    """Hourly pickups per community area for the 168 hours after the data ends, every area and hour listed.
 
-    The forecast for an area at a weekday and hour is its mean count at that weekday and hour over the
-    last ``weeks`` weeks of data (hours without trips count zero). Areas and hours with no trips in that
-    history are forecast as zero and not listed. With ``until`` (a wall-clock time) only trips starting
-    before it are used and the forecast covers the week from it, so a past week can be held out.
+    The forecast for an area at a weekday and hour is the weighted mean of its counts at that weekday and hour
+    over the whole history; a week weighs half as much as one ``half_life_weeks`` later. With ``until`` (a
+    wall-clock time) only trips starting before it are used and the forecast covers the week from it, so a past
+    week can be held out.
     """
-    s = cleaned(spark, data_dir).where(F.col("trip_start").isNotNull() & F.col("pickup_community_area").isNotNull())
-    if until is not None:
-        s = s.where(F.col("trip_start") < F.lit(until).cast("timestamp_ntz"))
-    hourly = materialize(
-        s.select(F.col("pickup_community_area").alias("pickup_area"), F.date_trunc("hour", "trip_start").alias("h"))
+    s = cleaned(spark, data_dir, "trip_start", "pickup_community_area").where(
+        F.col("trip_start").isNotNull() & F.col("pickup_community_area").isNotNull()
     )
-    end = hourly.agg(F.max("h").alias("end")).collect()[0].end
-    if end is None:
-        return spark.createDataFrame([], "pickup_area bigint, hour_start timestamp_ntz, forecast_trips double")
     if until is not None:
-        end = spark.range(1).select(
-            (F.date_trunc("hour", F.lit(until).cast("timestamp_ntz")) - F.expr("INTERVAL 1 HOUR")).alias("e")
-        ).collect()[0].e
-    end_lit = F.lit(end).cast("timestamp_ntz")
-    start = end_lit - F.expr(f"INTERVAL {weeks * 7} DAYS")
-    recent = hourly.where((F.col("h") > start) & (F.col("h") <= end_lit))
-    first = recent.agg(F.min("h").alias("m")).collect()[0].m
-    if first is None:
+        s = s.where(F.col("trip_start") < F.lit(until).cast("timestamp_ntz"))
+    hour = F.date_trunc("hour", "trip_start")
+    hourly = materialize(s.groupBy(F.col("pickup_community_area").alias("pickup_area"), hour.alias("h")).agg(F.count(F.lit(1)).alias("n")))
+    begin = F.date_trunc("hour", F.lit(until).cast("timestamp_ntz")) if until else F.max("h") + F.expr("INTERVAL 1 HOUR")
+    span = hourly.agg(F.min("h").alias("first"), begin.alias("begin")).first()
+    if span["first"] is None:
         return spark.createDataFrame([], "pickup_area bigint, hour_start timestamp_ntz, forecast_trips double")
-    span_weeks = max(1, min(weeks, int(((end - first).total_seconds() // 3600 + 1 + 167) // 168)))
-    profile = recent.groupBy("pickup_area", F.dayofweek("h").alias("dow"), F.hour("h").alias("hod")).agg(
-        (F.count(F.lit(1)) / F.lit(float(span_weeks))).alias("forecast_trips")
+    fade = 0.5 ** (1 / half_life_weeks)
+    weeks = (span["begin"] - span["first"]).total_seconds() // (7 * 86400) + 1
+    total = (1 - fade**weeks) / (1 - fade)
+    start = F.lit(span["begin"]).cast("timestamp_ntz")
+    # Hours 1 to 168 before the start are week 0, the 168 before them week 1, and so on.
+    ago = F.timestamp_diff("HOUR", F.col("h"), start)
+    weight = F.pow(F.lit(fade), F.floor((ago - 1) / 168))
+    profile = hourly.groupBy("pickup_area", F.pmod(-ago, F.lit(168)).alias("i")).agg((F.sum(F.col("n") * weight) / total).alias("forecast_trips"))
+    hours = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(167).cast("long"))).alias("i")
+    future = hourly.select("pickup_area").distinct().select("pickup_area", hours)
+    return future.join(profile, ["pickup_area", "i"], "left").select(
+        "pickup_area",
+        (start + F.make_dt_interval(F.lit(0), F.col("i").cast("int"))).alias("hour_start"),
+        F.coalesce("forecast_trips", F.lit(0.0)).alias("forecast_trips"),
     )
-    future = spark.range(1, 169).select((end_lit + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour_start"))
-    future = future.select("hour_start", F.dayofweek("hour_start").alias("dow"), F.hour("hour_start").alias("hod"))
-    return profile.join(F.broadcast(future), ["dow", "hod"]).select("pickup_area", "hour_start", "forecast_trips")
 
 
 def area_pagerank(spark: SparkSession, data_dir: str, tol: float = 1e-15) -> DataFrame:
@@ -178,7 +182,7 @@ def area_pagerank(spark: SparkSession, data_dir: str, tol: float = 1e-15) -> Dat
     Trips are first reduced to weighted edges, so the steps work on the graph, not the trips; each step
     is written under the session's checkpoint folder and read back to keep lineage short.
     """
-    s = cleaned(spark, data_dir).where(
+    s = cleaned(spark, data_dir, "pickup_community_area", "dropoff_community_area").where(
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
     )
     edges = s.groupBy(F.col("pickup_community_area").alias("src"), F.col("dropoff_community_area").alias("dst")).agg(

@@ -75,12 +75,27 @@ def _raw(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+#: Jobs that use whole cleaned trips; all others pick the latest copy by the columns they name.
+WHOLE_TRIPS = ("export_typed_csv", "trip_validation")
+
+
+def _silver(body: str, own_name: str | None) -> str:
+    """The cleaned trip table, where copies that tie are decided by the columns that ``body`` uses."""
+
+    def tie(m: re.Match) -> str:
+        name = m.group(1)
+        used = own_name in WHOLE_TRIPS or re.search(rf"\b{name.removesuffix('_timestamp')}", body)
+        return m.group(0) if used else "\n      trip_id DESC NULLS LAST"
+
+    return re.sub(r"\n      (\w+) DESC NULLS LAST", tie, _raw("silver_trips"))
+
+
 def expand_reference(body: str, own_name: str | None = None) -> str:
     """Expand placeholders in reference SQL text and prepend the shared relations it names."""
     body = _expand(body)
     ctes = []
     if re.search(r"\bsilver_trips\b", body) and own_name != "silver_trips":
-        ctes.append(f"silver_trips AS (\n{_expand(_raw('silver_trips'))}\n)")
+        ctes.append(f"silver_trips AS (\n{_expand(_silver(body, own_name))}\n)")
     if re.search(r"\blanded_topic\b", body):
         ctes.append(f"landed_topic AS (\n{_landed_topic()}\n)")
     if not ctes:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripline.functions import company_key, payment_key
-from tripline.operators.joins import small_side
 from tripline.operators.materialize import materialize
 from tripline.operators.ordering import nearest_rank, with_predecessor
 from tripline.operators.silver import silver_trips as build_silver
@@ -45,9 +44,11 @@ SECONDS_BUCKETS = (
 EARTH_RADIUS_MILES = 3958.8
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned trip table built from the raw table."""
-    return build_silver(read_table(spark, data_dir, "bronze_trips"))
+def cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The cleaned trip table built from the raw table: ``trip_id`` and ``columns``, or every column if none is
+    named. Columns left out are neither read nor shuffled."""
+    wanted = tuple(dict.fromkeys(("trip_id", *columns))) if columns else SILVER_COLUMNS
+    return build_silver(read_table(spark, data_dir, "bronze_trips"), wanted)
 
 
 def _month(c: str = "trip_start"):
@@ -81,7 +82,7 @@ def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trip start date: trips, miles, revenue and mean duration; undated trips form one row."""
-    s = cleaned(spark, data_dir)
+    s = cleaned(spark, data_dir, "trip_start", "trip_miles", "trip_total", "trip_seconds")
     return s.groupBy(F.to_date("trip_start").alias("trip_date")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("trip_miles").alias("total_miles"),
@@ -92,7 +93,7 @@ def daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and tips per folded company name and trip date; NULL keys are their own groups."""
-    s = cleaned(spark, data_dir)
+    s = cleaned(spark, data_dir, "company", "trip_start", "trip_total", "tips")
     return s.groupBy(company_key().alias("company"), F.to_date("trip_start").alias("trip_date")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("trip_total").alias("revenue"),
@@ -102,7 +103,7 @@ def company_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each folded payment type among the trips of each start month."""
-    s = cleaned(spark, data_dir).where(F.col("trip_start").isNotNull())
+    s = cleaned(spark, data_dir, "trip_start", "payment_type").where(F.col("trip_start").isNotNull())
     counts = s.groupBy(_month().alias("month"), payment_key().alias("payment")).agg(F.count(F.lit(1)).alias("trips"))
     month_total = F.sum("trips").over(Window.partitionBy("month"))
     return counts.withColumn("share", F.col("trips") / month_total)
@@ -110,7 +111,7 @@ def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trip counts with one column per common payment type, ``other`` and ``total``."""
-    s = cleaned(spark, data_dir).where(F.col("trip_start").isNotNull())
+    s = cleaned(spark, data_dir, "trip_start", "payment_type").where(F.col("trip_start").isNotNull())
     pay = payment_key()
     aggs = [F.count(F.when(pay == label, 1)).alias(col) for label, col in PIVOT_PAYMENTS.items()]
     aggs.append(F.count(F.when(pay.isNull() | ~pay.isin(*PIVOT_PAYMENTS), 1)).alias("other"))
@@ -120,7 +121,7 @@ def payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_seconds_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per duration bucket, every bucket present, with its share of all cleaned trips."""
-    s = cleaned(spark, data_dir)
+    s = cleaned(spark, data_dir, "trip_seconds")
     secs = F.col("trip_seconds")
     label = F.when(secs.isNull(), "null").when(secs < 0, "negative")
     for name, lo, hi in SECONDS_BUCKETS:
@@ -139,7 +140,7 @@ def trip_seconds_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_month_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and trips per month and folded company, with the dense revenue rank within the month."""
-    s = cleaned(spark, data_dir).where(F.col("trip_start").isNotNull() & F.col("trip_total").isNotNull())
+    s = cleaned(spark, data_dir, "trip_start", "company", "trip_total").where(F.col("trip_start").isNotNull() & F.col("trip_total").isNotNull())
     keyed = s.select(_month().alias("month"), company_key().alias("company"), "trip_total").where(F.col("company").isNotNull())
     agg = keyed.groupBy("month", "company").agg(F.sum("trip_total").alias("revenue"), F.count(F.lit(1)).alias("trips"))
     rank = F.dense_rank().over(Window.partitionBy("month").orderBy(F.col("revenue").desc()))
@@ -148,7 +149,7 @@ def company_month_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue over the cube of (company, payment), with flags for the rolled-up sides."""
-    s = cleaned(spark, data_dir).select(company_key().alias("company"), payment_key().alias("payment"), "trip_total")
+    s = cleaned(spark, data_dir, "company", "payment_type", "trip_total").select(company_key().alias("company"), payment_key().alias("payment"), "trip_total")
     cube = s.cube("company", "payment").agg(
         F.grouping("company").alias("gc"),
         F.grouping("payment").alias("gp"),
@@ -167,7 +168,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_company_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's revenue per trip date and over the seven calendar days ending on it."""
-    s = cleaned(spark, data_dir).where(F.col("trip_start").isNotNull() & F.col("trip_total").isNotNull())
+    s = cleaned(spark, data_dir, "trip_start", "company", "trip_total").where(F.col("trip_start").isNotNull() & F.col("trip_total").isNotNull())
     keyed = s.select(company_key().alias("company"), F.to_date("trip_start").alias("trip_date"), "trip_total")
     daily = keyed.where(F.col("company").isNotNull()).groupBy("company", "trip_date").agg(F.sum("trip_total").alias("revenue"))
     day_no = F.unix_date("trip_date")
@@ -207,7 +208,7 @@ def _with_taxi(s: DataFrame) -> DataFrame:
 
 def taxi_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per taxi and trip date: trips, seconds, miles and revenue."""
-    s = _with_taxi(cleaned(spark, data_dir)).where(F.col("trip_start").isNotNull())
+    s = _with_taxi(cleaned(spark, data_dir, "taxi_id", "trip_start", "trip_seconds", "trip_miles", "trip_total")).where(F.col("trip_start").isNotNull())
     return s.groupBy("taxi_id", F.to_date("trip_start").alias("trip_date")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("trip_seconds").alias("seconds"),
@@ -218,7 +219,7 @@ def taxi_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_taxis_revenue(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` taxis with the highest revenue, ranked; ties ordered by taxi id."""
-    s = _with_taxi(cleaned(spark, data_dir))
+    s = _with_taxi(cleaned(spark, data_dir, "taxi_id", "trip_total"))
     per_taxi = s.groupBy("taxi_id").agg(F.sum("trip_total").alias("revenue"), F.count(F.lit(1)).alias("trips"))
     top = per_taxi.where(F.col("revenue").isNotNull()).orderBy(F.col("revenue").desc(), "taxi_id").limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("revenue").desc(), "taxi_id"))
@@ -227,7 +228,7 @@ def top_taxis_revenue(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 def taxi_first_last_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per taxi: first and last trip start, trips and distinct active days."""
-    s = _with_taxi(cleaned(spark, data_dir)).where(F.col("trip_start").isNotNull())
+    s = _with_taxi(cleaned(spark, data_dir, "taxi_id", "trip_start")).where(F.col("trip_start").isNotNull())
     return s.groupBy("taxi_id").agg(
         F.min("trip_start").alias("first_start"),
         F.max("trip_start").alias("last_start"),
@@ -238,7 +239,7 @@ def taxi_first_last_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes each taxi sat between a trip's predecessor (by start, then id) and the trip."""
-    s = _with_taxi(cleaned(spark, data_dir)).where(F.col("trip_start").isNotNull())
+    s = _with_taxi(cleaned(spark, data_dir, "taxi_id", "trip_start", "trip_end")).where(F.col("trip_start").isNotNull())
     rows = materialize(s.select("taxi_id", "trip_id", "trip_start", "trip_end"))
     prev = with_predecessor(
         rows,
@@ -268,7 +269,7 @@ def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     the number of overlapping pairs, not the square of a taxi's trips. Longer spans use wider buckets,
     which bounds how many buckets one trip can visit.
     """
-    s = _with_taxi(cleaned(spark, data_dir)).where(
+    s = _with_taxi(cleaned(spark, data_dir, "taxi_id", "trip_start", "trip_end")).where(
         F.col("trip_start").isNotNull() & F.col("trip_end").isNotNull() & (F.col("trip_end") > F.col("trip_start"))
     )
     start_us = _epoch_micros("trip_start")
@@ -317,7 +318,7 @@ def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_od_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and mean miles per (pickup area, dropoff area)."""
-    s = cleaned(spark, data_dir).where(
+    s = cleaned(spark, data_dir, "pickup_community_area", "dropoff_community_area", "fare", "trip_miles").where(
         F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
     )
     return s.groupBy(
@@ -327,7 +328,7 @@ def area_od_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_pickups_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup area and start hour, with the hour's share of the area's trips."""
-    s = cleaned(spark, data_dir).where(F.col("trip_start").isNotNull() & F.col("pickup_community_area").isNotNull())
+    s = cleaned(spark, data_dir, "trip_start", "pickup_community_area").where(F.col("trip_start").isNotNull() & F.col("pickup_community_area").isNotNull())
     counts = s.groupBy(F.col("pickup_community_area").alias("pickup_area"), F.hour("trip_start").alias("hour")).agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -337,7 +338,7 @@ def hourly_pickups_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_percentiles_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank fare quartiles per pickup area."""
-    s = cleaned(spark, data_dir).where(F.col("fare").isNotNull() & F.col("pickup_community_area").isNotNull())
+    s = cleaned(spark, data_dir, "fare", "pickup_community_area").where(F.col("fare").isNotNull() & F.col("pickup_community_area").isNotNull())
     q = nearest_rank(
         s.select(F.col("pickup_community_area").alias("pickup_area"), "fare"),
         ["pickup_area"],
@@ -349,13 +350,12 @@ def fare_percentiles_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_anomalies(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
     """Trips whose fare lies more than ``threshold`` median absolute deviations from their area's median."""
-    s = cleaned(spark, data_dir).where(F.col("fare").isNotNull() & F.col("pickup_community_area").isNotNull())
+    s = cleaned(spark, data_dir, "fare", "pickup_community_area").where(F.col("fare").isNotNull() & F.col("pickup_community_area").isNotNull())
     fares = materialize(s.select("trip_id", F.col("pickup_community_area").alias("pickup_area"), "fare"))
     med = nearest_rank(fares, ["pickup_area"], "fare", {"area_median": 0.5}).select("pickup_area", "area_median")
-    med = small_side(materialize(med), max_rows=1_000_000)
-    dev = materialize(fares.join(med, "pickup_area").withColumn("abs_dev", F.abs(F.col("fare") - F.col("area_median"))))
+    dev = materialize(fares.join(materialize(med), "pickup_area").withColumn("abs_dev", F.abs(F.col("fare") - F.col("area_median"))))
     mad = nearest_rank(dev, ["pickup_area"], "abs_dev", {"area_mad": 0.5}).select("pickup_area", "area_mad")
-    scored = dev.join(small_side(materialize(mad), max_rows=1_000_000), "pickup_area")
+    scored = dev.join(materialize(mad), "pickup_area")
     out = scored.where((F.col("area_mad") > 0) & (F.col("abs_dev") > threshold * F.col("area_mad")))
     return out.select(
         "trip_id", "pickup_area", "fare", "area_median", "area_mad", (F.col("abs_dev") / F.col("area_mad")).alias("score")
@@ -367,7 +367,7 @@ def fare_anomalies(spark: SparkSession, data_dir: str, threshold: float = 5.0) -
 
 def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folded payment type: trips, tipped trips and tips as a share of fares."""
-    s = cleaned(spark, data_dir).where((F.col("fare") > 0) & F.col("tips").isNotNull())
+    s = cleaned(spark, data_dir, "fare", "tips", "payment_type").where((F.col("fare") > 0) & F.col("tips").isNotNull())
     return s.groupBy(payment_key().alias("payment")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.count(F.when(F.col("tips") > 0, 1)).alias("tipped"),
@@ -377,7 +377,7 @@ def tip_rate_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_outliers(spark: SparkSession, data_dir: str, max_mph: float = 80.0) -> DataFrame:
     """Trips whose average speed, miles over hours, exceeds ``max_mph``."""
-    s = cleaned(spark, data_dir).where((F.col("trip_seconds") > 0) & F.col("trip_miles").isNotNull())
+    s = cleaned(spark, data_dir, "taxi_id", "trip_seconds", "trip_miles").where((F.col("trip_seconds") > 0) & F.col("trip_miles").isNotNull())
     mph = F.col("trip_miles") / (F.col("trip_seconds") / 3600.0)
     return s.select("trip_id", "taxi_id", "trip_miles", "trip_seconds", mph.alias("mph")).where(F.col("mph") > max_mph)
 
@@ -394,7 +394,7 @@ def haversine_miles(lat1, lon1, lat2, lon2):
 def trip_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line centroid distance beside metered miles, flagging trips metered shorter."""
     coords = ["pickup_centroid_latitude", "pickup_centroid_longitude", "dropoff_centroid_latitude", "dropoff_centroid_longitude"]
-    s = cleaned(spark, data_dir)
+    s = cleaned(spark, data_dir, *coords, "trip_miles")
     for c in coords:
         s = s.where(F.col(c).isNotNull())
     straight = haversine_miles(*[F.col(c) for c in coords])
@@ -403,7 +403,7 @@ def trip_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_validation_flags(s: DataFrame) -> DataFrame:
-    """Validity flags of each cleaned trip and ``valid`` when none is set."""
+    """Each cleaned trip with its validity flags, and ``valid`` when none is set."""
     money = ["fare", "tips", "tolls", "extras", "trip_total"]
     any_null = F.lit(False)
     for c in money:
@@ -418,17 +418,12 @@ def trip_validation_flags(s: DataFrame) -> DataFrame:
         "bad_fare": F.col("fare").isNull() | (F.col("fare") < 0),
         "total_mismatch": any_null | (F.abs(F.col("trip_total") - parts) > 0.01),
     }
-    cols = [F.coalesce(v, F.lit(False)).alias(k) for k, v in flags.items()]
-    out = s.select("trip_id", *cols)
-    valid = ~F.greatest(*[F.col(k) for k in flags])
-    return out.withColumn("valid", valid)
+    out = s.withColumns({k: F.coalesce(v, F.lit(False)) for k, v in flags.items()})
+    return out.withColumn("valid", ~F.greatest(*flags))
 
 
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every cleaned trip; invalid trips are also written to a quarantine table."""
-    flags = trip_validation_flags(cleaned(spark, data_dir))
-    path = scratch_dir(spark, "trip_validation")
-    flags.write.mode("overwrite").parquet(f"{path}/flags")
-    table = spark.read.parquet(f"{path}/flags")
-    table.where(~F.col("valid")).write.mode("overwrite").parquet(f"{path}/quarantine")
-    return table
+    """Flag every cleaned trip; invalid trips are also written whole, with their flags, to a quarantine table."""
+    checked = materialize(trip_validation_flags(cleaned(spark, data_dir)), "checked_trips")
+    checked.where(~F.col("valid")).write.parquet(scratch_dir(spark, "trip_validation") + "/quarantine")
+    return checked.drop(*[c for c in SILVER_COLUMNS if c != "trip_id"])

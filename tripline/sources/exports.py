@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions import normalize_name, split_csv_cells
-from tripline.operators.joins import small_side
 from tripline.schemas import TRIP_FIELDS
 
 
@@ -67,7 +66,7 @@ def export_records(
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", split_csv_cells("line").alias("_cells")
     )
-    joined = data.join(small_side(positions, max_rows=200_000), "file_name")
+    joined = data.join(positions, "file_name")
     fill: Column = F.lit(missing) if missing is not None else F.lit(None).cast("string")
 
     def cell(i: int) -> Column:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.operators.landing import land_messages
 from tripline.sources.bronze import start_bronze_stream
 from tripline.sources.topic import read_topic_stream
+from tripline.streaming.backfill import batch_appender
 
 
 def start_ingest(
@@ -62,20 +66,30 @@ def ingest_until_idle(
     drain(query)
 
 
-def progress_rows(query: StreamingQuery) -> list[tuple]:
-    """One tuple per micro-batch the query ran: batch id, input rows, rows per second processed,
-    trigger duration in milliseconds, and the event-time watermark (if any)."""
-    out = []
-    for p in query.recentProgress:
-        durations = p.get("durationMs") or {}
-        rate = p.get("processedRowsPerSecond")
-        out.append(
-            (
-                int(p["batchId"]),
-                int(p.get("numInputRows") or 0),
-                float(rate) if rate is not None else None,
-                int(durations.get("triggerExecution") or 0),
-                (p.get("eventTime") or {}).get("watermark"),
-            )
+def ingest_with_report(spark: SparkSession, topic: str, work: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Land everything now on ``topic`` into ``<work>/bronze`` and return one row per micro-batch.
+
+    Each batch writes its own row while the stream runs, so the report covers any number of batches; a batch
+    that runs again replaces its row.
+    """
+    append = batch_appender(spark, f"{work}/bronze", "report")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
+        append(batch, batch_id)
+        spent = time.monotonic() - began
+        row = batch.agg(F.count(F.lit(1)).alias("input_rows")).select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            "input_rows",
+            (F.col("input_rows") / spent).alias("rows_per_second"),
+            F.lit(int(spent * 1000)).cast("long").alias("trigger_ms"),
         )
-    return out
+        row.write.mode("overwrite").parquet(f"{work}/report/batch={batch_id}")
+
+    stream = land_messages(read_topic_stream(spark, topic, max_per_trigger=max_per_trigger))
+    query = stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{work}/checkpoint")
+    query = query.trigger(availableNow=True).start()
+    query.awaitTermination()
+    drain(query)
+    schema = "batch_id long, input_rows long, rows_per_second double, trigger_ms long, batch long"
+    return spark.read.schema(schema).parquet(f"{work}/report").drop("batch")

@@ -22,6 +22,7 @@ from tripline.sources.tables import scratch_dir
 from tripline.sources.topic import read_topic, read_topic_stream
 
 EVENT_TIME = "kafka_record_timestamp"
+TRIP_SEEN = "trip_id string, timestamp timestamp"
 
 
 def _final_watermark(query: StreamingQuery) -> str | None:
@@ -84,19 +85,36 @@ def stream_window_counts(spark: SparkSession, data_dir: str, delay: str = "1 hou
 # ---------------------------------------------------------------- deduplication
 
 
-def stream_dedup_trips(spark: SparkSession, data_dir: str, delay: str = "31 days") -> DataFrame:
-    """Emit each trip id once, the first copy seen, with its record time. Deduplication state lives as
-    long as the ``delay`` watermark, which must cover the longest republishing gap."""
-    work = scratch_dir(spark, "dedup_trips")
-    landed = land_messages(read_topic_stream(spark, f"{data_dir}/topic_log.parquet"))
-    firsts = (
-        landed.where(F.col("trip_id").isNotNull())
-        .select("trip_id", F.col(EVENT_TIME).alias("timestamp"))
-        .withWatermark("timestamp", delay)
-        .dropDuplicatesWithinWatermark(["trip_id"])
+def insert_new_trips(batch: DataFrame, table: str) -> None:
+    """Append one row (trip_id, timestamp) per trip id of ``batch`` that the table does not hold yet. The same
+    batch again adds nothing."""
+    known = batch.sparkSession.read.schema(TRIP_SEEN).parquet(table).select("trip_id")
+    firsts = batch.groupBy("trip_id").agg(F.min("timestamp").alias("timestamp"))
+    firsts.join(known, "trip_id", "left_anti").write.mode("append").parquet(table)
+
+
+def dedup_trips(spark: SparkSession, topic: str, work: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``topic`` into a table that holds each trip id once, with the record time of the kept message.
+
+    What was seen is the table itself, so the stream keeps no state, and a trip may be published again after any
+    time. ``work`` holds the table and the stream's checkpoint; a later call with it goes on from there.
+    """
+    table = f"{work}/table"
+    spark.createDataFrame([], TRIP_SEEN).write.mode("append").parquet(table)
+    landed = land_messages(read_topic_stream(spark, topic, max_per_trigger=max_per_trigger))
+    seen = landed.where(F.col("trip_id").isNotNull()).select("trip_id", F.col(EVENT_TIME).alias("timestamp"))
+    _run_once(
+        seen.writeStream.foreachBatch(lambda batch, _: insert_new_trips(batch, table))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    _run_once(_file_sink(firsts, f"{work}/table", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table").select("trip_id", "timestamp")
+    return spark.read.schema(TRIP_SEEN).parquet(table)
+
+
+def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emit each trip id once, however often and however far apart it is published."""
+    return dedup_trips(spark, f"{data_dir}/topic_log.parquet", scratch_dir(spark, "dedup_trips"))
 
 
 # ---------------------------------------------------------------- running totals
@@ -166,12 +184,10 @@ def open_sessions(events: DataFrame, closed: DataFrame, gap_minutes: int = 30, w
     With the stream's final ``watermark`` only taxis with a message in the last ``gap_minutes`` before
     it can still have an open session, so the rest of the topic is cut by a semi-join first.
     """
-    from tripline.operators.joins import small_side
-
     if watermark is not None:
         since = F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {gap_minutes} MINUTES")
         recent = events.where(F.col("ts") >= since).select("taxi_id").distinct()
-        events = events.join(small_side(recent, max_rows=5_000_000), "taxi_id", "left_semi")
+        events = events.join(recent, "taxi_id", "left_semi")
     last_end = closed.groupBy("taxi_id").agg(F.max("session_end").alias("_closed_end"))
     tail = events.join(last_end, "taxi_id", "left").where(
         F.col("_closed_end").isNull() | (F.col("ts") >= F.col("_closed_end"))
@@ -192,11 +208,16 @@ def stream_taxi_sessions(spark: SparkSession, data_dir: str, gap_minutes: int =
         )
 
     events = taxi_events(read_topic_stream(spark, topic)).withWatermark("ts", delay)
-    sessions = events.groupBy("taxi_id", F.session_window("ts", f"{gap_minutes} minutes").alias("s")).agg(
+    # Session windows also join messages exactly one gap apart, so the gap is a microsecond short here.
+    gap = f"{gap_minutes * 60 - 1} seconds 999999 microseconds"
+    sessions = events.groupBy("taxi_id", F.session_window("ts", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("messages")
     )
     out = sessions.select(
-        "taxi_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages"
+        "taxi_id",
+        F.col("s.start").alias("session_start"),
+        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+        "messages",
     )
     query = _run_once(_file_sink(out, f"{work}/table", f"{work}/checkpoint"))
     closed = spark.read.parquet(f"{work}/table")

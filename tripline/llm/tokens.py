@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 import re
-
+import string
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,56 +21,61 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm.huffman import canonical, code_lengths, pack, unpack
+from tripline.llm import huffman
+from tripline.llm.huffman import canonical, code_lengths, unpack
 from tripline.sources.tables import scratch_dir
 
 END_ID = 1
 #: Ids in one block; a longer document is a block of its own.
 BLOCK_TOKENS = 1_000_000
-#: Words, and word stems, that a worker remembers before it starts afresh.
+#: Words, and runs of letters, that a worker remembers before it starts afresh.
 MEMORY = 700_000
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _BLOCK = (
     "part int, start long, doc_ids array<long>, lengths array<long>, offsets binary, payload binary"
 )
 
 
-class WordEncoder:
-    """Ids of texts, remembering each word's ids. Meant for tokenizers that split at white space and drop it,
-    lower-case, and keep letters apart from punctuation; then words can be encoded one by one."""
+class WordEncoder(dict):
+    """Ids of words, as little-endian 32-bit numbers, each worked out when first asked for. Meant for byte-level
+    tokenizers that split at white space and drop it, lower-case, and keep letters apart from punctuation."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.encoder, self.words, self.stems = Tokenizer.from_file(path), {}, {}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) + len(words) > MEMORY:
-            self.words.clear()
-        if len(self.stems) + len(words) > MEMORY:
-            self.stems.clear()
-        split = []
-        for word in words:
-            tail = word[-1] if len(word) > 1 and word[-1] in ".," and word[-2].isalnum() else ""
-            stem = word[:-1] if tail else word
-            split.append((stem.lower() if stem.isascii() and "<" not in stem else stem, tail))
-        new = list({x for pair in split for x in pair}.difference(self.stems))
-        for stem, found in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False)):
-            self.stems[stem] = np.array(found.ids, "<u4").tobytes()
-        for word, (stem, tail) in zip(words, split):
-            self.words[word] = self.stems[stem] + self.stems[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        present = set(chain.from_iterable(split))
-        missing = list(present.difference(self.words))
-        if missing:
-            if len(self.words) + len(missing) > MEMORY:
-                missing = list(present)
-            self._learn(missing)
-        known = self.words
-        return [b"".join([known[w] for w in words]) for words in split]
+        self.encoder, self.runs = Tokenizer.from_file(path), {}
+        self.tokenize = self.encoder.model.tokenize
+        cut = self.encoder.pre_tokenizer.pre_tokenize_str
+        self.byte_letters = {x: cut(chr(x))[0][0] for x in range(0xDF, 0x100) if chr(x).isalpha()}
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if len(self) >= MEMORY:
+            self.clear()
+        if (letters.isascii() and letters.isalpha()) or _LATIN.fullmatch(letters):
+            ids = self._run(letters.lower())
+            if len(letters) < len(word):
+                ids += self[word[len(letters) :]]
+        else:
+            found = self.encoder.encode(word, add_special_tokens=False).ids
+            ids = pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+    def _run(self, letters: str) -> bytes:
+        """A run of letters is one piece for the model; this saves the normaliser and the splitter."""
+        ids = self.runs.get(letters)
+        if ids is None:
+            if len(self.runs) >= MEMORY:
+                self.runs.clear()
+            found = self.tokenize(letters if letters.isascii() else letters.translate(self.byte_letters))
+            ids = self.runs[letters] = pack(f"<{len(found)}I", *[t.id for t in found])
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of all words of a text."""
+        return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
 
 
 @cache
@@ -86,7 +91,7 @@ def _tokenize(path: str, end_id: int):
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 rows = batch.slice(at, 1024)
-                ids = [x + end for x in encoder.encode([t or "" for t in rows.column(1).to_pylist()])]
+                ids = [encoder.encode(t or "") + end for t in rows.column(1).to_pylist()]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 # Bytes of equal weight side by side compress best.
                 planes = [np.frombuffer(x, np.uint8).reshape(-1, 4).T.tobytes() for x in ids]
@@ -134,7 +139,7 @@ def _write_blocks(lengths: np.ndarray, base: dict[int, int]):
                 full[1:] |= start[at + 1 :] != start[at:-1] + sizes[at:-1]
                 full[0] = False
                 to = at + int(full.argmax()) if full.any() else len(batch)
-                payload, offsets = pack(np.concatenate(ids[at:to]), code)
+                payload, offsets = huffman.pack(np.concatenate(ids[at:to]), code)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([part[at]], pa.int32()),

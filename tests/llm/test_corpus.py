@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -19,7 +20,7 @@ from tripline.llm.licenses import scan_licenses
 from tripline.llm.mixture import mix_sources, plan_cycle, shares
 from tripline.llm.quality import apply_quality, fit_quality
 from tripline.llm.repeats import remove_repeats
-from tripline.llm.tokens import token_digests
+from tripline.llm.tokens import WordEncoder, token_digests
 from tripline.llm.tools import link_tool_calls
 from tripline.llm.warc import arc_records, parse_arc, read_warc, write_warc
 from tripline.sources.tables import scratch_dir
@@ -166,6 +167,18 @@ def test_huffman_round_trip():
         assert (unpack(payload, offsets, len(ids), code) == ids).all()
 
 
+def test_words_encode_like_whole_texts():
+    # Made-up words with odd letters, marks, spaces and special tokens.
+    texts = [
+        "don't I'll a'b 'S Straße! ẞ İstanbul \u212bngstr\u00f6m \u212a cafe\u0301 café µm ª º × ÷ a×b a1b --a-- 12,5",
+        "a<|endoftext|>b <|endoftext|> x<| ŒUVRE 日本語 Ω ﬁ ǅ \ttab\r\nline \x85z \u0301a É.,É",
+        "", " ", "\n\n", "A", "&&&", "x" * 3000,
+    ]
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = encoder.encoder.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == [w.ids for w in whole]
+
+
 def test_token_folder_keeps_order_and_length(docs, empty):
     rows = sorted(token_digests(docs).collect(), key=lambda r: r["start"])
     assert [r["doc_id"] for r in rows] == sorted((i for i, _ in _texts()), key=lambda i: (i is not None, i or 0))

@@ -3,6 +3,8 @@ backfill, and the SQL over the raw table."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,6 +22,7 @@ from tripline.sources.topic import publish, read_topic
 from tripline.streaming.ingest import ingest_until_idle
 
 TOPIC_NAME = "driver_telemetry"
+_LOG = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- export files
@@ -61,9 +64,14 @@ def clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_records(records: DataFrame, columns: list[str], topic_location: str, session_time_zone: str = "UTC") -> int:
-    """Stamp each record, encode it as one JSON object (NULLs kept) and publish it; returns the count."""
+    """Stamp each record, encode it as one JSON object (NULLs kept) and publish it. Logs and returns the number
+    of messages sent, and raises if it is not the number of records."""
     stamped = stamp_ingestion(records.select(*columns), session_time_zone=session_time_zone)
-    return publish(encode_json(stamped), topic_location, TOPIC_NAME)
+    sent, expected = publish(encode_json(stamped), topic_location, TOPIC_NAME), records.count()
+    if sent != expected:
+        raise RuntimeError(f"published {sent} messages for {expected} records")
+    _LOG.info("published %d messages to %s", sent, TOPIC_NAME)
+    return sent
 
 
 def decoded_messages(spark: SparkSession, topic_location: str, fields=TEXT_FIELDS) -> DataFrame:
@@ -74,7 +82,7 @@ def decoded_messages(spark: SparkSession, topic_location: str, fields=TEXT_FIELD
 
 def publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every cleaned export record as one stamped, keyless JSON message; the result is the
-    published messages decoded. The published count is read back from the write itself."""
+    published messages decoded. The published count is read back from the write itself and logged."""
     lines = read_table(spark, data_dir, "export_lines")
     records, columns = clean_records(lines, missing=None)
     topic = scratch_dir(spark, "publish_csv") + "/topic"

@@ -79,6 +79,18 @@ def test_similar_documents_finds_every_link(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_long_near_copies_link_across_blocks(spark, monkeypatch):
+    """Each pair of made-up texts is larger than a block, so most pairs lie in two blocks of one text each."""
+    monkeypatch.setattr("tripline.llm.jaccard.BLOCK_SHINGLES", 100)
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 24, 2):
+        words = [str(rng.random()) for _ in range(300)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-3]))]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, "0.9").collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_remove_repeats_matches_a_scan_of_all_strings(docs, empty):
     seen: set[bytes] = set()
     expected = []

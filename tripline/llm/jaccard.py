@@ -167,7 +167,6 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     # The matrix: which tokens occur in which block.
     placed = tokens.select("node", "token", "need").join(members.select("node", "block", "n"), "node")
     matrix = placed.groupBy("token", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    lone = placed.groupBy("block").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x = y").select("block")
     ratio = float(t) - 1e-9
     found = (
         placed.withColumnRenamed("block", "own")
@@ -179,9 +178,13 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
         .select("node", "n", "block", (F.col("own") == F.col("block")).alias("member"))
     )
     own = placed.select("node", "n", "block", F.lit(True).alias("member"))
-    queries = materialize(found.unionByName(own).join(lone, "block", "left_anti").distinct(), "queries")
-    chunks = queries.groupBy("block").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("chunks"))
-    lots = queries.join(chunks, "block").select(
+    queries = materialize(found.unionByName(own).distinct(), "queries")
+    # A block with one member still has to be opened when sets of other blocks reach it.
+    chunks = queries.groupBy("block").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("chunks"), (F.min("node") < F.max("node")).alias("several")
+    )
+    opened = queries.join(chunks.where("several"), "block")
+    lots = opened.select(
         "node", "block", "member",
         F.explode(
             F.when(F.col("member"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(
@@ -190,7 +193,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
         ).alias("chunk"),
     )
     # Only one text per set is read again, and only for sets that some group has to be opened for.
-    wanted = queries.select("node").distinct().join(members, "node").select(F.col("least").alias("doc_id")).distinct()
+    wanted = opened.select("node").distinct().join(members, "node").select(F.col("least").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
     values = texts.mapInArrow(_sets(k), "node long, values binary").dropDuplicates(["node"])
     links = lots.join(values, "node").groupBy("block", "chunk").applyInArrow(_open(t), "a long, b long")

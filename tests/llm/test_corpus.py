@@ -7,6 +7,8 @@ import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -17,7 +19,7 @@ from tripline.llm.hmm import score_texts
 from tripline.llm.huffman import canonical, code_lengths, pack, unpack
 from tripline.llm.jaccard import similar_documents
 from tripline.llm.licenses import scan_licenses
-from tripline.llm.mixture import mix_sources, plan_cycle, shares
+from tripline.llm.mixture import mix_sources, schedule
 from tripline.llm.quality import apply_quality, fit_quality
 from tripline.llm.repeats import remove_repeats
 from tripline.llm.tokens import WordEncoder, token_digests
@@ -135,12 +137,12 @@ def test_benchmark_passages(spark, docs, empty):
 
 
 def test_mixture_stays_within_one_block(docs, empty):
-    slots = shares({"a": 5, "b": 3.3, "c": 0.01})
-    served, cycle = Counter(), sum(slots.values())
-    order = {at: source for source, own in plan_cycle(slots).items() for at in own}
-    for at in range(cycle):
-        served[order[at]] += 1
-        assert all(abs(served[s] - n * (at + 1) / cycle) < 1 for s, n in slots.items())
+    for weights in ({"a": 5, "b": 3.3, "c": 0.01}, {f"s{i}": 1 for i in range(20)}, {"a": 0.9, "b": 0.0989, "c": 0.001, "d": 0.0001}):
+        served, exact = Counter(), {s: Fraction(w) for s, w in weights.items()}
+        total = sum(exact.values())
+        for at, source in enumerate(islice(schedule(weights), 30_000), 1):
+            served[source] += 1
+            assert all(abs(served[s] * total - w * at) < total for s, w in exact.items())
     rows = mix_sources(docs, block=2).collect()
     assert {r["doc_id"] for r in rows} == {i for i, _ in _texts()}
     assert len({(r["slot"], r["place"]) for r in rows}) == len(rows)
@@ -149,6 +151,17 @@ def test_mixture_stays_within_one_block(docs, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_mixture_holds_small_weights_over_a_long_run(spark):
+    weights = {"a": 0.9, "b": 0.099, "c": 0.001}
+    docs = spark.createDataFrame([(i, "c" if i < 6 else "ab"[i % 2]) for i in range(600)], "doc_id long, source string")
+    rows = sorted((r["slot"], r["source"]) for r in mix_sources(docs, weights, block=1).collect())
+    assert [slot for slot, _ in rows] == list(range(len(rows))) and len(rows) > 5000
+    served = Counter()
+    for slot, source in rows:
+        served[source] += 1
+        assert all(abs(served[s] - w * (slot + 1)) < 1 + 1e-9 for s, w in weights.items())
+
+
 def test_license_phrases(spark, empty):
     texts = [(1, "Under CC-BY, cc by!"), (1, None), (2, "the GNU General Public License"), (3, "all rights are reserved")]
     got = scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tripline.llm import repeats
 from tripline.llm.contamination import find_benchmark_passages, without_benchmark_passages
 from tripline.llm.hmm import score_texts
 from tripline.llm.huffman import canonical, code_lengths, pack, unpack
@@ -93,10 +94,10 @@ def test_long_near_copies_link_across_blocks(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
-def test_remove_repeats_matches_a_scan_of_all_strings(docs, empty):
+def _scan_for_repeats(texts):
     seen: set[bytes] = set()
     expected = []
-    for doc_id, text in sorted(_texts(), key=lambda r: (r[0] is not None, r[0] or 0)):
+    for doc_id, text in sorted(texts, key=lambda r: (r[0] is not None, r[0] or 0)):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for at in range(len(data) - 99):
@@ -105,11 +106,37 @@ def test_remove_repeats_matches_a_scan_of_all_strings(docs, empty):
             seen.add(data[at : at + 100])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected.append((doc_id, len(data), sum(gone), len(re.findall(b"\1+", gone)), kept.hex()))
+    return sorted(expected, key=_key)
+
+
+def test_remove_repeats_matches_a_scan_of_all_strings(docs, empty):
     got = [(*r[:4], bytes(r[4]).hex()) for r in remove_repeats(docs).collect()]
-    assert sorted(got, key=_key) == sorted(expected, key=_key)
+    assert sorted(got, key=_key) == _scan_for_repeats(_texts())
     assert remove_repeats(empty).count() == 0
 
 
+def test_a_passage_in_many_texts_is_not_sorted_in_one_place(spark, monkeypatch):
+    """The passage and its surroundings are made up for the test."""
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(300)
+    texts = [(i, letters(150) + passage + letters(150)) for i in range(80)] + _texts()
+    sort = repeats._sort
+
+    def bounded(table):
+        sizes = Counter()
+        for name, part in zip(table["name"].to_pylist(), table["bytes"].to_pylist()):
+            sizes[name] += len(part)
+        assert max(sizes.values()) <= 4000
+        return sort(table)
+
+    monkeypatch.setattr(repeats, "_sort", bounded)
+    monkeypatch.setattr(repeats, "CROWDED", 4000, raising=False)
+    got = remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    expected = _scan_for_repeats([(i, t) for i, t in texts])
+    assert sorted(((*r[:4], bytes(r[4]).hex()) for r in got), key=_key) == expected
+
+
 def test_quality_statistics_and_verdict(docs, empty):
     model = fit_quality(docs, docs.where("doc_id < 20"))
     got = apply_quality(docs, model)

@@ -5,7 +5,8 @@ The suffixes of all documents are far too many to sort in one place, so they are
 equal names, and neighbouring strings mostly share theirs. So a text falls into segments of one name each.
 Segments that occur again whole are settled by their hash alone. Only where different segments share a
 name are their suffixes sorted, by prefix hashes that compare ``LENGTH`` bytes in one step, and equal neighbours
-are verified byte by byte.
+are verified byte by byte. A name that very many segments share would be too much for one sort in memory: its
+strings become rows, which Spark sorts and which then stream by.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LENGTH = 100
 GRAM = 32
 #: Segments whose suffixes are sorted together.
 SORTED_TOGETHER = 20_000
+#: Bytes of segments with one name above which their strings are sorted as rows.
+CROWDED = 2_000_000
 
 
 def _segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -132,6 +135,43 @@ def _sort(table: pa.Table) -> pa.Table:
     )
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of ``LENGTH`` bytes in the segments, with its hash and place."""
+    for batch in batches:
+        for i in range(len(batch)):
+            data = np.frombuffer(batch.column(4)[i].as_buffer(), np.uint8)
+            windows, prefix = np.lib.stride_tricks.sliding_window_view(data, LENGTH), PrefixHash(data)
+            for first in range(0, len(windows), 100_000):
+                at = np.arange(first, min(first + 100_000, len(windows)))
+                same = pa.array(np.full(len(at), i))
+                offsets = pa.py_buffer(np.arange(0, (len(at) + 1) * LENGTH, LENGTH, dtype=np.int32))
+                strings = pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(windows[at].tobytes())])
+                start = pa.array((at + batch.column(2)[i].as_py()).astype(np.int32))
+                value = pa.array(np.asarray(prefix(at, at + LENGTH), np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [value, batch.column(0).take(same), batch.column(1).take(same), start, strings],
+                    ["value", "doc_id", "row", "start", "string"],
+                )
+
+
+def _found_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All but the first of each string, from rows sorted by hash and place."""
+    value, string = None, np.zeros((1, LENGTH), np.uint8)  # of the row before
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch.column(0).to_numpy()
+        strings = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, LENGTH)
+        again = np.concatenate([[value is not None and values[0] == value], values[1:] == values[:-1]])
+        if not (strings == np.concatenate([string, strings[:-1]]))[again].all():
+            raise ValueError("two different strings have the same hash")
+        value, string = values[-1], strings[-1:]
+        start = batch.column(3).to_numpy()[again]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(2).filter(pa.array(again)), pa.array(start), pa.array(start + np.int32(LENGTH))], ["row", "start", "end"]
+        )
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -173,6 +213,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = firsts.groupBy("row").agg(F.collect_list(F.struct("start", "end", "name")).alias("places"))
     parts = rows.join(wanted, "row").select("doc_id", "row", "text", "places")
     parts = parts.mapInArrow(_fetch, "doc_id long, row long, start int, name long, bytes binary")
+    sizes = firsts.groupBy("name").agg(F.sum(F.col("end") - F.col("start")).alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > CROWDED).select("name"), "crowded")
+    if not crowded.isEmpty():
+        parts = materialize(parts, "parts")
+        strings = parts.join(F.broadcast(crowded), "name", "left_semi").select("doc_id", "row", "start", "name", "bytes")
+        strings = strings.mapInArrow(_strings, "value long, doc_id long, row long, start int, string binary")
+        strings = strings.repartition("value").sortWithinPartitions("value", "doc_id", "row", "start")
+        copies = copies.unionByName(strings.mapInArrow(_found_before, "row long, start int, end int"))
+        parts = parts.join(F.broadcast(crowded), "name", "left_anti")
     lots = max(1, firsts.count() // SORTED_TOGETHER)
     sorted_lots = parts.groupBy(F.pmod(F.xxhash64("name"), F.lit(lots)).alias("lot"))
     found = sorted_lots.applyInArrow(_sort, "row long, start int, end int").unionByName(copies)

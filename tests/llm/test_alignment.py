@@ -96,6 +96,14 @@ def test_tables_without_tokens(spark):
     assert _align(df.limit(0))[0].count() == 0
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 60_001 + "b", "a" + "\n" * 60_000, " " * 60_000 + "x  y", "a" + " " * 1_000_000 + "b"])
+def test_very_long_white_space(text):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json").encode(" " + text, add_special_tokens=False).ids
+    assert alignment.ByteTokens(f"{FOLDER}/byte_bpe_50k.tiktoken").encode(text) == whole
+
+
 def test_galloping_search_from_any_guess():
     rng = np.random.default_rng(1)
     ends = np.cumsum(rng.integers(1, 5, 1000))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -26,8 +27,11 @@ from pyspark.sql import functions as F
 from tripline.llm.words import BLOCK_BYTES, text_blocks
 from tripline.operators.materialize import materialize
 
-#: How the byte-level vocabulary splits a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the byte-level vocabulary splits a text before merging: contractions, letters, digits or other signs with a
+#: space before them, and white space up to its last character unless the text ends there.
+PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|(?:\s(?=\s))++|\s"
+#: White space so long that the splitter's stack would overflow.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}+")
 #: Links worked out at once; bounds the memory that one long group can take.
 LINKS_AT_ONCE = 4_000_000
 _WIDTH = 12  # characters of the longest id and its separator
@@ -50,8 +54,14 @@ class ByteTokens:
         self.bytes = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.bytes[rank] = token
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.encode = lambda text: encoding.encode_ordinary(" " + text)
+        self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a space and the text. Very long white space is encoded apart, but for its last character, which
+        starts what follows."""
+        text = " " + text
+        cuts = [0, *[i for m in _LONG_SPACE.finditer(text) for i in (m.start(), m.end() - (m.end() < len(text)))], len(text)]
+        return [i for start, end in zip(cuts, cuts[1:]) for i in self._encode(text[start:end])] if len(cuts) > 2 else self._encode(text)
 
 
 class PieceTokens:

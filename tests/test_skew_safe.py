@@ -101,7 +101,7 @@ def test_overlap_band_join_matches_all_pairs(spark, monkeypatch):
     rows.append(("trip900", "hot", base, base + timedelta(minutes=15)))
     rows.append(("trip901", "hot", base, base + timedelta(minutes=15)))
     df = spark.createDataFrame(rows, "trip_id string, taxi_id string, trip_start timestamp_ntz, trip_end timestamp_ntz")
-    monkeypatch.setattr(trip_jobs, "cleaned", lambda spark_, data_dir: df)
+    monkeypatch.setattr(trip_jobs, "cleaned", lambda spark_, data_dir, *columns: df)
     got = sorted((r.trip_id_a, r.trip_id_b, round(r.overlap_minutes, 6)) for r in trip_jobs.overlapping_trips(spark, "unused").collect())
     want = []
     for i, a in enumerate(rows):

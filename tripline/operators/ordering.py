@@ -48,6 +48,34 @@ def with_predecessor(
     )
 
 
+def with_running(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: Column,
+    bucket: Column,
+    name: str,
+    total: bool = False,
+    include_current: bool = False,
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` (or with ``total`` the sum) over all rows of ``key`` before each row when
+    ordered by ``order``, or up to and including it. NULL where there is none yet.
+
+    ``bucket`` must be monotone in the order. A task sorts one bucket of one key; what earlier buckets add comes
+    from one row per bucket. ``df`` is read twice, so pass a materialised input.
+    """
+    combine = F.sum if total else F.max
+    rows = df.withColumns({"_bucket": bucket, "_value": value})
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(key, "_bucket").agg(combine("_value").alias("_v")).select(
+        key, "_bucket", combine("_v").over(before).alias("_carried")
+    )
+    own = combine("_value").over(inside)
+    both = F.coalesce(own + F.col("_carried"), own, "_carried") if total else F.greatest(own, "_carried")
+    return rows.join(carried, [key, "_bucket"]).select(*df.columns, both.alias(name))
+
+
 def nearest_rank(
     df: DataFrame,
     keys: Sequence[str],

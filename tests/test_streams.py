@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from tripline.sources.tables import scratch_dir
 from tripline.sources.topic import publish
 from tripline.streaming.backfill import backfill_until_done
 from tripline.streaming.ingest import ingest_until_idle
-from tripline.streaming.monitors import open_sessions, sessionize, window_counts
+from tripline.streaming.monitors import counted_windows, late_day_counts, sessionize, taxi_sessions, window_counts
+from tests.conftest import normalized_rows
 
 
 def trips(spark, ids, stamp="2024-07-01T10:00:00+00:00"):
@@ -99,11 +103,6 @@ def test_window_counts_and_sessions_batch(spark):
     events = df.select(F.lit("taxi").alias("taxi_id"), F.col("kafka_record_timestamp").alias("ts"))
     sessions = sorted((str(r.session_start), r.messages) for r in sessionize(events).collect())
     assert sessions == [("2024-07-01 10:00:00", 3), ("2024-07-01 11:00:00", 2)]
-    closed = spark.createDataFrame(
-        [("taxi", "2024-07-01 10:00:00", "2024-07-01 10:45:00", 3)], "taxi_id string, s string, e string, messages bigint"
-    ).select("taxi_id", F.col("s").cast("timestamp").alias("session_start"), F.col("e").cast("timestamp").alias("session_end"), "messages")
-    tail = open_sessions(events, closed).collect()
-    assert [(str(r.session_start), r.messages) for r in tail] == [("2024-07-01 11:00:00", 2)]
 
 
 def test_kafka_backend_is_wired_to_the_kafka_source(spark):
@@ -118,22 +117,52 @@ def test_kafka_backend_is_wired_to_the_kafka_source(spark):
     assert "kafka" in str(err.value).lower()
 
 
-def test_late_day_counts_drop_messages_behind_the_watermark(spark):
-    from tripline.streaming.monitors import late_day_counts
-
-    work = scratch_dir(spark, "test-late")
-    topic = f"{work}/topic"
-    # Made-up arrivals, one file per micro-batch: a day of stamps, then two later stamps (the second
-    # batch moves the watermark past the first day, the third closes it), then a stamp from the first
-    # day two days late. The file source orders files by modification time, so writes are spaced.
-    import time
-
-    for ids, stamp in (([1, 2], "2024-07-01T10:00:00+00:00"), ([3], "2024-07-03T12:00:00+00:00"),
-                       ([5], "2024-07-03T12:30:00+00:00"), ([4], "2024-07-01T11:00:00+00:00")):
-        publish(encode_json(trips(spark, ids, stamp=stamp).coalesce(1)), topic, "t")
-        time.sleep(1.5)
-    rows = late_day_counts(spark, topic, f"{work}/run", delay="1 hour", max_per_trigger=1).collect()
-    assert sorted((str(r.day), r.messages) for r in rows) == [("2024-07-01", 2), ("2024-07-03", 2)]
+def _arrivals(spark, batches):
+    """A topic of made-up messages (taxi, record time, stamp), one file per micro-batch in the order given."""
+    topic = scratch_dir(spark, "test-arrivals")
+    for rows in batches:
+        df = spark.createDataFrame(rows, "taxi_id string, timestamp string, ingestion_timestamp string").coalesce(1)
+        value = F.to_json(F.struct("taxi_id", "ingestion_timestamp", F.col("taxi_id").alias("trip_id"))).cast("binary")
+        df.select(value.alias("value"), F.col("timestamp").cast("timestamp").alias("timestamp")).write.mode("append").parquet(topic)
+        time.sleep(1.1)  # the stream takes files by their time
+    return topic
+
+
+def test_late_messages_correct_windows_and_sessions_in_any_order(spark):
+    rng = random.Random(2)
+    rows = [
+        (rng.choice(["x", "x", "x", "y", ""]), f"2024-07-0{rng.randrange(1, 4)} {rng.randrange(24):02d}:{rng.randrange(60):02d}:00", None)
+        for _ in range(120)
+    ] + [("x", "2024-07-01 23:50:00", None), ("x", "2024-07-02 00:10:00", None)]
+    events = spark.createDataFrame(rows, "taxi_id string, t string, s string").select(
+        "taxi_id", F.col("t").cast("timestamp").alias("kafka_record_timestamp"), F.col("taxi_id").alias("trip_id")
+    )
+    windows = normalized_rows(window_counts(events).collect())
+    sessions = []
+    for taxi in ("x", "y"):
+        last = None
+        for t in sorted(datetime.fromisoformat(r[1]) for r in rows if r[0] == taxi):
+            if last is None or t >= last + timedelta(minutes=30):
+                sessions.append([taxi, t, None, 0])
+            last = t
+            sessions[-1][2:] = [t + timedelta(minutes=30), sessions[-1][3] + 1]
+    sessions = normalized_rows(sessions)
+    plain = sessionize(events.where("taxi_id <> ''").select("taxi_id", F.col("kafka_record_timestamp").alias("ts")))
+    assert normalized_rows(plain.collect()) == sessions
+    for parts in (1, 3):
+        rng.shuffle(rows)
+        topic, work = _arrivals(spark, [rows[i::parts] for i in range(parts)]), scratch_dir(spark, "test-monitors")
+        assert normalized_rows(counted_windows(spark, topic, f"{work}/w", max_per_trigger=1).collect()) == windows
+        assert normalized_rows(taxi_sessions(spark, topic, f"{work}/s", max_per_trigger=1).collect()) == sessions
+        assert normalized_rows(taxi_sessions(spark, topic, f"{work}/s", max_per_trigger=1).collect()) == sessions
+
+
+def test_messages_that_come_after_their_day_closed_are_late(spark):
+    day = "2024-07-01T10:00:00+00:00"
+    times = ["2024-07-01 10:00:01", "2024-07-02 00:59:00", "2024-07-02 01:00:01", "2024-07-05 00:00:00"]
+    topic = _arrivals(spark, [[("a", t, day)] for t in times] + [[("a", "2024-07-05 00:00:00", "no stamp")]])
+    rows = late_day_counts(spark, topic, scratch_dir(spark, "test-late"), max_per_trigger=2).collect()
+    assert [(str(r.day), r.messages, r.late) for r in rows] == [("2024-07-01", 2, 2)]
 
 
 def test_a_trip_published_again_much_later_appears_once(spark):

@@ -345,16 +345,3 @@ def export_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "export_typed_csv") + "/csv"
     write_csv(silver, path, mode="overwrite")
     return read_csv(spark, path, silver.schema).select(*SILVER_COLUMNS)
-
-
-def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the topic's trips into the cleaned trip table by trip id, as a new committed version."""
-    from tripline.operators.silver import merge_latest, silver_with_record_time
-
-    root = scratch_dir(spark, "silver_merge") + "/silver"
-    target = silver_with_record_time(read_table(spark, data_dir, "bronze_trips"))
-    commit_version(spark, target, root)
-    updates = silver_with_record_time(landed_topic(spark, data_dir, keep=()))
-    merged = merge_latest(read_version(spark, root), updates)
-    commit_version(spark, merged, root)
-    return read_version(spark, root).select(*SILVER_COLUMNS)

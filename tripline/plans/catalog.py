@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.plans import audits, estimates, landing, models, trips
+from tripline.plans import audits, duty, estimates, landing, models, trips, upkeep
 from tripline.streaming import monitors
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (landing, trips, audits, estimates, models, monitors)
+_MODULES = (landing, trips, duty, audits, upkeep, estimates, models, monitors)
 
 _NAMES = (
     # landing
@@ -21,13 +21,13 @@ _NAMES = (
     "typed_trips", "silver_trips", "daily_trip_summary", "company_daily_revenue", "payment_mix_monthly",
     "payment_pivot", "trip_seconds_histogram", "company_month_rank", "revenue_cube", "rolling_company_revenue",
     "company_name_canonical", "taxi_daily_activity", "top_taxis_revenue", "taxi_first_last_trip", "taxi_idle_gaps",
-    "overlapping_trips", "area_od_flows", "hourly_pickups_area", "fare_percentiles_area", "fare_anomalies",
+    "overlapping_trips", "taxi_shifts", "taxi_company_history", "fleet_peak", "area_od_flows", "hourly_pickups_area", "fare_percentiles_area", "fare_anomalies",
     "tip_rate_by_payment", "speed_outliers", "trip_distance_check", "trip_validation",
     # audits and maintenance
     "stamp_format_audit", "schema_drift_keys", "id_format_check", "late_messages", "ingestion_lag",
     "topic_bronze_overlap", "quarantine_bad_messages", "csv_scan_inferred", "bronze_partition_counts",
     "duplicate_trip_report", "column_null_profile", "republish_bronze", "bronze_compaction", "export_typed_csv",
-    "silver_merge", "trip_time_format_audit", "numeric_text_audit", "bronze_partition_files",
+    "silver_merge", "gold_refresh", "trip_time_format_audit", "numeric_text_audit", "bronze_partition_files",
     # estimates
     "approx_distinct_taxis", "approx_fare_quantiles", "approx_heavy_taxis", "sample_trips_by_company",
     # models

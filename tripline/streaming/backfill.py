@@ -5,8 +5,7 @@ not list, and a new checkpoint over a logged table skips batch ids already in it
 earlier batch jobs therefore takes the stream through ``foreachBatch`` with plain batch appends instead:
 
 * Delta tables get exactly-once appends from ``txnAppId``/``txnVersion``;
-* Parquet tables get a marker line per committed batch in ``_landed_batches/``, checked before each append,
-  so a batch replayed after its table commit is not written twice.
+* Parquet tables get them from :func:`tripline.sources.changes.append_once`, which names each batch's files once.
 """
 
 from __future__ import annotations
@@ -14,29 +13,23 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripline.operators.landing import land_messages
 from tripline.schemas import BRONZE_COLUMNS, PARTITION_COLUMNS
+from tripline.sources.changes import append_once
 from tripline.sources.topic import read_topic_stream
 
 
 def batch_appender(spark: SparkSession, table_path: str, app_id: str, fmt: str = "parquet"):
     """A ``foreachBatch`` function appending each micro-batch to the partitioned table once."""
 
-    markers = f"{table_path}/_landed_batches/{app_id}"
-    if fmt == "parquet":
-        spark.createDataFrame([], "batch string").write.mode("append").text(markers)
-
     def append(batch: DataFrame, batch_id: int) -> None:
-        if fmt == "parquet" and spark.read.text(markers).where(F.col("value") == str(batch_id)).count() > 0:
-            return
-        writer = batch.select(*BRONZE_COLUMNS).write.format(fmt).mode("append").partitionBy(*PARTITION_COLUMNS)
-        if fmt == "delta":
-            writer = writer.option("txnAppId", app_id).option("txnVersion", str(batch_id))
-        writer.save(table_path)
+        rows = batch.select(*BRONZE_COLUMNS)
         if fmt == "parquet":
-            spark.createDataFrame([(str(batch_id),)], "batch string").coalesce(1).write.mode("append").text(markers)
+            append_once(rows, table_path, f"{app_id}-{batch_id}", PARTITION_COLUMNS)
+            return
+        writer = rows.write.format(fmt).mode("append").partitionBy(*PARTITION_COLUMNS)
+        writer.option("txnAppId", app_id).option("txnVersion", str(batch_id)).save(table_path)
 
     return append
 

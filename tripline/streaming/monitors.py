@@ -1,16 +1,15 @@
 """Streaming monitors over the topic: windowed counts, deduplication, running company totals, taxi
 sessions and day counts with a late-data cut-off.
 
-Event-time aggregates run in append mode: state is bounded by a watermark and each window or session is
-written to its table once, when the watermark passes its end. A stream over finite input ends with the
-last windows still open (no later event moves the watermark past them); :func:`open_windows` and
-:func:`open_sessions` compute exactly those from the source in batch, so a finished run's table plus
-its open tail is the complete result with every group exactly once.
+Counts and sessions live in their tables, not in the stream's state. Each micro-batch is summed up first; what it adds is
+then merged into the days it touches, so a message may come at any time and the table is right after every batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
@@ -18,18 +17,15 @@ from pyspark.sql.window import Window
 from tripline.functions import company_key, read_double
 from tripline.functions.payloads import utc_date
 from tripline.operators.landing import land_messages
+from tripline.operators.materialize import materialize
+from tripline.sources.changes import KeptTable, in_partitions
 from tripline.sources.tables import scratch_dir
-from tripline.sources.topic import read_topic, read_topic_stream
+from tripline.sources.topic import read_topic_stream
 
 EVENT_TIME = "kafka_record_timestamp"
 TRIP_SEEN = "trip_id string, timestamp timestamp"
-
-
-def _final_watermark(query: StreamingQuery) -> str | None:
-    """Watermark used by the query's last micro-batch (ISO text), or None when it never advanced."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    return None if mark in (None, "1970-01-01T00:00:00.000Z") else mark
+#: From a table's rows and a batch of landed messages to the partitions that change and all their rows from now on.
+BatchMerge = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def _run_once(query: StreamingQuery) -> StreamingQuery:
@@ -40,46 +36,53 @@ def _run_once(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(path)
-    )
+def _follow(topic: str, checkpoint: str, table: KeptTable, merge: BatchMerge, spark: SparkSession, max_per_trigger: int | None) -> DataFrame:
+    """Run everything new on ``topic`` through ``merge`` (the change that a batch of landed messages makes to the table),
+    then return the table. A later call with the same checkpoint goes on from there."""
+    table.ensure(spark)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.replace(spark, f"batch-{batch_id}", lambda: merge(table.read(spark), batch))
+
+    landed = land_messages(read_topic_stream(spark, topic, max_per_trigger=max_per_trigger))
+    _run_once(landed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return table.read(spark)
+
+
+def _add_counts(table: DataFrame, counts: DataFrame, keys: list[str], day: str) -> tuple[DataFrame, DataFrame]:
+    """The days of new ``counts`` and those days' rows with the new counts added."""
+    counts = materialize(counts, "new_counts")
+    both = in_partitions(table, day, counts).unionByName(counts)
+    return counts.select(day), both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys])
 
 
 # ---------------------------------------------------------------- tumbling windows
 
 
 def window_counts(landed: DataFrame, width: str = "15 minutes") -> DataFrame:
-    """Messages and messages with a trip id per tumbling window of record time (batch or stream)."""
+    """Messages and messages with a trip id per tumbling window of record time."""
     grouped = landed.groupBy(F.window(EVENT_TIME, width).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"), F.count("trip_id").alias("trips")
     )
     return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "messages", "trips")
 
 
-def open_windows(landed: DataFrame, watermark: str | None, width: str = "15 minutes") -> DataFrame:
-    """Windows a stream has not emitted yet: those ending after ``watermark`` (all when it is None)."""
-    if watermark is None:
-        return window_counts(landed, width)
-    mark = F.lit(watermark).cast("timestamp")
-    recent = landed.where(F.col(EVENT_TIME) >= mark - F.expr(f"INTERVAL {width}"))
-    return window_counts(recent, width).where(F.col("window_end") > mark)
+def counted_windows(spark: SparkSession, topic: str, work: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``topic`` into the table of window counts under ``work``, which also holds the checkpoint."""
+    schema = "window_start timestamp, window_end timestamp, messages bigint, trips bigint, day date"
+    table = KeptTable(f"{work}/windows", schema, by="day", key="messages", spread=("window_start",))
+
+    def merge(known: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        counts = window_counts(batch).withColumn("day", utc_date("window_start"))
+        return _add_counts(known, counts, ["window_start", "window_end", "day"], "day")
 
+    return _follow(topic, f"{work}/checkpoint", table, merge, spark, max_per_trigger).drop("day")
 
-def stream_window_counts(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
-    """Stream the topic into a table of per-15-minute message and trip counts, each window written once
-    when the ``delay`` watermark closes it; the open tail is added once the input is drained."""
-    work = scratch_dir(spark, "window_counts")
-    topic = f"{data_dir}/topic_log.parquet"
-    landed = land_messages(read_topic_stream(spark, topic)).withWatermark(EVENT_TIME, delay)
-    query = _run_once(_file_sink(window_counts(landed), f"{work}/table", f"{work}/checkpoint"))
-    closed = spark.read.parquet(f"{work}/table")
-    tail = open_windows(land_messages(read_topic(spark, topic)), _final_watermark(query))
-    return closed.unionByName(tail)
+
+def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a table of per-15-minute message and trip counts. A message that comes late corrects its
+    window."""
+    return counted_windows(spark, f"{data_dir}/topic_log.parquet", scratch_dir(spark, "window_counts"))
 
 
 # ---------------------------------------------------------------- deduplication
@@ -159,112 +162,90 @@ def current_totals(changes: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sessions
 
 
+def _pieces(events: DataFrame, gap: Column) -> DataFrame:
+    """Sessions within each hour of a taxi. No task sorts more than one hour of it."""
+    w = Window.partitionBy("taxi_id", "hour").orderBy("ts")
+    since = F.lag("ts").over(w) + gap
+    runs = events.withColumn("hour", F.date_trunc("hour", "ts")).withColumn("new", (since.isNull() | (F.col("ts") >= since)).cast("int"))
+    return runs.withColumn("run", F.sum("new").over(w)).groupBy("taxi_id", "hour", "run").agg(
+        F.min("ts").alias("session_start"), (F.max("ts") + gap).alias("session_end"), F.count(F.lit(1)).alias("messages")
+    ).drop("hour", "run")
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Join a taxi's pieces that reach each other. ``absorbed`` lists the starts of those marked ``known``; ``changed`` is
+    true when any piece was not. A taxi has a few pieces an hour, however many messages it sends."""
+    w = Window.partitionBy("taxi_id").orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    runs = pieces.withColumn("new", (reach.isNull() | (F.col("session_start") >= reach)).cast("int"))
+    runs = runs.withColumn("run", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.groupBy("taxi_id", "run").agg(
+        F.collect_list(F.when(F.col("known"), F.col("session_start"))).alias("absorbed"),
+        F.max(~F.col("known")).alias("changed"),
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("messages").alias("messages"),
+    ).drop("run")
+
+
 def sessionize(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Batch sessions per taxi: consecutive messages less than ``gap_minutes`` apart share a session.
+    """Sessions per taxi of messages (taxi_id, ts): each comes less than ``gap_minutes`` after the one before."""
+    pieces = _pieces(events, F.expr(f"INTERVAL {gap_minutes} MINUTES")).withColumn("known", F.lit(False))
+    return _joined(pieces).select("taxi_id", "session_start", "session_end", "messages")
 
-    Used for the open tail of a stream, whose size is bounded by the watermark delay.
-    """
-    w = Window.partitionBy("taxi_id").orderBy("ts")
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    starts = events.withColumn(
-        "_new", F.coalesce((F.col("ts") >= F.lag("ts").over(w) + gap).cast("int"), F.lit(1))
-    ).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return starts.groupBy("taxi_id", "_sid").agg(
-        F.min("ts").alias("session_start"),
-        (F.max("ts") + gap).alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-    ).drop("_sid")
-
-
-def open_sessions(events: DataFrame, closed: DataFrame, gap_minutes: int = 30, watermark: str | None = None) -> DataFrame:
-    """Sessions a stream has not emitted yet: each taxi's messages from the end of its last closed
-    session on (a closed session ends ``gap_minutes`` after its last message, so later messages can
-    only belong to open sessions).
-
-    With the stream's final ``watermark`` only taxis with a message in the last ``gap_minutes`` before
-    it can still have an open session, so the rest of the topic is cut by a semi-join first.
+
+def taxi_sessions(spark: SparkSession, topic: str, work: str, gap_minutes: int = 30, max_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``topic`` into the table of taxi sessions under ``work``, which also holds the checkpoint.
+
+    A batch's messages extend the sessions of their taxis, join them or open new ones; only the days on which a changed
+    session starts or started are written again.
     """
-    if watermark is not None:
-        since = F.lit(watermark).cast("timestamp") - F.expr(f"INTERVAL {gap_minutes} MINUTES")
-        recent = events.where(F.col("ts") >= since).select("taxi_id").distinct()
-        events = events.join(recent, "taxi_id", "left_semi")
-    last_end = closed.groupBy("taxi_id").agg(F.max("session_end").alias("_closed_end"))
-    tail = events.join(last_end, "taxi_id", "left").where(
-        F.col("_closed_end").isNull() | (F.col("ts") >= F.col("_closed_end"))
-    )
-    return sessionize(tail.select("taxi_id", "ts"), gap_minutes)
-
-
-def stream_taxi_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30, delay: str = "1 hour") -> DataFrame:
-    """Session windows per taxi over record time; closed sessions are appended once the watermark
-    passes their end, and the open tail is added after the input is drained."""
-    work = scratch_dir(spark, "taxi_sessions")
-    topic = f"{data_dir}/topic_log.parquet"
-
-    def taxi_events(df: DataFrame) -> DataFrame:
-        landed = land_messages(df)
-        return landed.where(F.col("taxi_id").isNotNull() & (F.col("taxi_id") != "")).select(
-            "taxi_id", F.col(EVENT_TIME).alias("ts")
-        )
-
-    events = taxi_events(read_topic_stream(spark, topic)).withWatermark("ts", delay)
-    # Session windows also join messages exactly one gap apart, so the gap is a microsecond short here.
-    gap = f"{gap_minutes * 60 - 1} seconds 999999 microseconds"
-    sessions = events.groupBy("taxi_id", F.session_window("ts", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("messages")
-    )
-    out = sessions.select(
-        "taxi_id",
-        F.col("s.start").alias("session_start"),
-        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-        "messages",
-    )
-    query = _run_once(_file_sink(out, f"{work}/table", f"{work}/checkpoint"))
-    closed = spark.read.parquet(f"{work}/table")
-    tail = open_sessions(taxi_events(read_topic(spark, topic)), closed, gap_minutes, _final_watermark(query))
-    return closed.unionByName(tail.select("taxi_id", "session_start", "session_end", "messages"))
+    schema = "taxi_id string, session_start timestamp, session_end timestamp, messages bigint, day date"
+    table = KeptTable(f"{work}/sessions", schema, by="day", key="messages", spread=("taxi_id",))
+
+    def merge(known: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        events = batch.where("taxi_id <> ''").select("taxi_id", F.col(EVENT_TIME).alias("ts"))
+        fresh = materialize(_pieces(events, F.expr(f"INTERVAL {gap_minutes} MINUTES")), "session_pieces")
+        same_taxis = known.drop("day").join(fresh.select("taxi_id").distinct(), "taxi_id", "left_semi")
+        both = same_taxis.withColumn("known", F.lit(True)).unionByName(fresh.withColumn("known", F.lit(False)))
+        changed = materialize(_joined(both).where("changed").withColumn("day", utc_date("session_start")), "changed_sessions")
+        gone = changed.select("taxi_id", F.explode("absorbed").alias("session_start"))
+        days = changed.select("day").unionByName(gone.select(utc_date("session_start").alias("day")))
+        rest = in_partitions(known, "day", days).join(gone, ["taxi_id", "session_start"], "left_anti")
+        return days, rest.unionByName(changed.select(*known.columns))
+
+    return _follow(topic, f"{work}/checkpoint", table, merge, spark, max_per_trigger).drop("day")
+
+
+def stream_taxi_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a table of taxi sessions: bursts of messages with at least 30 minutes of silence between."""
+    return taxi_sessions(spark, f"{data_dir}/topic_log.parquet", scratch_dir(spark, "taxi_sessions"))
 
 
 # ---------------------------------------------------------------- late data
 
 
-def late_day_counts(
-    spark: SparkSession,
-    topic: str,
-    work: str,
-    delay: str = "1 hour",
-    max_per_trigger: int | None = None,
-) -> DataFrame:
-    """Day counts over the publisher's stamp with a ``delay`` watermark, streamed from ``topic``.
+def late_day_counts(spark: SparkSession, topic: str, work: str, delay_hours: int = 1, max_per_trigger: int | None = None) -> DataFrame:
+    """Messages per day of the publisher's stamp, streamed from ``topic``, without those that reached the topic more
+    than ``delay_hours`` after their day ended; ``late`` counts these.
 
-    A message whose stamp falls in a day the watermark has already closed is dropped, as a live
-    dashboard would; messages without a readable stamp carry no event time and are not counted. Days
-    still open when the input ends are counted from the source in batch. Rows: day, messages counted.
+    Whether a message is late follows from its own times alone, so neither order nor batches matter. Messages without a
+    readable stamp are not counted.
     """
+    table = KeptTable(f"{work}/days", "messages bigint, late bigint, day date", by="day", key="messages")
+    stamp, hour = F.col("ingestion_timestamp").try_cast("timestamp"), 3_600_000_000
+
+    def merge(known: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        closed = (F.unix_date("day") + 1).cast("long") * 24 * hour + delay_hours * hour
+        late = F.coalesce((F.unix_micros(EVENT_TIME) > closed).cast("long"), F.lit(0))
+        stamped = batch.select(utc_date(stamp).alias("day"), EVENT_TIME).where("day is not null")
+        counts = stamped.groupBy("day").agg(F.sum(1 - late).alias("messages"), F.sum(late).alias("late"))
+        return _add_counts(known, counts, ["day"], "day")
+
+    return _follow(topic, f"{work}/checkpoint", table, merge, spark, max_per_trigger).select("day", "messages", "late")
+
 
-    def stamped(df: DataFrame) -> DataFrame:
-        landed = land_messages(df)
-        ts = F.col("ingestion_timestamp").try_cast("timestamp")
-        return landed.select(ts.alias("event_time")).where(F.col("event_time").isNotNull())
-
-    def day_counts(df: DataFrame) -> DataFrame:
-        g = df.groupBy(F.window("event_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("messages"))
-        return g.select(utc_date(F.col("w.start")).alias("day"), F.col("w.end").alias("day_end"), "messages")
-
-    events = stamped(read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)).withWatermark("event_time", delay)
-    query = _run_once(_file_sink(day_counts(events), f"{work}/table", f"{work}/checkpoint"))
-    closed = spark.read.parquet(f"{work}/table")
-    mark = _final_watermark(query)
-    batch = stamped(read_topic(spark, topic))
-    if mark is None:
-        tail = day_counts(batch)
-    else:
-        m = F.lit(mark).cast("timestamp")
-        tail = day_counts(batch.where(F.col("event_time") >= m - F.expr("INTERVAL 1 DAY"))).where(F.col("day_end") > m)
-    return closed.unionByName(tail).select("day", "messages")
-
-
-def stream_late_drop(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
-    """Day counts of the topic's messages by publisher stamp, dropping messages that arrive after the
-    one-hour watermark has closed their day."""
-    return late_day_counts(spark, f"{data_dir}/topic_log.parquet", scratch_dir(spark, "late_drop"), delay)
+def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day counts of the topic's messages by publisher stamp; messages that arrive over an hour after their day ended are
+    left out and counted apart."""
+    return late_day_counts(spark, f"{data_dir}/topic_log.parquet", scratch_dir(spark, "late_drop"))

@@ -73,14 +73,14 @@ def test_clean_csv_matches_python_csv(spark, tables):
 
 
 def test_publishing_reports_its_count(spark, tables, caplog, monkeypatch):
-    records, columns = landing.clean_records(spark.read.parquet(f"{tables}/export_lines.parquet"), missing=None)
+    exports = landing.clean_records(spark.read.parquet(f"{tables}/export_lines.parquet"), missing=None)
     caplog.set_level("INFO", logger=landing.__name__)
-    sent = landing.publish_records(records, columns, landing.scratch_dir(spark, "counted") + "/topic")
-    assert sent == records.count() > 0
+    sent = landing.publish_records(exports.records, exports.columns, landing.scratch_dir(spark, "counted") + "/topic")
+    assert sent == exports.records.count() > 0
     assert f"published {sent} messages" in caplog.text
-    monkeypatch.setattr(landing, "publish", lambda *args: sent - 1)
+    monkeypatch.setattr(landing, "publish", lambda *args, **options: sent - 1)
     with pytest.raises(RuntimeError, match="published"):
-        landing.publish_records(records, columns, "unused")
+        landing.publish_records(exports.records, exports.columns, "unused")
 
 
 def test_publish_csv_messages_match_records(spark, tables):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators.landing import land_messages
 from tripline.operators.publishing import encode_json, stamp_ingestion
-from tripline.plans.landing import clean_records, publish_records, write_clean_csv
+from tripline.plans.landing import clean_records, publish_records, write_clean_files
 from tripline.schemas import BRONZE_COLUMNS, TEXT_FIELDS
 from tripline.sources.csvfiles import read_csv, write_csv
 from tripline.sources.exports import check_headers, export_records, header_table
@@ -62,9 +62,9 @@ def test_header_checks(spark):
 def test_clean_csv_files_read_back_unchanged(spark):
     # Made-up export lines with quoting, commas, non-ASCII text and a short row.
     lines = lines_df(spark, {"x.csv": ["Trip ID,Company,Fare", 't1,"Elm, ""Oak"" Cab",  12.5 ', "t2,Año,", "t3"]})
-    records, columns = clean_records(lines, missing="")
+    exports = clean_records(lines, missing="")
     out = scratch_dir(spark, "test-clean") + "/csv"
-    write_clean_csv(records, columns, out)
+    write_clean_files(exports, out)
     back = read_csv(spark, f"{out}/file_name=x.csv", "trip_id string, company string, fare string")
     assert sorted(tuple(r) for r in back.collect()) == [
         ("t1", 'Elm, "Oak" Cab', "  12.5 "),
@@ -91,9 +91,9 @@ def test_publish_and_land_round_trip(spark):
 
 def test_publish_records_counts(spark):
     lines = lines_df(spark, {"x.csv": ["Trip ID,Fare", "t1,1", "", "t1,1"]})
-    records, columns = clean_records(lines, missing=None)
+    exports = clean_records(lines, missing=None)
     topic = scratch_dir(spark, "test-publish") + "/topic"
-    assert publish_records(records, columns, topic) == 2
+    assert publish_records(exports.records, exports.columns, topic) == 2
     assert read_topic(spark, topic).count() == 2
 
 

@@ -16,7 +16,7 @@ _MODULES = (landing, trips, duty, audits, upkeep, estimates, models, monitors)
 _NAMES = (
     # landing
     "normalize_headers", "clean_csv", "publish_csv", "csv_to_bronze", "bronze_ingest", "bronze_backfill", "stream_ingest_progress",
-    "short_trips", "short_trips_preview",
+    "short_trips", "short_trips_preview", "raw_table_sql",
     # cleaned trips and reports
     "typed_trips", "silver_trips", "daily_trip_summary", "company_daily_revenue", "payment_mix_monthly",
     "payment_pivot", "trip_seconds_histogram", "company_month_rank", "revenue_cube", "rolling_company_revenue",

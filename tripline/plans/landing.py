@@ -4,6 +4,7 @@ backfill, and the SQL over the raw table."""
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from tripline.operators.materialize import materialize
 from tripline.operators.publishing import encode_json, stamp_ingestion
 from tripline.schemas import BRONZE_COLUMNS, TEXT_FIELDS, TRIP_FIELDS
 from tripline.sources.bronze import read_bronze, write_bronze
-from tripline.sources.csvfiles import write_csv
+from tripline.sources.csvfiles import partition_name, write_csv
+from tripline.sources.exportfiles import read_export_lines
 from tripline.sources.exports import check_headers, export_records, header_columns, header_table
 from tripline.sources.tables import read_table, scratch_dir
 from tripline.sources.topic import publish, read_topic
-from tripline.streaming.ingest import ingest_until_idle
+from tripline.streaming.ingest import drain, ingest_until_idle, start_ingest
 
 TOPIC_NAME = "driver_telemetry"
 _LOG = logging.getLogger(__name__)
@@ -33,23 +35,42 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_table(read_table(spark, data_dir, "export_lines"))
 
 
-def clean_records(lines: DataFrame, missing: str | None = "") -> tuple[DataFrame, list[str]]:
+@dataclass(frozen=True)
+class Exports:
+    """The records of some export files: ``records`` has ``file_name``, ``line_no`` and all ``columns`` that any file
+    has; ``headers`` tells which of them each file has itself."""
+
+    records: DataFrame
+    columns: list[str]
+    headers: DataFrame
+
+
+def clean_records(lines: DataFrame, missing: str | None = "") -> Exports:
     """Records of all export files under normalised names, after checking every header.
 
-    The header table (one row per file) is materialised once, so checking it, listing its names and
-    joining it to the data lines do not each scan the export lines again. Returns the records
-    (``file_name``, ``line_no`` and every normalised column) and the column names.
+    Headers (one row per file) and records are written once, so checks, counts, the cleaned files and the messages do
+    not each parse the export lines again.
     """
     headers = materialize(header_table(lines))
     check_headers(headers)
     columns = header_columns(headers)
-    return export_records(lines, columns, missing=missing, headers=headers), columns
+    return Exports(materialize(export_records(lines, columns, missing=missing, headers=headers), "records"), columns, headers)
 
 
-def write_clean_csv(records: DataFrame, columns: list[str], out_dir: str) -> None:
-    """One cleaned CSV folder per export file (``file_name=<name>/``), header first, quoted so every
-    value reads back unchanged."""
-    write_csv(records.select("file_name", *columns), out_dir, partition_by=("file_name",), quote_all=True)
+def write_clean_files(exports: Exports, out_dir: str) -> None:
+    """One cleaned CSV per export file under ``file_name=<name>/``: its own columns in their order, header first, rows in
+    line order, every value quoted so that it reads back unchanged. A large file may take several parts, each with the
+    header. Files with the same columns are written together; a file without records keeps its header."""
+    spark, order = exports.records.sparkSession, ["file_name", "line_no"]
+    filled = exports.records.select("file_name").distinct()
+    for (names,) in exports.headers.select("clean_names").distinct().collect():
+        files = exports.headers.where(F.col("clean_names") == F.array(*map(F.lit, names))).select("file_name")
+        rows = exports.records.join(files, "file_name", "left_semi").repartitionByRange(*order).sortWithinPartitions(*order)
+        cells = [F.coalesce(name, F.lit("")).alias(name) for name in names]
+        write_csv(rows.select("file_name", *cells), out_dir, mode="append", partition_by=("file_name",), quote_all=True)
+        for (file,) in files.join(filled, "file_name", "left_anti").collect():
+            only_header = spark.createDataFrame([], ", ".join(f"`{name}` string" for name in names))
+            write_csv(only_header, f"{out_dir}/file_name={partition_name(file)}", quote_all=True)
 
 
 def clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,20 +78,60 @@ def clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cleaned files go to a fresh folder; the result is the cleaned records keyed by file and line.
     """
-    lines = read_table(spark, data_dir, "export_lines")
-    records, columns = clean_records(lines, missing="")
-    write_clean_csv(records, columns, scratch_dir(spark, "clean_csv") + "/csv")
-    return records.select("file_name", "line_no", *[F.col(c) if c in columns else F.lit("").alias(c) for c in TRIP_FIELDS])
+    exports = clean_records(read_table(spark, data_dir, "export_lines"))
+    write_clean_files(exports, scratch_dir(spark, "clean_csv") + "/csv")
+    cells = [F.col(c) if c in exports.columns else F.lit("").alias(c) for c in TRIP_FIELDS]
+    return exports.records.select("file_name", "line_no", *cells)
+
+
+def clean_files(spark: SparkSession, path: str, out_dir: str) -> None:
+    """Clean the export CSV files at ``path`` into the new folder ``out_dir``, as :func:`clean_csv` does for a table."""
+    write_clean_files(clean_records(read_export_lines(spark, path)), out_dir)
 
 
-def publish_records(records: DataFrame, columns: list[str], topic_location: str, session_time_zone: str = "UTC") -> int:
+def publish_records(
+    records: DataFrame, columns: list[str], topic_location: str, session_time_zone: str = "UTC", topic: str = TOPIC_NAME, **backend: str
+) -> int:
     """Stamp each record, encode it as one JSON object (NULLs kept) and publish it. Logs and returns the number
     of messages sent, and raises if it is not the number of records."""
     stamped = stamp_ingestion(records.select(*columns), session_time_zone=session_time_zone)
-    sent, expected = publish(encode_json(stamped), topic_location, TOPIC_NAME), records.count()
+    sent, expected = publish(encode_json(stamped), topic_location, topic, **backend), records.count()
     if sent != expected:
         raise RuntimeError(f"published {sent} messages for {expected} records")
-    _LOG.info("published %d messages to %s", sent, TOPIC_NAME)
+    _LOG.info("published %d messages to %s", sent, topic)
+    return sent
+
+
+def replay_files(
+    spark: SparkSession,
+    path: str,
+    topic: str,
+    table_path: str,
+    checkpoint: str,
+    clean_dir: str | None = None,
+    backend: str = "parquet",
+    trigger: str = "5 seconds",
+    **options: str,
+) -> int:
+    """Publish the export CSV files at ``path`` while the ingest, started before the first message, lands them in the raw
+    table. Returns the number of messages published, once all of them have landed and the ingest has stopped.
+
+    ``topic`` is a folder, or a Kafka topic with ``backend="kafka"``. With ``clean_dir`` the cleaned files are kept there.
+    Missing cells are published as ''. If publishing fails, the ingest stops between two batches; started again with the
+    same checkpoint, it lands what is still on the topic.
+    """
+    if backend == "parquet":
+        # The stream takes the topic's layout from what is there when it starts.
+        publish(spark.createDataFrame([], "value binary"), topic, TOPIC_NAME)
+    ingest = start_ingest(spark, topic, table_path, checkpoint, trigger=trigger, backend=backend, **options)
+    try:
+        exports = clean_records(read_export_lines(spark, path))
+        if clean_dir:
+            write_clean_files(exports, clean_dir)
+        zone, name = spark.conf.get("spark.sql.session.timeZone"), topic if backend == "kafka" else TOPIC_NAME
+        sent = publish_records(exports.records, exports.columns, topic, zone, name, backend=backend, **options)
+    finally:
+        drain(ingest)
     return sent
 
 
@@ -83,10 +144,9 @@ def decoded_messages(spark: SparkSession, topic_location: str, fields=TEXT_FIELD
 def publish_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every cleaned export record as one stamped, keyless JSON message; the result is the
     published messages decoded. The published count is read back from the write itself and logged."""
-    lines = read_table(spark, data_dir, "export_lines")
-    records, columns = clean_records(lines, missing=None)
+    exports = clean_records(read_table(spark, data_dir, "export_lines"), missing=None)
     topic = scratch_dir(spark, "publish_csv") + "/topic"
-    publish_records(records, columns, topic, spark.conf.get("spark.sql.session.timeZone"))
+    publish_records(exports.records, exports.columns, topic, spark.conf.get("spark.sql.session.timeZone"))
     return decoded_messages(spark, topic)
 
 
@@ -97,11 +157,9 @@ def csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     must equal the rows landed.
     """
     work = scratch_dir(spark, "csv_to_bronze")
-    lines = read_table(spark, data_dir, "export_lines")
-    records, columns = clean_records(lines, missing=None)
-    cleaned = records.select("file_name", "line_no", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
-    write_clean_csv(cleaned, columns, f"{work}/csv")
-    sent = publish_records(records, columns, f"{work}/topic", spark.conf.get("spark.sql.session.timeZone"))
+    exports = clean_records(read_table(spark, data_dir, "export_lines"), missing=None)
+    write_clean_files(exports, f"{work}/csv")
+    sent = publish_records(exports.records, exports.columns, f"{work}/topic", spark.conf.get("spark.sql.session.timeZone"))
     ingest_until_idle(spark, f"{work}/topic", f"{work}/bronze", f"{work}/checkpoint", trigger="available_now")
     table = read_bronze(spark, f"{work}/bronze")
     landed = table.count()
@@ -168,6 +226,25 @@ def run_sql(spark: SparkSession, table: DataFrame, view: str, sql: str) -> DataF
     return spark.sql(sql)
 
 
+# How each payment type is written, with its rows and taxis.
+PAYMENT_TYPES_SQL = """
+SELECT payment_type, COUNT(*) AS landed_rows, COUNT(DISTINCT taxi_id) AS taxis
+FROM bronze_trips
+GROUP BY payment_type
+"""
+
+
+def query_table(spark: SparkSession, path: str, statement: str, fmt: str = "parquet") -> DataFrame:
+    """Answer any SQL statement over the raw table at ``path``, which the statement calls ``bronze_trips``. An invalid
+    statement fails with Spark's own error."""
+    return run_sql(spark, read_bronze(spark, path, fmt), "bronze_trips", statement)
+
+
+def raw_table_sql(spark: SparkSession, data_dir: str, statement: str = PAYMENT_TYPES_SQL) -> DataFrame:
+    """Answer ``statement`` over the raw table, by default the rows and taxis of each payment type as written."""
+    return query_table(spark, f"{data_dir}/bronze_trips.parquet", statement)
+
+
 def short_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Miles, as stored text, of every raw-table trip shorter than 100 seconds, answered in SQL."""
     return run_sql(spark, read_table(spark, data_dir, "bronze_trips"), "bronze_trips", SHORT_TRIPS_SQL)

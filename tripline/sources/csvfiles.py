@@ -46,6 +46,11 @@ READ_OPTIONS = {
 }
 
 
+def partition_name(value: str) -> str:
+    """``value`` as Spark spells it in the name of a partition folder."""
+    return "".join(f"%{ord(c):02X}" if c in "\"#%'*/:=?\\{[]^\x7f" or c < " " else c for c in value)
+
+
 def write_csv(
     df: DataFrame,
     path: str,

@@ -23,3 +23,15 @@ def test_cli_lists_every_job():
     assert len(names) >= 60
     assert all(callable(f) for f in names.values())
     assert os.path.basename(main.__code__.co_filename) == "__main__.py"
+
+
+def test_steps_take_paths(spark, tmp_path, capsys):
+    (tmp_path / "trips.csv").write_text("Trip ID,Fare\nt1,5\nt2,7\n")
+    files, topic, table, checkpoint, clean = (str(tmp_path / name) for name in ("trips.csv", "topic", "table", "checkpoint", "clean"))
+    main(["clean", files, clean])
+    assert spark.read.option("header", True).csv(f"{clean}/file_name=trips.csv").columns == ["trip_id", "fare"]
+    main(["publish", files, topic])
+    main(["ingest", topic, table, checkpoint, "--once"])
+    main(["sql", table, "SELECT concat('rows: ', count(*)) AS n FROM bronze_trips WHERE fare > 4"])
+    printed = capsys.readouterr().out
+    assert "published 2 messages" in printed and "rows: 2" in printed

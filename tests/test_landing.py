@@ -166,3 +166,15 @@ def test_read_raw_csv(spark, tmp_path):
     path.write_text('a,b,c\n1,,""\n1,"x ""y"", z",3\n1,2\n1,2,3,4\n', encoding="utf-8")
     rows = [tuple(r) for r in read_raw_csv(spark, str(path)).collect()]
     assert rows == [("1", "", ""), ("1", 'x "y", z', "3"), ("1", "2", ""), ("1", "2", "3")]
+
+
+def test_exported_trips_keep_line_breaks(spark, tmp_path):
+    from tripline.plans.audits import export_typed_csv
+    from tripline.plans.trips import cleaned
+
+    # Made-up company names with line breaks, quotes and backslashes.
+    rows = spark.createDataFrame([("t1", 'A\nB "x"', ""), ("t2", "C\r\nD\\", None), ("t3", "\n", "y")], "trip_id string, company string, payment_type string")
+    extra = {c: F.lit(None).cast("string") for c in TEXT_FIELDS if c not in rows.columns}
+    raw = rows.withColumns(extra).withColumn("kafka_record_timestamp", F.lit("2024-07-01").cast("timestamp"))
+    raw.write.parquet(f"{tmp_path}/bronze_trips.parquet")
+    assert sorted(map(str, export_typed_csv(spark, str(tmp_path)).collect())) == sorted(map(str, cleaned(spark, str(tmp_path)).collect()))

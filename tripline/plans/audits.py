@@ -336,6 +336,10 @@ def bronze_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = 1
     return read_version(spark, root, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
+#: Rows in one exported CSV file.
+EXPORT_ROWS = 500_000
+
+
 def export_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned trip table as a CSV folder with a header (replacing any earlier export) and
     read it back with the cleaned table's types."""
@@ -343,5 +347,6 @@ def export_typed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     silver = cleaned(spark, data_dir)
     path = scratch_dir(spark, "export_typed_csv") + "/csv"
-    write_csv(silver, path, mode="overwrite")
-    return read_csv(spark, path, silver.schema).select(*SILVER_COLUMNS)
+    # Values may hold line breaks, so a reader takes each file whole; this bounds the files.
+    write_csv(silver, path, mode="overwrite", max_records=EXPORT_ROWS)
+    return read_csv(spark, path, silver.schema, multi_line=True).select(*SILVER_COLUMNS)

@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.plans import audits, duty, estimates, landing, models, trips, upkeep
+from tripline.plans import audits, duty, estimates, landing, models, recovery, trips, upkeep
 from tripline.streaming import monitors
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (landing, trips, duty, audits, upkeep, estimates, models, monitors)
+_MODULES = (landing, trips, duty, audits, upkeep, recovery, estimates, models, monitors)
 
 _NAMES = (
     # landing
@@ -27,7 +27,7 @@ _NAMES = (
     "stamp_format_audit", "schema_drift_keys", "id_format_check", "late_messages", "ingestion_lag",
     "topic_bronze_overlap", "quarantine_bad_messages", "csv_scan_inferred", "bronze_partition_counts",
     "duplicate_trip_report", "column_null_profile", "republish_bronze", "bronze_compaction", "export_typed_csv",
-    "silver_merge", "gold_refresh", "trip_time_format_audit", "numeric_text_audit", "bronze_partition_files",
+    "silver_merge", "gold_refresh", "recover_quarantined", "trip_time_format_audit", "numeric_text_audit", "bronze_partition_files",
     # estimates
     "approx_distinct_taxis", "approx_fare_quantiles", "approx_heavy_taxis", "sample_trips_by_company",
     # models

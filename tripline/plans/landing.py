@@ -102,6 +102,14 @@ def publish_records(
     return sent
 
 
+def publish_files(spark: SparkSession, path: str, topic: str, backend: str = "parquet", **options: str) -> int:
+    """Publish the records of the export CSV files at ``path`` and return their number. ``topic`` is a folder, or a Kafka
+    topic with ``backend="kafka"``; missing cells are published as ''."""
+    exports = clean_records(read_export_lines(spark, path))
+    zone, name = spark.conf.get("spark.sql.session.timeZone"), topic if backend == "kafka" else TOPIC_NAME
+    return publish_records(exports.records, exports.columns, topic, zone, name, backend=backend, **options)
+
+
 def replay_files(
     spark: SparkSession,
     path: str,
@@ -125,11 +133,9 @@ def replay_files(
         publish(spark.createDataFrame([], "value binary"), topic, TOPIC_NAME)
     ingest = start_ingest(spark, topic, table_path, checkpoint, trigger=trigger, backend=backend, **options)
     try:
-        exports = clean_records(read_export_lines(spark, path))
         if clean_dir:
-            write_clean_files(exports, clean_dir)
-        zone, name = spark.conf.get("spark.sql.session.timeZone"), topic if backend == "kafka" else TOPIC_NAME
-        sent = publish_records(exports.records, exports.columns, topic, zone, name, backend=backend, **options)
+            clean_files(spark, path, clean_dir)
+        sent = publish_files(spark, path, topic, backend, **options)
     finally:
         drain(ingest)
     return sent

@@ -57,9 +57,12 @@ def write_csv(
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
     quote_all: bool = False,
+    max_records: int | None = None,
 ) -> None:
-    """Write ``df`` as a CSV folder with a header line in every part file."""
+    """Write ``df`` as a CSV folder with a header line in every part file, of at most ``max_records`` rows if given."""
     writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    if max_records:
+        writer = writer.option("maxRecordsPerFile", max_records)
     if quote_all:
         writer = writer.option("quoteAll", "true")
     if partition_by:

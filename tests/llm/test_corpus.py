@@ -6,11 +6,13 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from fractions import Fraction
 from itertools import islice
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from tripline.llm.licenses import scan_licenses
 from tripline.llm.mixture import mix_sources, schedule
 from tripline.llm.quality import apply_quality, fit_quality
 from tripline.llm.repeats import remove_repeats
-from tripline.llm.tokens import WordEncoder, token_digests
+from tripline.llm.tokens import WordEncoder, token_digests, write_tokens
 from tripline.llm.tools import link_tool_calls
 from tripline.llm.warc import arc_records, parse_arc, read_warc, write_warc
 from tripline.sources.tables import scratch_dir
@@ -198,6 +200,11 @@ def test_license_phrases(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_without_training_texts_nothing_is_known(spark):
+    rows = score_texts(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), F.lit(True)).collect()
+    assert {r["doc_id"]: (r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows} == {1: (3, 0, 0), 2: (1, 0, 0)}
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, empty):
     rng = random.Random(5)
     tongues = [[f"{c}{i}" for i in range(60)] for c in "xyz"]
@@ -231,6 +238,22 @@ def test_words_encode_like_whole_texts():
     assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == [w.ids for w in whole]
 
 
+def test_files_of_a_token_folder_ascend_and_checksums_hold(spark):
+    folder = scratch_dir(spark, "test-tokens")
+    texts = [(i, "Some words, twice. " * (1 + i % 50 * i)) for i in range(400)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(8)
+    write_tokens(df, folder, path)
+    local = f"{folder}/blocks".removeprefix("file:")
+    ids = [i for name in sorted(os.listdir(local)) if name.endswith(".parquet") for row in pq.read_table(f"{local}/{name}")["doc_ids"].to_pylist() for i in row]
+    assert ids == list(range(400))
+    whole = WordEncoder(path).encoder
+    got = {r["doc_id"]: r["ids_crc32"] for r in token_digests(df).collect()}
+    for i in (0, 1, 77, 399):
+        expected = np.array(whole.encode(texts[i][1], add_special_tokens=False).ids + [1], "<u4").tobytes()
+        assert got[i] == zlib.crc32(expected)
+
+
 def test_token_folder_keeps_order_and_length(docs, empty):
     rows = sorted(token_digests(docs).collect(), key=lambda r: r["start"])
     assert [r["doc_id"] for r in rows] == sorted((i for i, _ in _texts()), key=lambda i: (i is not None, i or 0))

@@ -226,7 +226,7 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, rounds:
             F.max("doc_id").alias("doc_id"),
             F.max("held_out").alias("held_out"),
             F.max("n_tokens").alias("n_tokens"),
-            F.sum("n_known").alias("n_known"),
+            F.sum(F.col("n_known") if total else F.lit(0)).cast("long").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             (F.sum("base_score") + F.sum("inside")).alias("base_score"),
             (F.sum("score") + F.sum("inside")).alias("score"),

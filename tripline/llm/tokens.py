@@ -178,8 +178,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
         base[r["part"]], before = before, before + r["n"]
     book = spark.range(1).select(F.lit(bytearray(lengths.tobytes())).alias("lengths"))
     book.write.parquet(f"{folder}/codebook")
-    blocks = ids.mapInArrow(_write_blocks(lengths, base), _BLOCK).sortWithinPartitions("part", "start")
-    blocks.write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
+    # Every part becomes a file of its own, so that the files in name order hold ascending documents.
+    blocks = ids.mapInArrow(_write_blocks(lengths, base), _BLOCK).repartitionById(max(base, default=0) + 1, "part")
+    blocks.sortWithinPartitions("start").write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
 def _read_blocks(lengths: bytes):

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.operators.materialize import materialize
+
 #: Shorter payloads are stored again rather than referred to.
 LEAST_REVISIT = 1000
 #: Payload bytes in one WARC file.
@@ -109,7 +111,11 @@ def arc_records(files: DataFrame, rank_header: str = "X-Archive-Rank") -> DataFr
 def find_revisits(records: DataFrame) -> DataFrame:
     """(record_id, refers_to): of records with equal payloads of ``LEAST_REVISIT`` bytes or more, all but the one
     of highest rank (then record_id) refer to that one."""
-    long = records.where(F.length("payload") >= LEAST_REVISIT).select("record_id", "rank", "digest")
+    return _revisits(records.select("record_id", "rank", "digest", F.length("payload").alias("size")))
+
+
+def _revisits(sizes: DataFrame) -> DataFrame:
+    long = sizes.where(F.col("size") >= LEAST_REVISIT)
     first = long.groupBy("digest").agg(F.max(F.struct("rank", "record_id")).alias("m"), F.count(F.lit(1)).alias("n"))
     first = first.where("n > 1").select("digest", F.col("m.record_id").alias("refers_to"))
     return long.join(first, "digest").where("record_id <> refers_to").select("record_id", "refers_to")
@@ -117,8 +123,10 @@ def find_revisits(records: DataFrame) -> DataFrame:
 
 def write_warc(records: DataFrame, folder: str) -> None:
     """Write ``records`` as gzipped WARC 1.1 files; a record with an equal payload elsewhere becomes a revisit."""
-    revisits = find_revisits(records)
-    rows = records.join(revisits, "record_id", "left")
+    sizes = materialize(records.select("record_id", "rank", "digest", F.length("payload").alias("size")), "record_sizes")
+    files = max(1, -(-(sizes.agg(F.sum("size")).first()[0] or 0) // FILE_BYTES))
+    # Payloads are dealt to their files first; the join then only brings the few revisits to them.
+    rows = records.repartition(files, "record_id").join(_revisits(sizes).hint("shuffle_hash"), "record_id", "left")
     revisit = F.col("refers_to").isNotNull()
     block = F.when(revisit, F.col("http")).otherwise(F.concat("http", "payload"))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
@@ -136,10 +144,8 @@ def write_warc(records: DataFrame, folder: str) -> None:
         line("Content-Length", F.length(block).cast("string")),
         F.lit("\r\n"),
     )
-    total = records.agg(F.sum(F.length("payload"))).first()[0] or 0
-    files = max(1, -(-total // FILE_BYTES))
-    text = rows.select("record_id", F.concat(head.cast("binary"), block).cast("string").alias("value"))
-    text.repartition(files, "record_id").select("value").write.text(folder, compression="gzip", lineSep=_END)
+    text = rows.select(F.concat(head.cast("binary"), block).cast("string").alias("value"))
+    text.write.text(folder, compression="gzip", lineSep=_END)
 
 
 def _parse_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from tripline.llm.contamination import find_benchmark_passages, without_benchmar
 from tripline.llm.hmm import score_texts
 from tripline.llm.huffman import canonical, code_lengths, pack, unpack
 from tripline.llm.jaccard import similar_documents
-from tripline.llm.licenses import scan_licenses
+from tripline.llm.licenses import NOTICES, PHRASES, scan_licenses
 from tripline.llm.mixture import mix_sources, schedule
 from tripline.llm.quality import apply_quality, fit_quality
 from tripline.llm.repeats import remove_repeats
@@ -200,6 +200,43 @@ def test_license_phrases(spark, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_license_notices_against_a_plain_alignment(spark):
+    """Labels of made-up texts: notices whole, with words added, lost, shuffled or repeated, and in a very long text."""
+    rng, texts = random.Random(6), []
+    for _, notice in NOTICES:
+        words = notice.split()
+        shuffled = rng.sample(words, len(words))
+        for other in (words, words[: len(words) // 2], shuffled, words[:6] + ["indeed"] + words[6:], words[1:], words[:4] * 3):
+            texts.append(" ".join(["It", "is", *other, "so."]))
+    texts += ["under the under the MIT license", "filler word " * 50_000 + "released under the MIT license", "the mit " * 3000]
+
+    def pairs(words):
+        return list(zip(words, words[1:]))
+
+    expected = []
+    for text in texts:
+        own, labels = pairs(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())), set()
+        for label, notice in NOTICES:
+            wanted = pairs(notice.split())
+            # The longest common subsequence within a window that leaves room for a few words more.
+            for at in [i for i, p in enumerate(own) if p in wanted[: len(wanted) // 4 + 1]][:50]:
+                part, row = own[at : at + len(wanted) + 3], [0] * (len(wanted) + 1)
+                for p in part:
+                    new = [0]
+                    for j, q in enumerate(wanted):
+                        new.append(row[j] + 1 if p == q else max(row[j + 1], new[j]))
+                    row = new
+                if row[-1] >= 0.8 * len(wanted):
+                    labels.add(label)
+        joined = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()))
+        labels |= {label for phrase, label in PHRASES.items() if f" {phrase} " in f" {joined} "}
+        expected.append(",".join(sorted(labels)))
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, label string")
+    got = {r["doc_id"]: r["labels"] for r in scan_licenses(df).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+    assert expected[-3:] == ["", "mit", ""]
+
+
 def test_without_training_texts_nothing_is_known(spark):
     rows = score_texts(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), F.lit(True)).collect()
     assert {r["doc_id"]: (r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows} == {1: (3, 0, 0), 2: (1, 0, 0)}

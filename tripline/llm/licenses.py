@@ -3,11 +3,13 @@
 Every pair of neighbouring words in every text is joined by hash with the places where that pair
 stands in a notice. A hit votes for a diagonal: its place in the text less its place in the notice. Words copied
 in a row vote for one diagonal, and a word added or lost moves the votes to a neighbouring one. Neighbouring
-diagonals are merged, and a span counts when enough of the notice's pairs voted for it.
+diagonals are merged. A merged span with enough of the notice's pairs is then verified: only pairs that stand in the
+notice's own order count.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +24,50 @@ from tripline.llm.words import mix, word_blocks
 
 #: Phrases that count wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Opening sentences of common notices; a span may differ in some words.
+#: Short references to common licenses, and the notices that their texts ask to be kept; a span may differ in some words.
 NOTICES = [
     ("apache-2.0", "licensed under the apache license version 2 0"),
     ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("gpl-3.0", "licensed under the gnu general public license version 3"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
     ("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    (
+        "apache-2.0",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at "
+        "http www apache org licenses license 2 0 unless required by applicable law or agreed to in writing software "
+        "distributed under the license is distributed on an as is basis without warranties or conditions of any kind",
+    ),
+    (
+        "mit",
+        "to deal in the software without restriction including without limitation the rights to use copy modify merge "
+        "publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+        "furnished to do so subject to the following conditions",
+    ),
+    (
+        "bsd",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+        "disclaimer redistributions in binary form must reproduce the above copyright notice",
+    ),
+    (
+        "gpl",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+        "license as published by the free software foundation",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+        "granted provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    (
+        "mpl-2.0",
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+    ),
+    (
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+    ),
 ]
 SHARE = 0.8
 DRIFT = 2
@@ -76,6 +113,20 @@ def _template_rows() -> list[tuple[int, int, int, int, str, bool]]:
     return out
 
 
+def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many different pairs of the notice each span holds in the notice's own order: the longest rising run of places."""
+    for batch in batches:
+        votes = []
+        for hits in batch.column("hits").to_pylist():
+            ends: list[int] = []
+            # Of equal places in the text, the later place in the notice comes first, so that only one of them counts.
+            for hit in sorted(hits, key=lambda h: (h["at"], -h["place"])):
+                at = bisect_left(ends, hit["place"])
+                ends[at : at + 1] = [hit["place"]]
+            votes.append(len(ends))
+        yield batch.drop_columns(["hits"]).append_column("votes", pa.array(votes, pa.int64()))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """License phrases and notices in every row of ``docs`` (doc_id, text).
 
@@ -88,22 +139,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     schema = "hash long, template int, place long, pairs long, label string, phrase boolean"
     templates = F.broadcast(spark.createDataFrame(_template_rows(), schema))
     rolled = docs.select("doc_id", "text").mapInArrow(_roll, "row long, doc_id long, at long, hash long")
-    votes = (
-        rolled.join(templates, "hash")
-        .groupBy("row", "doc_id", "template", "pairs", "label", "phrase", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.countDistinct("place").alias("votes"))
-    )
+    hits = rolled.join(templates, "hash").withColumn("diagonal", F.col("at") - F.col("place"))
+    key = ["row", "doc_id", "template", "pairs", "label", "phrase"]
+    votes = hits.groupBy(*key, "diagonal").agg(F.collect_list(F.struct("at", "place")).alias("hits"))
     # A phrase must stand whole on one diagonal; a notice may drift to the next ones.
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal", 1, -(10**9)).over(along) > DRIFT)
     spans = votes.withColumn("apart", apart.cast("long")).withColumn("span", F.sum("apart").over(along))
-    spans = spans.groupBy("row", "doc_id", "template", "pairs", "label", "phrase", "span").agg(
-        F.min("diagonal").alias("start"), F.sum("votes").alias("votes")
-    )
-    share = F.least(F.col("votes") / F.greatest("pairs", F.lit(1)), F.lit(1.0))
-    found = spans.withColumn("share", share).where(
-        (F.col("template") < 0) | F.when(F.col("phrase"), F.col("votes") == F.col("pairs")).otherwise(F.col("share") >= SHARE)
-    )
+    spans = spans.groupBy(*key, "span").agg(F.min("diagonal").alias("start"), F.flatten(F.collect_list("hits")).alias("hits"))
+    places = F.size(F.array_distinct("hits.place"))
+    whole = (F.col("template") < 0) | F.when(F.col("phrase"), places == F.col("pairs")).otherwise(places >= SHARE * F.col("pairs"))
+    spans = spans.where(whole).select(*key, "start", "hits")
+    schema = "row long, doc_id long, template int, pairs long, label string, phrase boolean, start long, votes long"
+    spans = spans.mapInArrow(_in_order, schema)
+    share = F.col("votes") / F.greatest("pairs", F.lit(1))
+    found = spans.withColumn("share", share).where((F.col("template") < 0) | F.col("phrase") | (F.col("share") >= SHARE))
     base, any_label = F.when(F.col("phrase"), F.col("label")), F.when(F.col("template") >= 0, F.col("label"))
     start = F.when(F.col("phrase"), F.col("start"))
     return (

@@ -6,7 +6,7 @@ equal names, and neighbouring strings mostly share theirs. So a text falls into
 Segments that occur again whole are settled by their hash alone. Only where different segments share a
 name are their suffixes sorted, by prefix hashes that compare ``LENGTH`` bytes in one step, and equal neighbours
 are verified byte by byte. A name that very many segments share would be too much for one sort in memory: its
-strings become rows, which Spark sorts and which then stream by.
+strings become rows of two hashes, which Spark sorts and which then stream by.
 """
 
 from __future__ import annotations
@@ -26,9 +26,17 @@ from tripline.operators.materialize import materialize
 LENGTH = 100
 GRAM = 32
 #: Segments whose suffixes are sorted together.
-SORTED_TOGETHER = 20_000
+SORTED_TOGETHER = 10_000
 #: Bytes of segments with one name above which their strings are sorted as rows.
 CROWDED = 2_000_000
+#: What stands for each byte in the second hash.
+_OTHER_BYTES = np.random.default_rng(11).integers(1, 2**62, 256).astype(np.uint64)
+
+
+def _hashes(data: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
+    """Two independent hashes of the ``LENGTH`` bytes at each place; only equal strings agree in both. One table of
+    prefixes is in memory at a time."""
+    return [PrefixHash(data if other is None else other[data])(place, place + LENGTH) for other in (None, _OTHER_BYTES)]
 
 
 def _segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -109,10 +117,10 @@ def _sort(table: pa.Table) -> pa.Table:
     owner = np.repeat(np.arange(len(parts)), count)
     inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     place = inner + np.repeat(np.cumsum(sizes) - sizes, count)
-    value = PrefixHash(data)(place, place + LENGTH)
+    value, second = _hashes(data, place)
     rank = np.empty(len(parts), np.int64)
     rank[np.lexsort((start, row, doc))] = np.arange(len(parts))
-    order = np.lexsort((inner, rank[owner], value))
+    order = np.lexsort((inner, rank[owner], second, value))
     same = np.flatnonzero(value[order[1:]] == value[order[:-1]])
     found = []
     for at in range(0, len(same), 100_000):
@@ -121,9 +129,7 @@ def _sort(table: pa.Table) -> pa.Table:
         equal = np.ones(len(near), bool)
         for j in range(LENGTH):
             equal &= data[a + j] == data[b + j]
-        if not equal.all():
-            raise ValueError("two different strings have the same hash")
-        found.append(order[near + 1])
+        found.append(order[near[equal] + 1])
     hit = np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
     new = np.ones(len(hit), bool)
     new[1:] = (np.diff(hit) > 1) | (owner[hit[1:]] != owner[hit[:-1]])
@@ -136,39 +142,41 @@ def _sort(table: pa.Table) -> pa.Table:
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every string of ``LENGTH`` bytes in the segments, with its hash and place."""
+    """Both hashes and the place of every string of ``LENGTH`` bytes in the segments."""
     for batch in batches:
         for i in range(len(batch)):
             data = np.frombuffer(batch.column(4)[i].as_buffer(), np.uint8)
-            windows, prefix = np.lib.stride_tricks.sliding_window_view(data, LENGTH), PrefixHash(data)
-            for first in range(0, len(windows), 100_000):
-                at = np.arange(first, min(first + 100_000, len(windows)))
-                same = pa.array(np.full(len(at), i))
-                offsets = pa.py_buffer(np.arange(0, (len(at) + 1) * LENGTH, LENGTH, dtype=np.int32))
-                strings = pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(windows[at].tobytes())])
+            for first in range(0, len(data) - LENGTH + 1, 100_000):
+                part = data[first : first + 100_000 + LENGTH - 1]
+                at = np.arange(len(part) - LENGTH + 1)
+                values = [pa.array(np.asarray(h, np.uint64).view(np.int64)) for h in _hashes(part, at)]
+                at, same = at + first, pa.array(np.full(len(at), i))
                 start = pa.array((at + batch.column(2)[i].as_py()).astype(np.int32))
-                value = pa.array(np.asarray(prefix(at, at + LENGTH), np.uint64).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [value, batch.column(0).take(same), batch.column(1).take(same), start, strings],
-                    ["value", "doc_id", "row", "start", "string"],
+                    [*values, batch.column(0).take(same), batch.column(1).take(same), start], ["value", "second", "doc_id", "row", "start"]
                 )
 
 
 def _found_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All but the first of each string, from rows sorted by hash and place."""
-    value, string = None, np.zeros((1, LENGTH), np.uint8)  # of the row before
+    """Runs of strings that are not the first of their kind, from rows sorted by both hashes and place."""
+    before = None  # the hashes of the row before
     for batch in batches:
         if not len(batch):
             continue
-        values = batch.column(0).to_numpy()
-        strings = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, LENGTH)
-        again = np.concatenate([[value is not None and values[0] == value], values[1:] == values[:-1]])
-        if not (strings == np.concatenate([string, strings[:-1]]))[again].all():
-            raise ValueError("two different strings have the same hash")
-        value, string = values[-1], strings[-1:]
-        start = batch.column(3).to_numpy()[again]
+        values = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+        again = np.ones(len(batch), bool)
+        again[1:] = (values[:, 1:] == values[:, :-1]).all(axis=0)
+        again[0] = before is not None and (values[:, 0] == before).all()
+        before = values[:, -1].copy()
+        row, start = batch.column(3).to_numpy()[again], batch.column(4).to_numpy()[again]
+        order = np.lexsort((start, row))
+        row, start = row[order], start[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (start[1:] > start[:-1] + LENGTH)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(row)) - 1 if len(row) else first
         yield pa.RecordBatch.from_arrays(
-            [batch.column(2).filter(pa.array(again)), pa.array(start), pa.array(start + np.int32(LENGTH))], ["row", "start", "end"]
+            [pa.array(row[first]), pa.array(start[first]), pa.array(start[last] + np.int32(LENGTH))], ["row", "start", "end"]
         )
 
 
@@ -217,11 +225,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     crowded = materialize(sizes.where(F.col("size") > CROWDED).select("name"), "crowded")
     if not crowded.isEmpty():
         parts = materialize(parts, "parts")
-        strings = parts.join(F.broadcast(crowded), "name", "left_semi").select("doc_id", "row", "start", "name", "bytes")
-        strings = strings.mapInArrow(_strings, "value long, doc_id long, row long, start int, string binary")
-        strings = strings.repartition("value").sortWithinPartitions("value", "doc_id", "row", "start")
+        strings = parts.join(crowded, "name", "left_semi").select("doc_id", "row", "start", "name", "bytes")
+        strings = strings.mapInArrow(_strings, "value long, second long, doc_id long, row long, start int")
+        strings = strings.repartition("value").sortWithinPartitions("value", "second", "doc_id", "row", "start")
         copies = copies.unionByName(strings.mapInArrow(_found_before, "row long, start int, end int"))
-        parts = parts.join(F.broadcast(crowded), "name", "left_anti")
+        parts = parts.join(crowded, "name", "left_anti")
     lots = max(1, firsts.count() // SORTED_TOGETHER)
     sorted_lots = parts.groupBy(F.pmod(F.xxhash64("name"), F.lit(lots)).alias("lot"))
     found = sorted_lots.applyInArrow(_sort, "row long, start int, end int").unionByName(copies)

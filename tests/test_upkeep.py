@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tripline.operators.silver import merge_latest, silver_with_record_time
 from tripline.plans import upkeep
 from tripline.plans.landing import bronze_backfill
+from tripline.schemas import BRONZE_COLUMNS
+from tripline.sources.bronze import read_bronze, write_bronze
 from tripline.sources.changes import KeptTable, append_once
 from tripline.sources.tables import read_table, scratch_dir
+from tripline.streaming.backfill import backfill_until_done
 from tests.conftest import normalized_rows
 
 
@@ -104,3 +107,16 @@ def test_refreshed_revenue_equals_revenue_of_merged_trips(spark, sf001):
 def test_backfill_holds_all_rows_and_messages(spark, sf001):
     expected = sum(read_table(spark, sf001, t).count() for t in ("bronze_trips", "topic_log"))
     assert bronze_backfill(spark, sf001).count() == expected
+
+
+def test_ingest_starts_over_without_its_checkpoint(spark, sf0001):
+    raw, log = (read_table(spark, sf0001, t) for t in ("bronze_trips", "topic_log"))
+    work = scratch_dir(spark, "lost")
+    table = f"{work}/bronze"
+    write_bronze(raw.select(*BRONZE_COLUMNS), table, mode="error")
+    log.where("offset % 3 = 0").write.parquet(f"{work}/part")
+    backfill_until_done(spark, f"{work}/part", table, f"{work}/lost")
+    expected = raw.select(*BRONZE_COLUMNS).unionByName(upkeep.land_messages(log)).distinct()
+    for checkpoint in ("new", "newer"):
+        upkeep.restart_ingest(spark, f"{sf0001}/topic_log.parquet", table, f"{work}/{checkpoint}")
+        assert normalized_rows(read_bronze(spark, table).collect()) == normalized_rows(expected.collect())

@@ -16,12 +16,12 @@ from tripline.functions import company_key
 from tripline.operators.landing import land_messages
 from tripline.operators.materialize import materialize
 from tripline.operators.silver import silver_with_record_time
-from tripline.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from tripline.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, PARTITION_COLUMNS, SILVER_COLUMNS
 from tripline.sources.bronze import read_bronze, write_bronze
 from tripline.sources.changes import KeptTable, in_partitions
 from tripline.sources.tables import read_table, scratch_dir
 from tripline.sources.topic import read_topic_stream
-from tripline.streaming.backfill import batch_appender
+from tripline.streaming.backfill import backfill_until_done, batch_appender
 
 RECORD_TIME = "kafka_record_timestamp"
 REVENUE_SCHEMA = "company string, trips bigint, revenue double, tips double, trip_date date"
@@ -104,6 +104,28 @@ def start_tables(spark: SparkSession, raw: DataFrame, work: str) -> tuple[str, K
     return f"{work}/bronze", trips, revenue
 
 
+def drop_repeated_rows(spark: SparkSession, path: str, name: str) -> None:
+    """Keep one of all rows of the raw table at ``path`` that are equal in every column, nulls being equal. Only days that
+    hold such rows are written again. ``name`` is new for each repair; after a stop, the same name completes it."""
+    table = KeptTable(path, BRONZE_SCHEMA, by=PARTITION_COLUMNS, key=RECORD_TIME, spread=("trip_id",))
+
+    def change() -> tuple[DataFrame, DataFrame]:
+        rows = table.read(spark)
+        hashes = [F.xxhash64(*BRONZE_COLUMNS).alias("h1"), F.xxhash64(F.lit(1), *BRONZE_COLUMNS).alias("h2")]
+        seen = rows.select(*PARTITION_COLUMNS, *hashes).groupBy(*PARTITION_COLUMNS, "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
+        days = materialize(seen.where("n > 1").select(*PARTITION_COLUMNS).distinct(), "repeated_days")
+        return days, in_partitions(rows, PARTITION_COLUMNS, days).dropDuplicates()
+
+    table.replace(spark, name, change)
+
+
+def restart_ingest(spark: SparkSession, topic: str, raw_path: str, checkpoint: str, **source: str) -> None:
+    """Recover the ingest after its checkpoint is lost: land the whole topic again on the existing raw table, then drop the
+    rows that earlier runs had landed already. ``checkpoint`` is a new folder; later runs with it land only new messages."""
+    backfill_until_done(spark, topic, raw_path, checkpoint, **source)
+    drop_repeated_rows(spark, raw_path, hashlib.sha1(checkpoint.encode()).hexdigest()[:16])
+
+
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic's trips into the cleaned trip table, replacing only the dates whose trips change."""
     first = silver_with_record_time(read_table(spark, data_dir, "bronze_trips"))

@@ -63,7 +63,7 @@ def append_once(rows: DataFrame, path: str, name: str, partition_by: Sequence[st
 
 @dataclass(frozen=True)
 class KeptTable:
-    """A table partitioned by the column ``by`` and kept up to date by replacing whole partitions.
+    """A table partitioned by the column or columns ``by`` and kept up to date by replacing whole partitions.
 
     Rows have a value in ``key``; a row without one only marks a partition that has no rows left. ``spread`` names the
     columns that split a large partition over several tasks and files.
@@ -71,16 +71,20 @@ class KeptTable:
 
     path: str
     schema: StructType | str
-    by: str
+    by: str | tuple[str, ...]
     key: str
     spread: tuple[str, ...] = ()
 
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        return (self.by,) if isinstance(self.by, str) else self.by
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path).where(F.col(self.key).isNotNull())
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        dealt = rows.repartitionByRange(self.by, *self.spread)
-        dealt.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.by).parquet(self.path)
+        dealt = rows.repartitionByRange(*self.partition_columns, *self.spread)
+        dealt.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_columns).parquet(self.path)
 
     def create(self, rows: DataFrame) -> None:
         """Write the first rows; fails if the table exists."""
@@ -88,27 +92,28 @@ class KeptTable:
 
     def ensure(self, spark: SparkSession) -> None:
         """Start an empty table unless there is one."""
-        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy(self.by).parquet(self.path)
+        spark.createDataFrame([], self.schema).write.mode("ignore").partitionBy(*self.partition_columns).parquet(self.path)
 
     def replace(self, spark: SparkSession, name: str, change: Callable[[], tuple[DataFrame, DataFrame]]) -> DataFrame:
         """Replace some partitions and return their values; all other partitions keep their files.
 
-        ``change`` gives the partitions to replace (a column named as ``by``, repeats allowed) and all rows that they hold
+        ``change`` gives the partitions to replace (columns named as ``by``, repeats allowed) and all rows that they hold
         from now on. It may read this table. It is not asked again when the same ``name`` is repeated right after a stop.
         """
         files = _Files(spark, self.path)
         staged, ready = f"{files.root}/_change", f"{files.root}/_changes/{name}"
         if not files.exists(ready):
             touched, rows = change()
-            held = rows.select(F.col(self.by).alias("_held")).distinct()
-            emptied = touched.select(self.by).distinct().join(held, F.col(self.by).eqNullSafe(F.col("_held")), "left_anti")
+            emptied = in_partitions(touched.select(*self.partition_columns).distinct(), self.by, rows, "left_anti")
             rows.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite").parquet(staged)
             files.mark(ready)
         rows = spark.read.parquet(staged)
         self._write(rows, "overwrite")
-        return rows.select(self.by).distinct()
+        return rows.select(*self.partition_columns).distinct()
 
 
-def in_partitions(rows: DataFrame, by: str, chosen: DataFrame) -> DataFrame:
-    """The rows whose ``by`` is among the values of ``chosen``, a null matching a null."""
-    return rows.join(chosen.select(F.col(by).alias("_chosen")).distinct(), F.col(by).eqNullSafe(F.col("_chosen")), "left_semi")
+def in_partitions(rows: DataFrame, by: str | tuple[str, ...], chosen: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``by`` is among the values of ``chosen``, a null matching a null; with ``left_anti`` all others."""
+    columns = (by,) if isinstance(by, str) else by
+    values = chosen.select(*[F.col(c).alias(f"_chosen_{c}") for c in columns]).distinct()
+    return rows.join(values, [F.col(c).eqNullSafe(F.col(f"_chosen_{c}")) for c in columns], how)

@@ -8,6 +8,7 @@ again by the next, so a lost executor costs at most the stage that runs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.llm.contamination import without_benchmark_passages
 from tripline.llm.jaccard import similar_documents
@@ -17,10 +18,21 @@ from tripline.llm.tokens import token_digests
 from tripline.operators.materialize import materialize
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with only the columns that a stage uses; all others wait in one, so that no name can clash."""
+    return docs.select(*used, F.struct(F.lit(0), *[c for c in docs.columns if c not in used]).alias("_others"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return rows.select(*[F.col(c) if c in used else F.col("_others")[c].alias(c) for c in docs.columns])
+
+
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the text limits and the likelihood-ratio rule."""
+    """Documents that pass the text limits and the likelihood-ratio rule. Null and empty texts do not; repeated rows share
+    their verdict."""
     model = fit_quality(docs, trusted_documents(spark, data_dir))
-    return apply_quality(docs, model).where("kept").select(*docs.columns)
+    return _unpacked(apply_quality(_packed(docs, "doc_id", "text"), model).where("kept"), docs, "doc_id", "text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +50,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document, those of sources below their weight again until the weights hold."""
-    return mix_sources(docs).select(*docs.columns)
+    return _unpacked(mix_sources(_packed(docs, "doc_id", "source")), docs, "doc_id", "source")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

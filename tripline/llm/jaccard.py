@@ -4,8 +4,8 @@ The search keeps a token-group matrix. A document's shingles are dealt into part
 with its content is one token. Two sets that are similar enough differ in at most H shingles, so at most H
 parts differ: the rest are equal tokens. Documents that share tokens are put in groups, the matrix
 lists every group's token union, and the tokens that a document finds in a union bound its overlap with any
-member. Only groups that reach the bound are opened, and their sets are compared in full. The
-bound never rules out a true link.
+member. Only groups that reach the bound are opened: first their token lists are compared pair by pair, then the
+whole sets of those that still qualify. Neither bound rules out a true link.
 
 Equal sets are one node from the start. Large groups are split into blocks, and a block comparison returns a
 spanning forest of its links, so the output grows with the documents and not with their pairs.
@@ -31,7 +31,8 @@ from tripline.operators.materialize import materialize
 WIDTH = 3
 #: Shingles in one block of a group.
 BLOCK_SHINGLES = 400_000
-_SIGNED = "doc_id long, n_shingles long, node long, tokens array<struct<token:long,need:int>>"
+#: Where a set is compared: as a member of its own block, or as a query of another.
+_PLACE = [("block", pa.int64()), ("chunk", pa.int32()), ("node", pa.int64()), ("member", pa.bool_())]
 
 
 def _parts(values: np.ndarray, level: int, t: Fraction) -> tuple[np.ndarray, int]:
@@ -61,52 +62,89 @@ def _shingle_sets(ids: pa.Array, texts: pa.Array, k: int) -> Iterator[tuple[obje
             yield ids[block.rows.start + i].as_py(), np.unique(hashes[cuts[i] : cuts[i + 1]])
 
 
-def _sign(k: int, t: Fraction):
+def _sizes(k: int):
+    """Size and number of each text's set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, seen = -WIDTH * math.log(float(t)), set()
         for batch in batches:
-            ids, sizes, nodes, counts, tokens, needs = [], [], [], [], [], []
-            for doc_id, values in _shingle_sets(batch.column(0), batch.column(1), k):
-                ids.append(doc_id)
-                sizes.append(len(values))
-                nodes.append(_node(values))
-                n = 0
-                if len(values) and nodes[-1] not in seen:
-                    # Copies in one task need their tokens once.
-                    if len(seen) > 1_000_000:
-                        seen.clear()
-                    seen.add(nodes[-1])
-                    level = int(math.log(len(values)) / step + 1e-9)
-                    below = level and int(math.log(len(values) * float(t)) / step - 1e-9) < level
-                    for at in (level, level - 1) if below else (level,):
-                        own, need = _parts(values, at, t)
-                        tokens.append(own)
-                        needs.append(np.full(len(own), need, np.int32))
-                        n += len(own)
-                counts.append(n)
-            flat = np.concatenate([np.zeros(0, np.uint64), *tokens]).view(np.int64)
-            need = np.concatenate([np.zeros(0, np.int32), *needs])
-            pairs = pa.StructArray.from_arrays([pa.array(flat), pa.array(need)], ["token", "need"])
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pairs)
+            found = [(i, len(v), _node(v)) for i, v in _shingle_sets(batch.column(0), batch.column(1), k)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), lists],
-                ["doc_id", "n_shingles", "node", "tokens"],
+                [pa.array([row[c] for row in found], pa.int64()) for c in range(3)], ["doc_id", "n_shingles", "node"]
             )
 
     return run
 
 
-def _sets(k: int):
+def _tokens(k: int, t: Fraction):
+    """Tokens of each text's set, with the number of them that a similar set must share."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step, seen = -WIDTH * math.log(float(t)), set()
         for batch in batches:
-            found = [(_node(v), v.tobytes()) for _, v in _shingle_sets(batch.column(0), batch.column(1), k)]
+            nodes, needs, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+            for _, values in _shingle_sets(batch.column(0), batch.column(1), k):
+                node = _node(values)
+                if not len(values) or node in seen:
+                    continue
+                # Copies in one task need their tokens once.
+                if len(seen) > 1_000_000:
+                    seen.clear()
+                seen.add(node)
+                level = int(math.log(len(values)) / step + 1e-9)
+                below = level and int(math.log(len(values) * float(t)) / step - 1e-9) < level
+                for at in (level, level - 1) if below else (level,):
+                    own, need = _parts(values, at, t)
+                    tokens.append(own)
+                    nodes.append(np.full(len(own), node))
+                    needs.append(np.full(len(own), need, np.int32))
+            flat = np.concatenate(tokens).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([i for i, _ in found], pa.int64()), pa.array([v for _, v in found], pa.binary())], ["node", "values"]
+                [pa.array(flat), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(needs))], ["token", "node", "need"]
             )
 
     return run
 
 
+def _sets(k: int):
+    """The whole set of each text, once for every place in which it is compared."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for i, (_, values) in enumerate(_shingle_sets(batch.column(0), batch.column(1), k)):
+                node = _node(values)
+                places = [p for p in batch.column(2)[i].as_py() if p["node"] == node]
+                if not places or node in seen:
+                    continue
+                seen.add(node)
+                columns = [pa.array([p[c] for p in places], t) for c, t in _PLACE]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array([values.tobytes()] * len(places), pa.binary())], [*(c for c, _ in _PLACE), "values"]
+                )
+
+    return run
+
+
+def _share_enough(table: pa.Table) -> pa.Table:
+    """Rows of a block whose token lists have as many tokens in common with another set as a link needs."""
+    table = table.combine_chunks()
+    node, need = table["node"].to_numpy(), table["need"].to_numpy()
+    lists = [x.values.to_numpy() for x in table["tokens"]]
+    inside = np.flatnonzero(table["member"].to_numpy(zero_copy_only=False))
+    tokens = np.concatenate([np.zeros(0, np.int64), *(lists[i] for i in inside)])
+    order = np.argsort(tokens, kind="stable")
+    owner, tokens = np.repeat(inside, [len(lists[i]) for i in inside])[order], tokens[order]
+    keep = np.zeros(len(node), bool)
+    for i, own in enumerate(lists):
+        low, high = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
+        count = high - low
+        at = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
+        near = np.flatnonzero((np.bincount(owner[at], minlength=len(node)) >= need[i]) & (node != node[i]))
+        keep[near] = True
+        keep[i] |= len(near) > 0
+    return table.select([c for c, _ in _PLACE]).filter(pa.array(keep))
+
+
 def _open(threshold: Fraction):
     """Compare the queries of a block with its members; return each node with the root of its links."""
 
@@ -152,11 +190,11 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     blank text has an empty set and links with nothing. Rows that repeat an id are rows of their own.
     """
     t = Fraction(threshold)
-    signed = materialize(docs.select("doc_id", "text").mapInArrow(_sign(k, t), _SIGNED), "signed")
-    rows = signed.select("doc_id", "n_shingles", "node")
+    texts = docs.select("doc_id", "text")
+    rows = materialize(texts.mapInArrow(_sizes(k), "doc_id long, n_shingles long, node long"), "sizes")
     sets = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
-    tokens = signed.select(F.inline("tokens"), "node").select("token", "node", "need")
-    dealt = tokens.repartition("token").sortWithinPartitions("token", "node")
+    # Texts are cut a second time here: their tokens take more room than the texts and only pass through one shuffle.
+    dealt = texts.mapInArrow(_tokens(k, t), "token long, node long, need int").repartition("token").sortWithinPartitions("token", "node")
     tokens = materialize(dealt.mapInArrow(shared_rows(), "token long, node long, need int, leader long, copy boolean").drop("copy"), "tokens")
     grouped = tokens.groupBy("node").agg(F.min("leader").alias("leader")).join(sets, "node")
     total = grouped.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
@@ -192,11 +230,15 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
             )
         ).alias("chunk"),
     )
-    # Only one text per set is read again, and only for sets that some group has to be opened for.
-    wanted = opened.select("node").distinct().join(members, "node").select(F.col("least").alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
-    values = texts.mapInArrow(_sets(k), "node long, values binary").dropDuplicates(["node"])
-    links = lots.join(values, "node").groupBy("block", "chunk").applyInArrow(_open(t), "a long, b long")
+    # Pairs are held against each other by their tokens first; whole sets are read again only for those that remain.
+    lists = tokens.groupBy("node", "need").agg(F.collect_list("token").alias("tokens"))
+    place = "block long, chunk int, node long, member boolean"
+    near = lots.join(lists, "node").groupBy("block", "chunk").applyInArrow(_share_enough, place).distinct()
+    near = near.join(members.select("node", F.col("least").alias("doc_id")), "node")
+    places = near.groupBy("doc_id").agg(F.collect_list(F.struct("block", "chunk", "node", "member")).alias("places"))
+    values = texts.join(places.hint("merge"), "doc_id").select("doc_id", "text", "places")
+    values = values.mapInArrow(_sets(k), f"{place}, values binary")
+    links = values.groupBy("block", "chunk").applyInArrow(_open(t), "a long, b long")
     roots = connected_components(links)
     least = roots.join(members.select("node", "least"), "node")
     named = least.join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")

@@ -105,6 +105,17 @@ def _tokens(k: int, t: Fraction):
     return run
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """A set as the first six bytes of each number: enough to tell the shingles of one comparison apart."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    out = np.zeros((data.size // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _sets(k: int):
     """The whole set of each text, once for every place in which it is compared."""
 
@@ -119,7 +130,7 @@ def _sets(k: int):
                 seen.add(node)
                 columns = [pa.array([p[c] for p in places], t) for c, t in _PLACE]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array([values.tobytes()] * len(places), pa.binary())], [*(c for c, _ in _PLACE), "values"]
+                    [*columns, pa.array([_packed(values)] * len(places), pa.binary())], [*(c for c, _ in _PLACE), "values"]
                 )
 
     return run
@@ -131,7 +142,7 @@ def _share_enough(table: pa.Table) -> pa.Table:
     node, need = table["node"].to_numpy(), table["need"].to_numpy()
     lists = [x.values.to_numpy() for x in table["tokens"]]
     inside = np.flatnonzero(table["member"].to_numpy(zero_copy_only=False))
-    tokens = np.concatenate([np.zeros(0, np.int64), *(lists[i] for i in inside)])
+    tokens = np.concatenate([np.zeros(0, np.int32), *(lists[i] for i in inside)])
     order = np.argsort(tokens, kind="stable")
     owner, tokens = np.repeat(inside, [len(lists[i]) for i in inside])[order], tokens[order]
     keep = np.zeros(len(node), bool)
@@ -152,7 +163,7 @@ def _open(threshold: Fraction):
         table = table.combine_chunks()
         nodes = table["node"].to_numpy()
         member = table["member"].to_numpy(zero_copy_only=False)
-        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["values"]]
+        sets = [_unpacked(v.as_buffer()) for v in table["values"]]
         inside = np.flatnonzero(member)
         sizes = np.array([len(sets[i]) for i in inside])
         values = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in inside)])
@@ -231,7 +242,8 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
         ).alias("chunk"),
     )
     # Pairs are held against each other by their tokens first; whole sets are read again only for those that remain.
-    lists = tokens.groupBy("node", "need").agg(F.collect_list("token").alias("tokens"))
+    # Half of a token's bits are enough: two tokens that agree in them by chance can only let a pair pass to the sets.
+    lists = tokens.groupBy("node", "need").agg(F.collect_list(F.col("token").bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("tokens"))
     place = "block long, chunk int, node long, member boolean"
     near = lots.join(lists, "node").groupBy("block", "chunk").applyInArrow(_share_enough, place).distinct()
     near = near.join(members.select("node", F.col("least").alias("doc_id")), "node")

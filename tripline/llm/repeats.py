@@ -212,8 +212,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, row long, start int, end int, name long, whole long, inner boolean"
     texts = rows.select("doc_id", "row", F.col("text").cast("string").alias("text"))
     segments = texts.mapInArrow(_cut, schema)
-    dealt = segments.select("name", "whole", "doc_id", "row", "start", "end", "inner").repartition("name")
-    dealt = dealt.sortWithinPartitions("name", "whole", "doc_id", "row", "start")
+    # Start, length and flag travel as one number, in the order of the starts.
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.shiftleft((F.col("end") - F.col("start")).cast("long"), 1)
+    dealt = segments.select("name", "whole", "doc_id", "row", (span + F.col("inner").cast("long")).alias("span"))
+    dealt = dealt.repartition("name").sortWithinPartitions("name", "whole", "doc_id", "row", "span")
+    start, size = F.shiftright("span", 32), F.shiftright("span", 1).bitwiseAND(F.lit(2**31 - 1))
+    dealt = dealt.select(
+        "name", "whole", "doc_id", "row",
+        start.cast("int").alias("start"), (start + size).cast("int").alias("end"), (F.col("span") % 2 == 1).alias("inner"),
+    )
     schema = "name long, whole long, doc_id long, row long, start int, end int, inner boolean, leader long, copy boolean"
     again = materialize(dealt.mapInArrow(shared_rows(copies=True, always="inner"), schema).drop("whole", "leader"), "segments")
     copies = again.where("copy").select("row", "start", "end")

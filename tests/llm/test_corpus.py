@@ -20,7 +20,7 @@ from tripline.llm import repeats
 from tripline.llm.contamination import find_benchmark_passages, without_benchmark_passages
 from tripline.llm.hmm import score_texts
 from tripline.llm.huffman import canonical, code_lengths, pack, unpack
-from tripline.llm.jaccard import similar_documents
+from tripline.llm.jaccard import similar_documents, token_counts
 from tripline.llm.licenses import NOTICES, PHRASES, scan_licenses
 from tripline.llm.mixture import mix_sources, schedule
 from tripline.llm.quality import apply_quality, fit_quality
@@ -331,3 +331,17 @@ def test_archives_round_trip(spark):
     assert bytes(rows["2"]["payload"]) == pages[1][1] and rows["1"]["digest"] == hashlib.sha1(pages[0][1]).hexdigest()
     with pytest.raises(ValueError):
         list(parse_arc(data[:-20]))
+
+
+@pytest.mark.parametrize("threshold", ["0.5", "0.8", "0.9"])
+def test_similar_sets_share_the_tokens_they_must(threshold):
+    t, rng, seen = Fraction(threshold), random.Random(1), 0
+    while seen < 2000:
+        x = {rng.random() for _ in range(rng.randint(1, 120))}
+        y = set(rng.sample(sorted(x), rng.randint(len(x) // 2, len(x)))) | {rng.random() for _ in range(rng.randint(0, len(x) // 4))}
+        if not y or len(x & y) < t * len(x | y):
+            continue
+        seen += 1
+        (size_x, need_x), (size_y, need_y) = token_counts(len(x), t), token_counts(len(y), t)
+        shared = set(sorted(x)[:size_x]) & set(sorted(y)[:size_y])
+        assert min(need_x, need_y) > 0 and len(shared) >= max(need_x, need_y)

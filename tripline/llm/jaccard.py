@@ -1,11 +1,11 @@
 """N-gram Jaccard join: documents whose word-shingle sets are at least ``threshold`` similar.
 
-The search keeps a token-group matrix. A document's shingles are dealt into parts by hash, and each part
-with its content is one token. Two sets that are similar enough differ in at most H shingles, so at most H
-parts differ: the rest are equal tokens. Documents that share tokens are put in groups, the matrix
-lists every group's token union, and the tokens that a document finds in a union bound its overlap with any
-member. Only groups that reach the bound are opened: first their token lists are compared pair by pair, then the
-whole sets of those that still qualify. Neither bound rules out a true link.
+The search keeps a token-group matrix. A document's tokens are the lowest of its shingles by hash: some more than a
+similar set can lack, so two similar sets always have a known number of tokens in common. Documents that share
+tokens are put in groups, the matrix lists every group's token union, and the tokens that a document finds in a union
+bound its overlap with any member. Tokens found in many groups are not looked up as long as the rest still decides. Only
+groups that reach the bound are opened: first their token lists are compared pair by pair, then the whole sets of
+those that still qualify. Neither bound rules out a true link.
 
 Equal sets are one node from the start. Large groups are split into blocks, and a block comparison returns a
 spanning forest of its links, so the output grows with the documents and not with their pairs.
@@ -21,32 +21,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripline.llm.components import connected_components
 from tripline.llm.sorted import shared_rows
 from tripline.llm.words import mix, shingles, white_space, word_blocks
 from tripline.operators.materialize import materialize
 
-#: Size classes grow by this power of 1 / threshold; only sets near a class's lower end need tokens for two.
-WIDTH = 3
+#: A token in more groups than this is looked up only where the others do not decide.
+COMMON = 4
 #: Shingles in one block of a group.
 BLOCK_SHINGLES = 400_000
 #: Where a set is compared: as a member of its own block, or as a query of another.
 _PLACE = [("block", pa.int64()), ("chunk", pa.int32()), ("node", pa.int64()), ("member", pa.bool_())]
 
 
-def _parts(values: np.ndarray, level: int, t: Fraction) -> tuple[np.ndarray, int]:
-    """Tokens of one set for pairs whose smaller set has size class ``level``, and how many of them a
-    similar set must share."""
-    differ = int(float((1 / t) ** (WIDTH * (level + 1))) * float((1 - t) / t) + 1e-6)
-    parts = differ + differ // 8 + 3
-    place = (mix(values ^ np.uint64(level)) % np.uint64(parts)).astype(np.int64)
-    size, content = np.bincount(place, minlength=parts), np.zeros(parts, np.uint64)
-    np.add.at(content, place, values)
-    need = parts - differ - int((size == 0).sum())
-    keep = size > 0 if need > 0 else size >= 0
-    tokens = mix(content + mix(np.arange(parts, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(level)))
-    return tokens[keep], need if need > 0 else parts - differ
+def token_counts(n: int, t: Fraction) -> tuple[int, int]:
+    """How many of the lowest shingles of a set of ``n`` are its tokens, and how many of them every similar set has too.
+
+    A similar set lacks at most ``n - least`` of the shingles. Each token beyond that number is one more in common, as
+    far as the other set, which may be as small as ``least``, has as many to spare."""
+    def spare(size: int) -> int:
+        return min(max(4, int(size * (1 - t) / 2)), math.ceil(t * size))
+
+    least = math.ceil(t * n)
+    return n - least + spare(n), spare(least)
 
 
 def _node(values: np.ndarray) -> int:
@@ -79,7 +78,7 @@ def _tokens(k: int, t: Fraction):
     """Tokens of each text's set, with the number of them that a similar set must share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, seen = -WIDTH * math.log(float(t)), set()
+        seen = set()
         for batch in batches:
             nodes, needs, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
             for _, values in _shingle_sets(batch.column(0), batch.column(1), k):
@@ -90,13 +89,10 @@ def _tokens(k: int, t: Fraction):
                 if len(seen) > 1_000_000:
                     seen.clear()
                 seen.add(node)
-                level = int(math.log(len(values)) / step + 1e-9)
-                below = level and int(math.log(len(values) * float(t)) / step - 1e-9) < level
-                for at in (level, level - 1) if below else (level,):
-                    own, need = _parts(values, at, t)
-                    tokens.append(own)
-                    nodes.append(np.full(len(own), node))
-                    needs.append(np.full(len(own), need, np.int32))
+                size, need = token_counts(len(values), t)
+                tokens.append(values[:size])
+                nodes.append(np.full(size, node))
+                needs.append(np.full(size, need, np.int32))
             flat = np.concatenate(tokens).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(flat), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(needs))], ["token", "node", "need"]
@@ -207,7 +203,9 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     # Texts are cut a second time here: their tokens take more room than the texts and only pass through one shuffle.
     dealt = texts.mapInArrow(_tokens(k, t), "token long, node long, need int").repartition("token").sortWithinPartitions("token", "node")
     tokens = materialize(dealt.mapInArrow(shared_rows(), "token long, node long, need int, leader long, copy boolean").drop("copy"), "tokens")
-    grouped = tokens.groupBy("node").agg(F.min("leader").alias("leader")).join(sets, "node")
+    # A set with fewer shared tokens than a similar one would have in common with it has no link.
+    grouped = tokens.groupBy("node").agg(F.min("leader").alias("leader"), F.count(F.lit(1)).alias("shared"), F.first("need").alias("need"))
+    grouped = grouped.where("shared >= need").join(sets, "node")
     total = grouped.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     members = grouped.join(total, "leader").select(
         "node", "least", "n", F.xxhash64("leader", F.pmod("node", "blocks")).alias("block")
@@ -217,13 +215,21 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     placed = tokens.select("node", "token", "need").join(members.select("node", "block", "n"), "node")
     matrix = placed.groupBy("token", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     ratio = float(t) - 1e-9
+    # Of the tokens that a similar set must share, all but one may be left out; those in most groups are.
+    spread = placed.join(matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")), "token")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("groups"), "token"))
+    left_out = (F.col("groups") > COMMON) & (F.col("rank") < F.col("need"))
+    ranked = spread.withColumn("rank", rank).withColumn("left_out", left_out)
+    rest = F.col("need") - F.sum(F.col("left_out").cast("int")).over(Window.partitionBy("node"))
     found = (
-        placed.withColumnRenamed("block", "own")
+        ranked.withColumn("rest", rest)
+        .where("not left_out")
+        .select("token", "node", "n", "rest", F.col("block").alias("own"))
         .join(matrix, "token")
         .where((F.col("high") >= ratio * F.col("n")) & (F.col("low") * ratio <= F.col("n")))
-        .groupBy("node", "n", "need", "own", "block")
+        .groupBy("node", "n", "rest", "own", "block")
         .agg(F.count(F.lit(1)).alias("overlap"))
-        .where("overlap >= need")
+        .where("overlap >= rest")
         .select("node", "n", "block", (F.col("own") == F.col("block")).alias("member"))
     )
     own = placed.select("node", "n", "block", F.lit(True).alias("member"))

@@ -4,8 +4,9 @@ Both tokenizers cut a text's bytes into tokens. Where both end a token, the text
 same group are linked. Counting over all documents which id pairs are linked tells how one vocabulary maps to the
 other, as needed to carry embeddings or logits from one model to another.
 
-Documents are tokenized once, in blocks. A block keeps its links as places in its own list of id pairs, so corpus-wide
-counts travel once per block and pair, not once per document.
+Documents are tokenized once, in blocks. A document keeps its links as places in its block's list of id pairs, so
+corpus-wide counts travel once per block and pair, not once per document. No row holds more than one document or
+``PAIRS`` id pairs: however many blocks a task has, it handles them in small rows, and only one block at a time as a whole.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm.words import BLOCK_BYTES, text_blocks
+from tripline.llm.words import text_blocks
 from tripline.operators.materialize import materialize
 
 #: How the byte-level vocabulary splits a text before merging: contractions, letters, digits or other signs with a
@@ -32,17 +34,37 @@ from tripline.operators.materialize import materialize
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|(?:\s(?=\s))++|\s"
 #: White space so long that the splitter's stack would overflow.
 _LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}+")
+#: Bytes of text in a block; a longer document is a block of its own.
+BLOCK_BYTES = 2_000_000
+#: Id pairs of a block in one row.
+PAIRS = 4096
 #: Links worked out at once; bounds the memory that one long group can take.
 LINKS_AT_ONCE = 4_000_000
 _WIDTH = 12  # characters of the longest id and its separator
 
 _PER_DOC = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-_BLOCK = (
-    f"block long, docs array<struct<{_PER_DOC.replace(' long', ':long').replace(' string', ':string')}>>, "
-    "sizes array<int>, places array<int>, times array<long>, pairs array<long>, holders array<int>"
+#: A row is a document with its links, or some id pairs of a block from place ``first`` on.
+_ROW = {
+    "block": pa.int64(),
+    "doc": None,
+    "places": pa.list_(pa.int32()),
+    "times": pa.list_(pa.int64()),
+    "first": pa.int32(),
+    "pairs": pa.list_(pa.int64()),
+    "holders": pa.list_(pa.int32()),
+}
+_ROWS = (
+    f"block long, doc struct<{_PER_DOC.replace(' long', ':long').replace(' string', ':string')}>, "
+    "places array<int>, times array<long>, first int, pairs array<long>, holders array<int>"
 )
 
 
+def _rows(block: int, n: int, kind: pa.DataType, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of one block; columns that are not given are null."""
+    columns["block"] = pa.array(np.full(n, block))
+    return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(n, t or kind) for c, t in _ROW.items()], list(_ROW))
+
+
 class ByteTokens:
     """A byte-level vocabulary from its rank file (``.tiktoken``). A space is put before every text."""
 
@@ -200,35 +222,30 @@ def _align(path_a: str, path_b: str):
                 ]
                 docs = pa.StructArray.from_arrays(columns, [part.split()[0] for part in _PER_DOC.split(", ")])
                 pair_a, pair_b = np.divmod(pairs, sizes[1])
-                lists = {
-                    "sizes": np.bincount(owner, minlength=len(n_a)).astype(np.int32),
-                    "places": places.astype(np.int32),
-                    "times": times.astype(np.int64),
-                    "pairs": pair_a << 32 | pair_b,
-                    "holders": np.bincount(places, minlength=len(pairs)).astype(np.int32),
-                }
-                values = [docs, *map(pa.array, lists.values())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), *[pa.ListArray.from_arrays([0, len(v)], v) for v in values]], ["block", "docs", *lists]
-                )
+                ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(n_a)))]).astype(np.int32)
+                links = {"places": places.astype(np.int32), "times": times.astype(np.int64)}
+                yield _rows(block, len(docs), docs.type, doc=docs, **{c: pa.ListArray.from_arrays(ends, v) for c, v in links.items()})
+                first = np.arange(0, len(pairs), PAIRS, np.int32)
+                cuts = np.append(first, np.int32(len(pairs)))
+                held = {"pairs": pair_a << 32 | pair_b, "holders": np.bincount(places, minlength=len(pairs)).astype(np.int32)}
+                held = {c: pa.ListArray.from_arrays(cuts, v) for c, v in held.items()}
+                yield _rows(block, len(first), docs.type, first=pa.array(first), **held)
                 block += 1
 
     return run
 
 
-def _total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(len(batch)):
-            docs, sizes, places, times, counts = (batch.column(i)[row].values for i in range(5))
-            docs = docs if docs is not None else pa.array([])
-            sizes, places, times = (x.to_numpy() for x in (sizes, places, times))
-            counts = counts.to_numpy() if counts is not None else np.zeros(0, np.int64)
-            links, count = times, counts[places] >> 1
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            best, total = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-            np.add.at(best, doc, links * (counts[places] & 1))
-            np.add.at(total, doc, links * count)
-            yield pa.RecordBatch.from_arrays([*docs.flatten(), pa.array(best), pa.array(total)], [*docs.type.names, "n_best", "count_sum"])
+def _total(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """Add the corpus-wide counts of a block's id pairs to its documents."""
+    weight = np.zeros(len(known), np.int64)
+    weight[known["place"].to_numpy()] = known["weight"].to_numpy()
+    docs = docs.combine_chunks()
+    doc = np.repeat(np.arange(len(docs)), pc.list_value_length(docs["places"]).to_numpy())
+    places, links = (pc.list_flatten(docs[c]).to_numpy() for c in ("places", "times"))
+    best, total = np.zeros(len(docs), np.int64), np.zeros(len(docs), np.int64)
+    np.add.at(best, doc, links * (weight[places] & 1))
+    np.add.at(total, doc, links * (weight[places] >> 1))
+    return docs.drop_columns(["block", "places", "times"]).append_column("n_best", pa.array(best)).append_column("count_sum", pa.array(total))
 
 
 def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> tuple[DataFrame, DataFrame]:
@@ -240,19 +257,18 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> tuple[D
     number of ``documents`` that hold it linked, and ``best``. Texts that are null, empty, or that a tokenizer does
     not give back byte for byte have no tokens; repeated rows count each time.
     """
-    blocks = materialize(docs.select("doc_id", "text").mapInArrow(_align(tokenizer_a, tokenizer_b), _BLOCK), "aligned")
-    held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "p"))
-    held = held.select("block", "place", F.col("p.pairs").alias("pair"), F.col("p.holders").alias("holders"))
+    rows = materialize(docs.select("doc_id", "text").mapInArrow(_align(tokenizer_a, tokenizer_b), _ROWS), "aligned")
+    held = rows.where("pairs is not null").select("block", "first", F.posexplode(F.arrays_zip("pairs", "holders")).alias("at", "p"))
+    held = held.select("block", (F.col("first") + F.col("at")).alias("place"), F.col("p.pairs").alias("pair"), F.col("p.holders").alias("holders"))
     counts = materialize(held.groupBy("pair").agg(F.sum("holders").alias("documents")), "pair_counts")
     a = F.shiftright("pair", 32)
     most = counts.groupBy(a.alias("a")).agg(F.max("documents").alias("most"))
     pairs = counts.withColumn("a", a).join(most, "a").select("pair", "a", "documents", (F.col("documents") == F.col("most")).alias("best"))
     weight = F.shiftleft("documents", 1) + F.col("best").cast("long")
     known = held.select("block", "place", "pair").join(pairs.select("pair", weight.alias("weight")), "pair")
-    known = known.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "weight"))).alias("known"))
-    whole = blocks.select("block", "docs", "sizes", "places", "times").join(known, "block", "left")
-    result = whole.select("docs", "sizes", "places", "times", F.coalesce("known.weight", F.array().cast("array<long>")).alias("counts"))
-    per_doc = result.mapInArrow(_total, f"{_PER_DOC}, n_best long, count_sum long")
+    linked = rows.where("doc is not null").select("block", "doc.*", "places", "times")
+    known = known.select(F.col("block").alias("of"), "place", "weight")
+    per_doc = linked.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(_total, f"{_PER_DOC}, n_best long, count_sum long")
     return per_doc, pairs.select("a", F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b"), "documents", "best")
 
 

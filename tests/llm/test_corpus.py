@@ -154,6 +154,16 @@ def test_quality_statistics_and_verdict(docs, empty):
     assert apply_quality(empty, fit_quality(empty, empty)).count() == 0
 
 
+def test_quality_score_reads_whole_words_and_their_order(spark):
+    """Texts made up for the test: the same words in another order, and words that only end alike."""
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(60)]
+    texts = [" ".join(words), " ".join(reversed(words)), " ".join("zz" + w[2:] for w in words)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.quality_score for r in apply_quality(rows, fit_quality(rows, rows.where("doc_id = 0"))).collect()}
+    assert got[0] > got[1] > got[2]
+
+
 def test_benchmark_passages(spark, docs, empty):
     words = _texts()[0][1].split()
     items = [(1, " ".join(words[5:35]).upper().replace("É", "é")), (2, "not there at all in any text of these"), (3, None), (4, "")]

@@ -90,10 +90,11 @@ def test_matches_plain_python(spark, monkeypatch):
 
 
 def test_rows_stay_small_whatever_the_block(spark):
-    texts = [(i, text) for i, text in enumerate(_texts() * 3)]
+    texts = [(i, text) for i, text in enumerate(_texts() * 20)]
     align = alignment._align(f"{FOLDER}/byte_bpe_50k.tiktoken", f"{FOLDER}/piece_bpe_32k.model")
     rows = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).mapInArrow(align, alignment._ROWS).collect()
     assert sorted(r.doc.doc_id for r in rows if r.doc) == [i for i, _ in texts]
+    assert len({r.block for r in rows}) > 1
     assert all(len(r.pairs) <= alignment.PAIRS for r in rows if r.pairs is not None)
 
 

@@ -225,11 +225,11 @@ def _align(path_a: str, path_b: str):
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(n_a)))]).astype(np.int32)
                 links = {"places": places.astype(np.int32), "times": times.astype(np.int64)}
                 yield _rows(block, len(docs), docs.type, doc=docs, **{c: pa.ListArray.from_arrays(ends, v) for c, v in links.items()})
-                first = np.arange(0, len(pairs), PAIRS, np.int32)
-                cuts = np.append(first, np.int32(len(pairs)))
+                starts = np.arange(0, len(pairs), PAIRS, dtype=np.int32)
+                cuts = np.append(starts, np.int32(len(pairs)))
                 held = {"pairs": pair_a << 32 | pair_b, "holders": np.bincount(places, minlength=len(pairs)).astype(np.int32)}
                 held = {c: pa.ListArray.from_arrays(cuts, v) for c, v in held.items()}
-                yield _rows(block, len(first), docs.type, first=pa.array(first), **held)
+                yield _rows(block, len(starts), docs.type, first=pa.array(starts), **held)
                 block += 1
 
     return run

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tripline.llm import repeats
+from tripline.llm import hmm, repeats
 from tripline.llm.contamination import find_benchmark_passages, without_benchmark_passages
 from tripline.llm.hmm import score_texts
 from tripline.llm.huffman import canonical, code_lengths, pack, unpack
@@ -28,6 +28,7 @@ from tripline.llm.repeats import remove_repeats
 from tripline.llm.tokens import WordEncoder, token_digests, write_tokens
 from tripline.llm.tools import link_tool_calls
 from tripline.llm.warc import arc_records, parse_arc, read_warc, write_warc
+from tripline.operators.materialize import materialize
 from tripline.sources.tables import scratch_dir
 
 
@@ -263,6 +264,36 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, empty):
     assert score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_listed_words_are_not_looked_up_by_a_join(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(60)]
+    texts = [(i, " ".join(rng.choices(words, range(60, 0, -1), k=50)) + f" only{i}") for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    stored = {}
+
+    def store(df, name="materialized"):
+        stored[name] = materialize(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(hmm, "materialize", store)
+    monkeypatch.setattr(hmm, "FREQUENT", 0.02)
+    results = []
+    for listed, joined in ((1e-9, 10), (0.005, None)):
+        monkeypatch.setattr(hmm, "LISTED", listed, raising=False)
+        results.append({r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 4 == 1).collect()})
+        if joined:
+            # Only the ten words that no training text has are left.
+            assert stored["symbols"].select(F.sum(F.size("rare"))).first()[0] == joined
+    train = Counter(w for i, t in texts if i % 4 != 1 for w in [*t.split(), ""])
+    scale = train.total() + 0.5 * (len(train) + 1)
+    for i, text in texts:
+        tokens = [*text.split(), ""]
+        for row in (rows[i] for rows in results):
+            assert row["n_known"] == sum(w in train for w in tokens)
+            assert row["base_score"] == pytest.approx(sum(np.log10((train[w] + 0.5) / scale) for w in tokens))
+        assert results[0][i]["score"] == pytest.approx(results[1][i]["score"])
+
+
 def test_huffman_round_trip():
     rng = np.random.default_rng(1)
     for ids in (np.zeros(700, int), rng.zipf(1.3, 5000) % 900, np.arange(1)):

@@ -2,7 +2,8 @@
 
 Frequent words are symbols of their own; the threshold is a share of all tokens, so there are at most
 ``1 / FREQUENT`` of them however large the corpus is. Rarer words fall into classes by their last two bytes, and a word's
-share of its class comes from its count, found by a join. Every round, each task sums expected counts over its own
+share of its class comes from its count. Every task has a bounded list of the counts of the more common of them; only
+the others are looked up by a join. Every round, each task sums expected counts over its own
 documents, Spark adds them up by symbol, and only the table of symbols and states reaches the driver.
 """
 
@@ -22,6 +23,8 @@ from tripline.operators.materialize import materialize
 STATES = 8
 ROUNDS = 6
 FREQUENT = 1 / 50_000
+#: Words above this share of all tokens have their counts in every task: at most 2 million, 16 bytes each.
+LISTED = 1 / 2_000_000
 CLASSES = 256
 #: Training reads texts in stretches of this many tokens; scoring reads each text in one piece.
 STRETCH = 64
@@ -45,8 +48,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _encode(frequent: np.ndarray):
-    """Symbols of every text: classes first, then frequent words; and the hashes of its rarer words."""
+def _encode(frequent: np.ndarray, listed: np.ndarray, shares: np.ndarray):
+    """Symbols of every text: classes first, then frequent words. Of its rarer words, those ``listed`` are counted and
+    their ``shares`` added up; the hashes of the others are returned."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -57,7 +61,10 @@ def _encode(frequent: np.ndarray):
                 rare = frequent[at] != block.hash
                 symbols = np.where(rare, _classes(block), at + CLASSES).astype(np.int32)
                 n = len(block.ends)
-                cuts = np.concatenate([[0], np.cumsum(rare)])[block.first].astype(np.int32)
+                doc, hashes = np.repeat(np.arange(n), np.diff(block.first))[rare], block.hash[rare]
+                place = np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)
+                found = listed[place] == hashes
+                cuts = np.concatenate([[0], np.cumsum(np.bincount(doc[~found], minlength=n))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(row + block.rows.start + np.arange(n)),
@@ -67,9 +74,11 @@ def _encode(frequent: np.ndarray):
                             pa.array((block.first + np.arange(n + 1)).astype(np.int32)),
                             pa.array(np.insert(symbols, block.first[1:], end).astype(np.int32)),
                         ),
-                        pa.ListArray.from_arrays(pa.array(cuts), pa.array(block.hash[rare].view(np.int64))),
+                        pa.array(np.bincount(doc[found], minlength=n)),
+                        pa.array(np.bincount(doc[found], shares[place[found]], n).astype(np.float64)),
+                        pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[~found].view(np.int64))),
                     ],
-                    ["row", "doc_id", "held_out", "symbols", "rare"],
+                    ["row", "doc_id", "held_out", "symbols", "n_listed", "inside", "rare"],
                 )
             row += len(batch)
 
@@ -145,13 +154,14 @@ def _score(start: np.ndarray, move: np.ndarray, emit: np.ndarray, unigram: np.nd
             ends = np.cumsum(sizes)
             add = lambda values: np.diff(np.concatenate([[0.0], np.cumsum(values)])[np.concatenate([[0], ends])])
             rare = flat < CLASSES
+            n_listed, listed = batch.column(4).to_numpy(), batch.column(5).to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[:3],
                     pa.array(sizes.astype(np.int64)),
-                    pa.array(np.rint(add(~rare)).astype(np.int64)),
-                    pa.array(add(np.where(rare, -spread, unigram[flat]))),
-                    pa.array(whole - add(np.where(rare, inside[flat % CLASSES], 0.0))),
+                    pa.array(np.rint(add(~rare)).astype(np.int64) + n_listed),
+                    pa.array(add(np.where(rare, -spread, unigram[flat])) + listed),
+                    pa.array(whole - add(np.where(rare, inside[flat % CLASSES], 0.0)) + listed),
                 ],
                 ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
             )
@@ -172,16 +182,21 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, rounds:
     counts = materialize(counted.groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n")), "words")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
     own = (F.col("n") >= total * FREQUENT) | (F.col("word") == _END)
-    top = {r["word"] % 2**64: r["n"] for r in counts.where(own).select("word", "n").collect()} or {_END: 0}
-    frequent = np.array(sorted(top), np.uint64)
-    known = np.array([top[int(w)] for w in frequent], np.float64)
+    in_list = own | (F.col("n") >= total * LISTED)
+    top = counts.where(in_list).select("word", "n", own.alias("own")).toArrow()
+    top = top if len(top) else pa.table({"word": [_END], "n": [0], "own": [True]})
+    listed, times = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(np.float64)
+    order = np.argsort(listed)
+    listed, times, chosen = listed[order], times[order], top["own"].to_numpy()[order].astype(bool)
+    frequent, known = listed[chosen], times[chosen]
     spread = np.log10(total + 0.5 * (distinct + 1))
     mass = np.full(CLASSES, 0.5)
     class_rows = counts.where(~own).groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("m")).collect()
     for r in class_rows:
         mass[r["class"]] += r["m"]
-    schema = "row long, doc_id long, held_out boolean, symbols array<int>, rare array<long>"
-    texts = materialize(rows.select("doc_id", "text", "held_out").mapInArrow(_encode(frequent), schema), "symbols")
+    schema = "row long, doc_id long, held_out boolean, symbols array<int>, n_listed long, inside double, rare array<long>"
+    encode = _encode(frequent, listed, np.log10(times + 0.5))
+    texts = materialize(rows.select("doc_id", "text", "held_out").mapInArrow(encode, schema), "symbols")
 
     counts_by_symbol = np.concatenate([mass, known + 0.5])
     unigram = counts_by_symbol / counts_by_symbol.sum()
@@ -210,14 +225,14 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, rounds:
 
     base = np.concatenate([np.zeros(CLASSES), np.log10(known + 0.5) - spread])
     schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    scored = texts.select("row", "doc_id", "held_out", "symbols").mapInArrow(
+    scored = texts.select("row", "doc_id", "held_out", "symbols", "n_listed", "inside").mapInArrow(
         _score(start, move, emit, base, np.log10(mass), float(spread)), schema
     )
-    rare = texts.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-    rare = rare.join(counts.select("word", "n"), "word", "left").select(
+    rare = texts.select("row", F.explode("rare").alias("word"))
+    rare = rare.join(counts.where(~in_list).select("word", "n"), "word", "left").select(
         "row",
-        F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("n_known"),
-        (F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("inside"),
+        F.col("n").isNotNull().cast("long").alias("n_known"),
+        F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("inside"),
     )
     both = scored.withColumn("inside", F.lit(0.0)).unionByName(rare, allowMissingColumns=True)
     return (

@@ -140,6 +140,25 @@ def test_a_passage_in_many_texts_is_not_sorted_in_one_place(spark, monkeypatch):
     assert sorted(((*r[:4], bytes(r[4]).hex()) for r in got), key=_key) == expected
 
 
+def test_texts_are_dealt_out_once_even_with_a_common_passage(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh ", k=150))
+    texts = [(i, "".join(rng.choices("ijklmnop ", k=200)) + passage[i % 20 :]) for i in range(60)]
+    monkeypatch.setattr(repeats, "CROWDED", 4000)
+    monkeypatch.setattr(repeats, "SORTED_TOGETHER", 20)
+    # Without broadcasts, as with large tables.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+        got = sorted((*r[:4], bytes(r[4]).hex()) for r in out.collect())
+        plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == sorted(_scan_for_repeats(texts))
+    assert plan.count("monotonically_increasing_id()") == 1 and plan.count("ReusedExchange") >= 2
+
+
 def test_quality_statistics_and_verdict(docs, empty):
     model = fit_quality(docs, docs.where("doc_id < 20"))
     got = apply_quality(docs, model)

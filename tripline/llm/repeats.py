@@ -134,7 +134,7 @@ def _sort(table: pa.Table) -> pa.Table:
     new = np.ones(len(hit), bool)
     new[1:] = (np.diff(hit) > 1) | (owner[hit[1:]] != owner[hit[:-1]])
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(hit)) - 1
+    last = np.append(first[1:], len(hit)) - 1 if len(hit) else first
     own, begin, end = owner[hit[first]], inner[hit[first]], inner[hit[last]] + LENGTH
     return pa.table(
         {"row": row[own], "start": (start[own] + begin).astype(np.int32), "end": (start[own] + end).astype(np.int32)}
@@ -231,7 +231,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sizes = firsts.groupBy("name").agg(F.sum(F.col("end") - F.col("start")).alias("size"))
     crowded = materialize(sizes.where(F.col("size") > CROWDED).select("name"), "crowded")
     if not crowded.isEmpty():
-        parts = materialize(parts, "parts")
+        # Parts are not stored: all steps from here read the texts from one shuffle.
         strings = parts.join(crowded, "name", "left_semi").select("doc_id", "row", "start", "name", "bytes")
         strings = strings.mapInArrow(_strings, "value long, second long, doc_id long, row long, start int")
         strings = strings.repartition("value").sortWithinPartitions("value", "second", "doc_id", "row", "start")

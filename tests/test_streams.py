@@ -199,3 +199,22 @@ def test_every_batch_is_reported_beyond_the_progress_history(spark):
         spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", before)
     assert sorted(r.input_rows for r in rows) == [1, 2, 3, 4, 5]
     assert read_bronze(spark, f"{work}/bronze").count() == 15
+
+
+def test_reported_batches_read_each_message_once(spark, monkeypatch):
+    from tripline.streaming import ingest
+
+    work, read = scratch_dir(spark, "test-report"), spark.sparkContext.accumulator(0)
+    for i in range(2):
+        publish(encode_json(trips(spark, range(10 * i, 10 * i + 10)).coalesce(1)), f"{work}/topic", "t")
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    land = ingest.land_messages
+    monkeypatch.setattr(ingest, "land_messages", lambda messages: land(messages.mapInArrow(counted, messages.schema)))
+    rows = ingest.ingest_with_report(spark, f"{work}/topic", work, max_per_trigger=1).collect()
+    assert sorted(r.input_rows for r in rows) == [10, 10]
+    assert read.value == 20

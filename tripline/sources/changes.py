@@ -31,10 +31,13 @@ class _Files:
         self._fs.create(self._path(path), True).close()
 
     def data_files(self, folder: str) -> list[str]:
-        found, files = [], self._fs.listFiles(self._path(folder), True)
-        while files.hasNext():
-            path = files.next().getPath()
-            if not path.getName().startswith(("_", ".")):
+        # A recursive listing would also ask for every file's block locations and permissions, which nobody needs here.
+        found = []
+        for status in self._fs.listStatus(self._path(folder)):
+            path = status.getPath()
+            if status.isDirectory():
+                found += self.data_files(path.toString())
+            elif not path.getName().startswith(("_", ".")):
                 found.append(path.toString())
         return found
 

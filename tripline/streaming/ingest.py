@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.operators.landing import land_messages
+from tripline.schemas import PARTITION_COLUMNS
 from tripline.sources.bronze import start_bronze_stream
 from tripline.sources.topic import read_topic_stream
 from tripline.streaming.backfill import batch_appender
@@ -70,23 +71,29 @@ def ingest_with_report(spark: SparkSession, topic: str, work: str, max_per_trigg
     """Land everything now on ``topic`` into ``<work>/bronze`` and return one row per micro-batch.
 
     Each batch writes its own row while the stream runs, so the report covers any number of batches; a batch
-    that runs again replaces its row.
+    that runs again replaces its row. A batch is dealt over all cores, parsed once, and kept until its rows are both
+    written and counted.
     """
     append = batch_appender(spark, f"{work}/bronze", "report")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        began = time.monotonic()
-        append(batch, batch_id)
-        spent = time.monotonic() - began
-        row = batch.agg(F.count(F.lit(1)).alias("input_rows")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            "input_rows",
-            (F.col("input_rows") / spent).alias("rows_per_second"),
-            F.lit(int(spent * 1000)).cast("long").alias("trigger_ms"),
-        )
-        row.write.mode("overwrite").parquet(f"{work}/report/batch={batch_id}")
-
-    stream = land_messages(read_topic_stream(spark, topic, max_per_trigger=max_per_trigger))
+        batch.persist()
+        try:
+            began = time.monotonic()
+            append(batch.hint("rebalance", *PARTITION_COLUMNS), batch_id)
+            spent = time.monotonic() - began
+            row = batch.agg(F.count(F.lit(1)).alias("input_rows")).select(
+                F.lit(batch_id).cast("long").alias("batch_id"),
+                "input_rows",
+                (F.col("input_rows") / spent).alias("rows_per_second"),
+                F.lit(int(spent * 1000)).cast("long").alias("trigger_ms"),
+            )
+            row.write.mode("overwrite").parquet(f"{work}/report/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    messages = read_topic_stream(spark, topic, max_per_trigger=max_per_trigger)
+    stream = land_messages(messages.repartition(spark.sparkContext.defaultParallelism))
     query = stream.writeStream.foreachBatch(land).option("checkpointLocation", f"{work}/checkpoint")
     query = query.trigger(availableNow=True).start()
     query.awaitTermination()

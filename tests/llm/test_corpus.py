@@ -12,6 +12,7 @@ from fractions import Fraction
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,11 +21,12 @@ from tripline.llm import hmm, repeats
 from tripline.llm.contamination import find_benchmark_passages, without_benchmark_passages
 from tripline.llm.hmm import score_texts
 from tripline.llm.huffman import canonical, code_lengths, pack, unpack
-from tripline.llm.jaccard import similar_documents, token_counts
+from tripline.llm.jaccard import common_tokens, similar_documents, token_counts
 from tripline.llm.licenses import NOTICES, PHRASES, scan_licenses
 from tripline.llm.mixture import mix_sources, schedule
 from tripline.llm.quality import apply_quality, fit_quality
 from tripline.llm.repeats import remove_repeats
+from tripline.llm.sorted import shared_rows
 from tripline.llm.tokens import WordEncoder, token_digests, write_tokens
 from tripline.llm.tools import link_tool_calls
 from tripline.llm.warc import arc_records, parse_arc, read_warc, write_warc
@@ -405,3 +407,32 @@ def test_similar_sets_share_the_tokens_they_must(threshold):
         (size_x, need_x), (size_y, need_y) = token_counts(len(x), t), token_counts(len(y), t)
         shared = set(sorted(x)[:size_x]) & set(sorted(y)[:size_y])
         assert min(need_x, need_y) > 0 and len(shared) >= max(need_x, need_y)
+
+
+def test_similar_sets_share_the_expected_tokens():
+    rng, t, seen = random.Random(5), Fraction("0.9"), 0
+    for _ in range(3000):
+        both = rng.sample(range(10**9), rng.randint(1, 300))
+        extra = rng.sample(range(10**9, 2 * 10**9), 40)
+        # Lowest values are tokens, so what only one set has is spread over the same range.
+        left = {x // 2 for x in extra[: rng.randint(0, len(both) // 15)]}
+        right = {x // 3 for x in extra[20 : 20 + rng.randint(0, len(both) // 15)]}
+        a, b = sorted({*both, *left}), sorted({*both, *right})
+        if Fraction(len({*a} & {*b}), len({*a} | {*b})) < t:
+            continue
+        seen += 1
+        common = len({*a[: token_counts(len(a), t)[0]]} & {*b[: token_counts(len(b), t)[0]]})
+        least = common_tokens(np.array([len(a), len(b)]), t)(0, np.array([1]))[0]
+        assert token_counts(len(a), t)[1] <= least <= common
+    assert seen > 1000
+    # One set of 100 and one of 50 cannot be similar, whatever they share.
+    assert common_tokens(np.array([100, 50]), t)(0, np.array([1]))[0] > 100
+
+
+def test_rows_share_a_group_only_with_rows_of_about_their_size():
+    rows = [(1, 11, 10), (1, 13, 95), (1, 12, 100), (1, 14, 200), (2, 11, 10), (2, 12, 100), (3, 15, 9), (3, 16, 10)]
+    table = pa.table([pa.array(c, pa.int64()) for c in zip(*rows)], ["token", "node", "n"])
+    for size in (1, 2, 3, len(rows)):
+        found = pa.Table.from_batches(shared_rows(near=("n", Fraction("0.9")))(iter(table.to_batches(max_chunksize=size))))
+        got = sorted(zip(*(found[c].to_pylist() for c in ("token", "node", "leader"))))
+        assert got == [(1, 12, 13), (1, 13, 13), (3, 15, 15), (3, 16, 15)]

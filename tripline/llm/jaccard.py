@@ -14,7 +14,7 @@ spanning forest of its links, so the output grows with the documents and not wit
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -48,6 +48,25 @@ def token_counts(n: int, t: Fraction) -> tuple[int, int]:
     return n - least + spare(n), spare(least)
 
 
+def common_tokens(sizes: np.ndarray, t: Fraction) -> Callable[[int, np.ndarray], np.ndarray]:
+    """For sets of these sizes, a function of one position and others: how many tokens that set and each other have in
+    common if they are similar. Where sizes are too far apart for that, it gives more than there are.
+
+    The set whose last token is the lower one has all its tokens within the range of the other's, so those that are not
+    in common are missing from the other set, which a link allows for few of its shingles."""
+    p, q = t.numerator, t.denominator
+    different, at = np.unique(sizes, return_inverse=True)
+    beyond = np.array([token_counts(int(n), t)[0] - int(n) for n in different], np.int64)[at]
+
+    def least(i: int, others: np.ndarray) -> np.ndarray:
+        n, m = sizes[i], sizes[others]
+        both = -(-p * (n + m) // (p + q))
+        far = np.minimum(n, m) * q < np.maximum(n, m) * p
+        return np.where(far, n + 1, np.minimum(beyond[i], beyond[others]) + both)
+
+    return least
+
+
 def _node(values: np.ndarray) -> int:
     """One number for a whole set; equal sets have equal numbers."""
     return int(mix(np.array([np.add.reduce(mix(values))]) + np.uint64(len(values)))[0].view(np.int64))
@@ -61,26 +80,27 @@ def _shingle_sets(ids: pa.Array, texts: pa.Array, k: int) -> Iterator[tuple[obje
             yield ids[block.rows.start + i].as_py(), np.unique(hashes[cuts[i] : cuts[i + 1]])
 
 
-def _sizes(k: int):
-    """Size and number of each text's set."""
+def _sizes(k: int, t: Fraction):
+    """Size and number of each text's set, with the number of tokens that a similar set must share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, len(v), _node(v)) for i, v in _shingle_sets(batch.column(0), batch.column(1), k)]
+            sets = _shingle_sets(batch.column(0), batch.column(1), k)
+            found = [(i, len(v), _node(v), token_counts(len(v), t)[1]) for i, v in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[c] for row in found], pa.int64()) for c in range(3)], ["doc_id", "n_shingles", "node"]
+                [pa.array([row[c] for row in found], pa.int64()) for c in range(4)], ["doc_id", "n_shingles", "node", "need"]
             )
 
     return run
 
 
 def _tokens(k: int, t: Fraction):
-    """Tokens of each text's set, with the number of them that a similar set must share."""
+    """Tokens of each text's set, with the set's size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            nodes, needs, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+            nodes, sizes, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
             for _, values in _shingle_sets(batch.column(0), batch.column(1), k):
                 node = _node(values)
                 if not len(values) or node in seen:
@@ -89,13 +109,13 @@ def _tokens(k: int, t: Fraction):
                 if len(seen) > 1_000_000:
                     seen.clear()
                 seen.add(node)
-                size, need = token_counts(len(values), t)
-                tokens.append(values[:size])
-                nodes.append(np.full(size, node))
-                needs.append(np.full(size, need, np.int32))
+                count, _ = token_counts(len(values), t)
+                tokens.append(values[:count])
+                nodes.append(np.full(count, node))
+                sizes.append(np.full(count, len(values), np.int32))
             flat = np.concatenate(tokens).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(flat), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(needs))], ["token", "node", "need"]
+                [pa.array(flat), pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes))], ["token", "node", "n"]
             )
 
     return run
@@ -132,24 +152,30 @@ def _sets(k: int):
     return run
 
 
-def _share_enough(table: pa.Table) -> pa.Table:
-    """Rows of a block whose token lists have as many tokens in common with another set as a link needs."""
-    table = table.combine_chunks()
-    node, need = table["node"].to_numpy(), table["need"].to_numpy()
-    lists = [x.values.to_numpy() for x in table["tokens"]]
-    inside = np.flatnonzero(table["member"].to_numpy(zero_copy_only=False))
-    tokens = np.concatenate([np.zeros(0, np.int32), *(lists[i] for i in inside)])
-    order = np.argsort(tokens, kind="stable")
-    owner, tokens = np.repeat(inside, [len(lists[i]) for i in inside])[order], tokens[order]
-    keep = np.zeros(len(node), bool)
-    for i, own in enumerate(lists):
-        low, high = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
-        count = high - low
-        at = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
-        near = np.flatnonzero((np.bincount(owner[at], minlength=len(node)) >= need[i]) & (node != node[i]))
-        keep[near] = True
-        keep[i] |= len(near) > 0
-    return table.select([c for c, _ in _PLACE]).filter(pa.array(keep))
+def _share_enough(t: Fraction):
+    """Rows of a block that have as many tokens in common with another set as a link between sets of their sizes needs."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        node, least = table["node"].to_numpy(), common_tokens(table["n"].to_numpy(), t)
+        lists = [x.values.to_numpy() for x in table["tokens"]]
+        inside = np.flatnonzero(table["member"].to_numpy(zero_copy_only=False))
+        tokens = np.concatenate([np.zeros(0, np.int32), *(lists[i] for i in inside)])
+        order = np.argsort(tokens, kind="stable")
+        owner, tokens = np.repeat(inside, [len(lists[i]) for i in inside])[order], tokens[order]
+        keep = np.zeros(len(node), bool)
+        for i, own in enumerate(lists):
+            low, high = np.searchsorted(tokens, own, "left"), np.searchsorted(tokens, own, "right")
+            count = high - low
+            at = np.repeat(low - np.concatenate([[0], np.cumsum(count)[:-1]]), count) + np.arange(count.sum())
+            both = np.bincount(owner[at], minlength=len(node))
+            some = np.flatnonzero((both > 0) & (node != node[i]))
+            near = some[both[some] >= least(i, some)]
+            keep[near] = True
+            keep[i] |= len(near) > 0
+        return table.select([c for c, _ in _PLACE]).filter(pa.array(keep))
+
+    return run
 
 
 def _open(threshold: Fraction):
@@ -198,21 +224,23 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     """
     t = Fraction(threshold)
     texts = docs.select("doc_id", "text")
-    rows = materialize(texts.mapInArrow(_sizes(k), "doc_id long, n_shingles long, node long"), "sizes")
-    sets = rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
+    rows = materialize(texts.mapInArrow(_sizes(k, t), "doc_id long, n_shingles long, node long, need long"), "sizes")
+    sets = rows.where("n_shingles > 0").groupBy("node", "need").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
     # Texts are cut a second time here: their tokens take more room than the texts and only pass through one shuffle.
-    dealt = texts.mapInArrow(_tokens(k, t), "token long, node long, need int").repartition("token").sortWithinPartitions("token", "node")
-    tokens = materialize(dealt.mapInArrow(shared_rows(), "token long, node long, need int, leader long, copy boolean").drop("copy"), "tokens")
+    dealt = texts.mapInArrow(_tokens(k, t), "token long, node long, n int").repartition("token").sortWithinPartitions("token", "n", "node")
+    # Sets that differ more in size than similar ones can do not count as sharing a token.
+    shared = dealt.mapInArrow(shared_rows(near=("n", t)), "token long, node long, n int, leader long, copy boolean")
+    tokens = materialize(shared.select("token", "node", "leader"), "tokens")
     # A set with fewer shared tokens than a similar one would have in common with it has no link.
-    grouped = tokens.groupBy("node").agg(F.min("leader").alias("leader"), F.count(F.lit(1)).alias("shared"), F.first("need").alias("need"))
-    grouped = grouped.where("shared >= need").join(sets, "node")
+    grouped = tokens.groupBy("node").agg(F.min("leader").alias("leader"), F.count(F.lit(1)).alias("shared"))
+    grouped = grouped.join(sets, "node").where("shared >= need")
     total = grouped.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     members = grouped.join(total, "leader").select(
-        "node", "least", "n", F.xxhash64("leader", F.pmod("node", "blocks")).alias("block")
+        "node", "least", "n", "need", F.xxhash64("leader", F.pmod("node", "blocks")).alias("block")
     )
     members = materialize(members, "members")
     # The matrix: which tokens occur in which block.
-    placed = tokens.select("node", "token", "need").join(members.select("node", "block", "n"), "node")
+    placed = materialize(tokens.select("node", "token").join(members.select("node", "block", "n", "need"), "node"), "placed")
     matrix = placed.groupBy("token", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     ratio = float(t) - 1e-9
     # Of the tokens that a similar set must share, all but one may be left out; those in most groups are.
@@ -232,7 +260,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
         .where("overlap >= rest")
         .select("node", "n", "block", (F.col("own") == F.col("block")).alias("member"))
     )
-    own = placed.select("node", "n", "block", F.lit(True).alias("member"))
+    own = members.select("node", "n", "block", F.lit(True).alias("member"))
     queries = materialize(found.unionByName(own).distinct(), "queries")
     # A block with one member still has to be opened when sets of other blocks reach it.
     chunks = queries.groupBy("block").agg(
@@ -240,7 +268,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     )
     opened = queries.join(chunks.where("several"), "block")
     lots = opened.select(
-        "node", "block", "member",
+        "node", "n", "block", "member",
         F.explode(
             F.when(F.col("member"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(
                 F.array(F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
@@ -249,9 +277,9 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     )
     # Pairs are held against each other by their tokens first; whole sets are read again only for those that remain.
     # Half of a token's bits are enough: two tokens that agree in them by chance can only let a pair pass to the sets.
-    lists = tokens.groupBy("node", "need").agg(F.collect_list(F.col("token").bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("tokens"))
+    lists = placed.groupBy("node").agg(F.collect_list(F.col("token").bitwiseAND(F.lit(2**31 - 1)).cast("int")).alias("tokens"))
     place = "block long, chunk int, node long, member boolean"
-    near = lots.join(lists, "node").groupBy("block", "chunk").applyInArrow(_share_enough, place).distinct()
+    near = lots.join(lists, "node").groupBy("block", "chunk").applyInArrow(_share_enough(t), place).distinct()
     near = near.join(members.select("node", F.col("least").alias("doc_id")), "node")
     places = near.groupBy("doc_id").agg(F.collect_list(F.struct("block", "chunk", "node", "member")).alias("places"))
     values = texts.join(places.hint("merge"), "doc_id").select("doc_id", "text", "places")

@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 
 
-def shared_rows(copies: bool = False, always: str | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def shared_rows(
+    copies: bool = False, always: str | None = None, near: tuple[str, Fraction] | None = None
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For ``mapInArrow`` over rows sorted by their first two columns, group and item (both long, never null).
 
     Yields the first row of every item in groups of two or more items, and in any group where the column
     ``always`` is true. Added are ``leader``, the group's first item, and ``copy``: with ``copies``, further rows
     of an item come too, marked true. A group's rows stream by; only its first row waits until another item
     shows up, so a group may hold any share of all rows.
+
+    ``near`` names a size of the items and a ratio. Rows are then sorted by group, size and item, and a group also ends
+    where the next size is so much larger that the one before is less than that ratio of it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = item = leader = None  # of the row before
+        group = item = leader = size = None  # of the row before
         waiting = None  # the first row of the group before, while no other item has shown up
         for batch in batches:
             if not len(batch):
@@ -27,6 +33,11 @@ def shared_rows(copies: bool = False, always: str | None = None) -> Callable[[It
             new = np.ones(len(batch), bool)
             new[1:] = groups[1:] != groups[:-1]
             new[0] = group is None or groups[0] != group
+            if near:
+                sizes = batch.column(near[0]).to_numpy().astype(np.int64)
+                smaller = np.concatenate([[sizes[0] if size is None else size], sizes[:-1]])
+                new |= smaller * near[1].denominator < sizes * near[1].numerator
+                size = sizes[-1]
             start = np.maximum.accumulate(np.where(new, np.arange(len(batch)), 0))
             leaders = items[start]
             if not new[0]:

@@ -99,6 +99,34 @@ def test_long_near_copies_link_across_blocks(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_near_copies_are_looked_up_in_few_groups(spark, monkeypatch):
+    """Made-up near copies, most of them not similar enough to link, and different texts around one passage."""
+    rng = random.Random(6)
+    word = lambda: str(rng.randrange(10**9))
+    base, passage = [word() for _ in range(150)], [word() for _ in range(30)]
+    rows = [(i, " ".join(word() if rng.random() < 0.03 else w for w in base)) for i in range(300)]
+    rows += [(i, " ".join([*(word() for _ in range(40)), *passage])) for i in range(300, 600)]
+    steps = {}
+
+    def counted(df, name):
+        steps[name] = materialize(df, name)
+        return steps[name]
+
+    monkeypatch.setattr("tripline.llm.jaccard.materialize", counted)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, "0.9").collect()
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in (t.split() for _, t in rows)]
+    root = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if root[i] != root[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
+    # Texts that share only the passage are in no group; each of the others is looked up about once.
+    assert steps["members"].count() <= 300
+    assert steps["queries"].count() <= 330
+
+
 def _scan_for_repeats(texts):
     seen: set[bytes] = set()
     expected = []

@@ -1,7 +1,9 @@
 """N-gram Jaccard join: documents whose word-shingle sets are at least ``threshold`` similar.
 
-The search keeps a token-group matrix. A document's tokens are the lowest of its shingles by hash: some more than a
-similar set can lack, so two similar sets always have a known number of tokens in common. Documents that share
+The search keeps a token-group matrix. A document's tokens are the first of its shingles in an order that all documents
+share: some more than a similar set can lack, so two similar sets always have a known number of tokens in common. The
+order is by hash, with the most common shingles last, so that a passage found in many different texts does not bring
+them together. Documents that share
 tokens are put in groups, the matrix lists every group's token union, and the tokens that a document finds in a union
 bound its overlap with any member. Tokens found in many groups are not looked up as long as the rest still decides. Only
 groups that reach the bound are opened: first their token lists are compared pair by pair, then the whole sets of
@@ -30,6 +32,8 @@ from tripline.operators.materialize import materialize
 
 #: A token in more groups than this is looked up only where the others do not decide.
 COMMON = 4
+#: How many of the most common shingles come last in the order, and in how many texts each is found at least.
+LAST, OFTEN = 200_000, 20
 #: Shingles in one block of a group.
 BLOCK_SHINGLES = 400_000
 #: Where a set is compared: as a member of its own block, or as a query of another.
@@ -37,7 +41,7 @@ _PLACE = [("block", pa.int64()), ("chunk", pa.int32()), ("node", pa.int64()), ("
 
 
 def token_counts(n: int, t: Fraction) -> tuple[int, int]:
-    """How many of the lowest shingles of a set of ``n`` are its tokens, and how many of them every similar set has too.
+    """How many of the first shingles of a set of ``n`` are its tokens, and how many of them every similar set has too.
 
     A similar set lacks at most ``n - least`` of the shingles. Each token beyond that number is one more in common, as
     far as the other set, which may be as small as ``least``, has as many to spare."""
@@ -94,11 +98,48 @@ def _sizes(k: int, t: Fraction):
     return run
 
 
-def _tokens(k: int, t: Fraction):
+def _repeated(k: int):
+    """Shingles found in several texts of one batch, with their number of texts there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Of equal sets only one counts: they are one node.
+            sets = {_node(v): v for _, v in _shingle_sets(batch.column(0), batch.column(1), k)}
+            values, texts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+            several = texts > 1
+            yield pa.RecordBatch.from_arrays([pa.array(values[several].view(np.int64)), pa.array(texts[several])], ["shingle", "texts"])
+
+    return run
+
+
+def common_shingles(texts: DataFrame, k: int) -> np.ndarray:
+    """The most common shingles of ``texts`` (doc_id, text), rarest first. Which ones they are decides how many pairs
+    have to be compared, not which are found, so those that never meet in one batch may be missing."""
+    counts = texts.mapInArrow(_repeated(k), "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    most = counts.where(F.col("texts") >= OFTEN).orderBy(F.desc("texts"), "shingle").limit(LAST)
+    return most.select("shingle").toArrow()["shingle"].to_numpy()[::-1].view(np.uint64)
+
+
+def in_order(common: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that turns the shingles of a set into numbers in the order of tokens: by hash, then the common ones."""
+    by_hash = np.argsort(common)
+    known = common[by_hash]
+
+    def run(values: np.ndarray) -> np.ndarray:
+        out = values >> np.uint64(1)
+        if len(known):
+            at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+            out = np.where(known[at] == values, by_hash[at].astype(np.uint64) + np.uint64(2**63), out)
+        return np.sort(out)
+
+    return run
+
+
+def _tokens(k: int, t: Fraction, common: np.ndarray):
     """Tokens of each text's set, with the set's size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        seen, ordered = set(), in_order(common)
         for batch in batches:
             nodes, sizes, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
             for _, values in _shingle_sets(batch.column(0), batch.column(1), k):
@@ -110,7 +151,7 @@ def _tokens(k: int, t: Fraction):
                     seen.clear()
                 seen.add(node)
                 count, _ = token_counts(len(values), t)
-                tokens.append(values[:count])
+                tokens.append(ordered(values)[:count])
                 nodes.append(np.full(count, node))
                 sizes.append(np.full(count, len(values), np.int32))
             flat = np.concatenate(tokens).view(np.int64)
@@ -214,6 +255,19 @@ def _open(threshold: Fraction):
     return run
 
 
+def one_group(sets: DataFrame) -> DataFrame:
+    """``sets`` (node, leaders, ...) with a ``leader`` in place of the leaders.
+
+    Near copies that each lack other tokens have different first leaders. If each of these led a group of its own, every
+    copy would be looked up in all of them. So a set takes over the least leader of those it shares one with, twice."""
+    led = sets.select("node", F.explode("leaders").alias("by"), F.array_min("leaders").alias("leader"))
+    for _ in range(2):
+        least = led.groupBy("by").agg(F.min("leader").alias("leader"))
+        nodes = led.select("node", "by").join(least, "by").groupBy("node").agg(F.min("leader").alias("leader"))
+        led = led.select("node", "by").join(nodes, "node")
+    return sets.drop("leaders").join(nodes, "node")
+
+
 def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -227,13 +281,13 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: str = "0.8") -> Da
     rows = materialize(texts.mapInArrow(_sizes(k, t), "doc_id long, n_shingles long, node long, need long"), "sizes")
     sets = rows.where("n_shingles > 0").groupBy("node", "need").agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("n"))
     # Texts are cut a second time here: their tokens take more room than the texts and only pass through one shuffle.
-    dealt = texts.mapInArrow(_tokens(k, t), "token long, node long, n int").repartition("token").sortWithinPartitions("token", "n", "node")
+    dealt = texts.mapInArrow(_tokens(k, t, common_shingles(texts, k)), "token long, node long, n int").repartition("token").sortWithinPartitions("token", "n", "node")
     # Sets that differ more in size than similar ones can do not count as sharing a token.
     shared = dealt.mapInArrow(shared_rows(near=("n", t)), "token long, node long, n int, leader long, copy boolean")
     tokens = materialize(shared.select("token", "node", "leader"), "tokens")
     # A set with fewer shared tokens than a similar one would have in common with it has no link.
-    grouped = tokens.groupBy("node").agg(F.min("leader").alias("leader"), F.count(F.lit(1)).alias("shared"))
-    grouped = grouped.join(sets, "node").where("shared >= need")
+    shared = tokens.groupBy("node").agg(F.collect_set("leader").alias("leaders"), F.count(F.lit(1)).alias("shared"))
+    grouped = one_group(materialize(shared.join(sets, "node").where("shared >= need").drop("shared"), "grouped"))
     total = grouped.groupBy("leader").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     members = grouped.join(total, "leader").select(
         "node", "least", "n", "need", F.xxhash64("leader", F.pmod("node", "blocks")).alias("block")

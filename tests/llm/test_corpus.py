@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -189,6 +190,21 @@ def test_texts_are_dealt_out_once_even_with_a_common_passage(spark, monkeypatch)
     assert plan.count("monotonically_increasing_id()") == 1 and plan.count("ReusedExchange") >= 2
 
 
+def test_sorting_many_strings_needs_little_memory():
+    """Made-up segments of nearly as many bytes as one sort may get."""
+    data = np.random.default_rng(5).integers(97, 123, 1_900_000).astype(np.uint8).tobytes()
+    parts = [data, data[500:900]]
+    table = pa.table({"doc_id": [1, 2], "row": [0, 1], "start": [0, 7], "name": [3, 3], "bytes": pa.array(parts, pa.binary())})
+    tracemalloc.start()
+    try:
+        found = repeats._sort(table).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [{"row": 1, "start": 7, "end": 407}]
+    assert peak < 120e6
+
+
 def test_quality_statistics_and_verdict(docs, empty):
     model = fit_quality(docs, docs.where("doc_id < 20"))
     got = apply_quality(docs, model)

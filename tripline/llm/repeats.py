@@ -27,6 +27,8 @@ LENGTH = 100
 GRAM = 32
 #: Segments whose suffixes are sorted together.
 SORTED_TOGETHER = 10_000
+#: Bytes of text that are cut or hashed at once, and strings that are sorted at once: both need many times as much memory.
+AT_ONCE = 100_000
 #: Bytes of segments with one name above which their strings are sorted as rows.
 CROWDED = 2_000_000
 #: What stands for each byte in the second hash.
@@ -34,9 +36,18 @@ _OTHER_BYTES = np.random.default_rng(11).integers(1, 2**62, 256).astype(np.uint6
 
 
 def _hashes(data: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """Two independent hashes of the ``LENGTH`` bytes at each place; only equal strings agree in both. One table of
-    prefixes is in memory at a time."""
-    return [PrefixHash(data if other is None else other[data])(place, place + LENGTH) for other in (None, _OTHER_BYTES)]
+    """Two independent hashes of the ``LENGTH`` bytes at each of some ascending places; only equal strings agree in both.
+    One table of prefixes, of a stretch of the data, is in memory at a time."""
+    out = [np.empty(len(place), np.uint64) for _ in range(2)]
+    at = 0
+    while at < len(place):
+        first = int(place[at])
+        to = int(np.searchsorted(place, first + AT_ONCE))
+        part, inside = data[first : int(place[to - 1]) + LENGTH], place[at:to] - first
+        out[0][at:to] = PrefixHash(part)(inside, inside + LENGTH)
+        out[1][at:to] = PrefixHash(_OTHER_BYTES[part])(inside, inside + LENGTH)
+        at = to
+    return out
 
 
 def _segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -72,7 +83,7 @@ def _segments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, data, ends in text_blocks(batch.column(2)):
+        for rows, data, ends in text_blocks(batch.column(2), AT_ONCE):
             doc, start, end, name, inner = _segments(data, ends)
             begin = np.concatenate([[0], ends[:-1]])[doc] if len(doc) else doc
             whole = PrefixHash(data)(begin + start, begin + end) + np.asarray(end - start, np.uint64)
@@ -114,17 +125,20 @@ def _sort(table: pa.Table) -> pa.Table:
     data = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.array([len(x) for x in parts])
     count = sizes - LENGTH + 1
-    owner = np.repeat(np.arange(len(parts)), count)
-    inner = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    place = inner + np.repeat(np.cumsum(sizes) - sizes, count)
+    owner = np.repeat(np.arange(len(parts), dtype=np.int32), count)
+    inner = np.arange(count.sum(), dtype=np.int32) - np.repeat((np.cumsum(count) - count).astype(np.int32), count)
+    place = inner + np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), count)
     value, second = _hashes(data, place)
     rank = np.empty(len(parts), np.int64)
     rank[np.lexsort((start, row, doc))] = np.arange(len(parts))
-    order = np.lexsort((inner, rank[owner], second, value))
-    same = np.flatnonzero(value[order[1:]] == value[order[:-1]])
     found = []
-    for at in range(0, len(same), 100_000):
-        near = same[at : at + 100_000]
+    # Equal strings have equal hashes and so take the same turn.
+    turns = len(place) // AT_ONCE + 1
+    turn = (value % np.uint64(turns)).astype(np.int32)
+    for i in range(turns):
+        order = np.flatnonzero(turn == i)
+        order = order[np.lexsort((inner[order], rank[owner[order]], second[order], value[order]))]
+        near = np.flatnonzero(value[order[1:]] == value[order[:-1]])
         a, b = place[order[near]], place[order[near + 1]]
         equal = np.ones(len(near), bool)
         for j in range(LENGTH):
@@ -181,7 +195,7 @@ def _found_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (some.slice(at, 500) for some in batches for at in range(0, len(some), 500)):
         out = []
         for i in range(len(batch)):
             text = batch.column(1)[i].as_py() or b""
